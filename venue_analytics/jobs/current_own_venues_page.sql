@@ -1,0 +1,37 @@
+-- Own venues with a pop-up ending after 2024-07-15, newest first, page 1 of 10, with the total.
+-- Unnest-and-group formulation, independent of the array functions used by the Spark job.
+WITH parsed AS (
+  SELECT _id, name, isours, popups,
+         CASE WHEN json_valid(popups) AND json_type(popups) = 'ARRAY' THEN popups END AS arr
+  FROM buildings
+),
+elems AS (
+  SELECT p._id, trim(split_part(json_extract_string(e.value, '$.date'), ' - ', 1)) AS s_tok,
+         trim(string_split(json_extract_string(e.value, '$.date'), ' - ')[-1]) AS e_tok
+  FROM parsed p, json_each(p.arr) e
+),
+dated AS (
+  SELECT _id,
+    CASE WHEN regexp_full_match(s_tok, '[0-9]{2}\.[0-9]{1,2}\.[0-9]{1,2}')
+         THEN CAST(try_strptime(CASE WHEN left(s_tok, 2) >= '70' THEN '19' ELSE '20' END || s_tok, '%Y.%m.%d') AS DATE) END AS s,
+    CASE WHEN regexp_full_match(e_tok, '[0-9]{2}\.[0-9]{1,2}\.[0-9]{1,2}')
+         THEN CAST(try_strptime(CASE WHEN left(e_tok, 2) >= '70' THEN '19' ELSE '20' END || e_tok, '%Y.%m.%d') AS DATE) END AS e
+  FROM elems
+),
+summary AS (
+  SELECT p._id, p.name, min(d.s) AS earliest_start_date, max(d.e) AS latest_end_date,
+         CAST(json_array_length(p.arr) AS INTEGER) AS popups_count
+  FROM parsed p LEFT JOIN dated d ON d._id = p._id
+  WHERE p.isours
+  GROUP BY p._id, p.name, p.arr
+),
+kept AS (
+  SELECT * FROM summary WHERE latest_end_date > DATE '2024-07-15'
+),
+ordered AS (
+  SELECT CAST(row_number() OVER (ORDER BY earliest_start_date DESC NULLS LAST, _id) AS INTEGER) AS position, *
+  FROM kept
+)
+SELECT position, _id, name, earliest_start_date, latest_end_date, popups_count,
+       (SELECT count(*) FROM kept) AS total
+FROM ordered WHERE position <= 10
