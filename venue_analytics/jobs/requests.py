@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venue_analytics.session import new_work_dir
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import read_table, table_path
+from venue_analytics.sources.uploads import upload_manifest as manifest
 
 
 def write_ingest_outputs(classified: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
@@ -26,3 +27,10 @@ def ingest_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     finally:
         classified.unpersist()
     return spark.read.parquet(table_path(target, "verdicts"))
+
+
+def upload_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register every uploaded file with its storage key; writes the manifest table."""
+    target = out_dir or new_work_dir(spark, "upload-manifest")
+    manifest(read_table(spark, data_dir, "requests")).write.mode("overwrite").parquet(table_path(target, "manifest"))
+    return spark.read.parquet(table_path(target, "manifest"))
