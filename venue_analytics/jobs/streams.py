@@ -26,7 +26,8 @@ def stream_like_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like state kept current as toggles stream in; the final state after everything was read."""
     sink, ckpt = _dirs(spark, "like-stream")
     stored = read_table(spark, data_dir, "building_likes")
-    run_available(lambda: likes.start_like_stream(read_stream(spark, data_dir, "like_toggles"), stored, sink, ckpt))
+    run_available(lambda: likes.start_pair_state_stream(read_stream(spark, data_dir, "like_toggles"), stored, sink,
+                                                        ckpt))
     return likes.current_like_state(spark, stored, sink)
 
 
@@ -34,7 +35,8 @@ def stream_likes_per_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running like count per venue as toggles stream in; final counts (0 kept)."""
     sink, ckpt = _dirs(spark, "like-count-stream")
     stored = read_table(spark, data_dir, "building_likes")
-    run_available(lambda: likes.start_like_stream(read_stream(spark, data_dir, "like_toggles"), stored, sink, ckpt))
+    run_available(lambda: likes.start_like_count_stream(read_stream(spark, data_dir, "like_toggles"), stored, sink,
+                                                        ckpt))
     return likes.current_likes_per_building(spark, stored, sink)
 
 

@@ -2,18 +2,23 @@
 
 The stream is de-duplicated on ``event_id`` (stateful, so a copy arriving in a
 later batch or after a restart is dropped), tagged with the pair's initial
-state by a stream-static join, and folded per pair by a small stateful
-operator that keeps one bit, "liked now".  Each batch publishes the pairs it
-changed and per-venue count deltas; no late event is dropped because there
-is no watermark (the de-duplication state grows with the number of events,
+state by a stream-static join.  The like state needs only each pair's
+running press count (a JVM streaming aggregation): liked = initial XOR odd.
+Per-venue counts need each pair's state before and after the batch, so that
+stream folds presses with a small stateful operator keyed by user, which
+keeps, per venue the user pressed, one bit "liked now", and publishes
+per-venue deltas.  No late event is dropped because there is no watermark (the de-duplication state grows with the number of events,
 so a RocksDB state store is advisable at scale).
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,32 +32,81 @@ PAIR_LOG = T.StructType([T.StructField("userId", T.LongType()), T.StructField("b
                          T.StructField("liked", T.IntegerType())])
 DELTA_LOG = T.StructType([T.StructField("buildingId", T.LongType()), T.StructField("delta", T.LongType())])
 
+# Ship this module's state function by value, so executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _fold_pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flip the pair once per press in this batch; emit its state before and after."""
-    presses, initial = 0, 0
+
+def _fold_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Flip each of the user's pairs once per press in this batch; emit them before and after.
+
+    State is the user's pressed venues (sorted) and whether each is liked
+    now, so a user's presses are handled as one vectorised batch.
+    """
+    venue_parts, initial_parts = [], []
     for pdf in batches:
-        presses += len(pdf)
-        initial = int(pdf["initial"].iloc[0])
-    before = int(state.get[0]) if state.exists else initial
+        venue_parts.append(pdf["buildingId"].to_numpy(dtype=np.int64))
+        initial_parts.append(pdf["initial"].to_numpy(dtype=np.int64))
+    pressed = np.concatenate(venue_parts)
+    initial = np.concatenate(initial_parts)
+    venues, inverse, presses = np.unique(pressed, return_inverse=True, return_counts=True)
+    start = np.zeros(len(venues), dtype=np.int64)
+    np.maximum.at(start, inverse, initial)
+    if state.exists:
+        known = np.asarray(state.get[0], dtype=np.int64)
+        liked = np.asarray(state.get[1], dtype=np.int64)
+        pos = np.clip(np.searchsorted(known, venues), 0, max(len(known) - 1, 0))
+        seen = (pos < len(known)) & (known[pos] == venues) if len(known) else np.zeros(len(venues), bool)
+        before = np.where(seen, liked[pos] if len(known) else 0, start)
+    else:
+        known, liked = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        before = start
     after = before ^ (presses & 1)
-    state.update((after,))
-    yield pd.DataFrame({"userId": [key[0]], "buildingId": [key[1]], "before": [before], "after": [after]})
+    keep = ~np.isin(known, venues)
+    merged_venues = np.concatenate([known[keep], venues])
+    merged_liked = np.concatenate([liked[keep], after])
+    order = np.argsort(merged_venues, kind="stable")
+    state.update((merged_venues[order].tolist(), merged_liked[order].tolist()))
+    yield pd.DataFrame({"userId": np.full(len(venues), key[0], dtype=np.int64), "buildingId": venues,
+                        "before": before.astype(np.int32), "after": after.astype(np.int32)})
 
 
-def pair_transitions(toggles: DataFrame, likes: DataFrame) -> DataFrame:
-    """Streaming (userId, buildingId, before, after) for every pair pressed in a batch."""
+def _counted_with_initial(toggles: DataFrame, likes: DataFrame) -> DataFrame:
     initial = likes.select(*PAIR).distinct().withColumn("initial", F.lit(1))
     counted = toggles.where(F.col("buildingId").isNotNull()).dropDuplicates(["event_id"])
-    flagged = counted.select("event_id", *PAIR).join(initial, PAIR, "left") \
+    return counted.select("event_id", *PAIR).join(initial, PAIR, "left") \
         .withColumn("initial", F.coalesce("initial", F.lit(0)))
-    return flagged.groupBy(*PAIR).applyInPandasWithState(
-        _fold_pair, TRANSITION_SCHEMA, "liked int", "update", GroupStateTimeout.NoTimeout)
 
 
-def start_like_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
-                      available_now: bool = True):
-    """Run the like stream; each batch writes changed pairs and per-venue deltas."""
+def pair_transitions(toggles: DataFrame, likes: DataFrame) -> DataFrame:
+    """Streaming (userId, buildingId, before, after) for every pair pressed in a batch."""
+    return _counted_with_initial(toggles, likes).groupBy("userId").applyInPandasWithState(
+        _fold_user, TRANSITION_SCHEMA, "venues array<long>, liked array<int>", "update",
+        GroupStateTimeout.NoTimeout)
+
+
+def pair_press_counts(toggles: DataFrame, likes: DataFrame) -> DataFrame:
+    """Streaming running press count per pair with its initial flag (all JVM-side)."""
+    return (_counted_with_initial(toggles, likes).groupBy(*PAIR)
+            .agg(F.count(F.lit(1)).alias("presses"), F.max("initial").alias("initial")))
+
+
+def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
+                            available_now: bool = True):
+    """Run the like-state stream; each batch publishes the current state of the pairs it touched."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        liked = ((F.col("initial") + F.col("presses")) % 2).cast("int").alias("liked")
+        write_batch(batch.select(*PAIR, liked), sink_root, "pairs", batch_id)
+
+    writer = (pair_press_counts(toggles, likes).writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
+                            available_now: bool = True):
+    """Run the per-venue count stream; each batch writes changed pairs and per-venue deltas."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
