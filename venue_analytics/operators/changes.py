@@ -62,16 +62,20 @@ def building_submissions(classified: DataFrame, buildings: DataFrame) -> DataFra
     return with_ids.select("seq", "route", *_building_columns())
 
 
-def building_edits(classified: DataFrame, buildings: DataFrame) -> DataFrame:
-    """The next buildings table after the latest accepted edit per venue id."""
-    edits = rq.accepted(classified, rq.EDIT_BUILDING)
+def building_edit_values(edits: DataFrame) -> DataFrame:
+    """Accepted venue edits as (seq, _id, eight new scalar values)."""
     f = rq.body_field
-    values = edits.select(
+    return edits.select(
         "seq", rq.id_value("_id").alias("_id"), f("name").alias("name"), f("address").alias("address"),
         strip_spaces(f("coord")).alias("coord"), f("tag").alias("tag"), coerce_flag(f("isours")).alias("isours"),
         f("cate").alias("cate"),
         join_non_empty(F.coalesce(f("img"), F.lit("")), image_keys_joined("files")).alias("img"),
         F.coalesce(f("scanUrl"), F.lit("")).alias("scanUrl"))
+
+
+def building_edits(classified: DataFrame, buildings: DataFrame) -> DataFrame:
+    """The next buildings table after the latest accepted edit per venue id."""
+    values = building_edit_values(rq.accepted(classified, rq.EDIT_BUILDING))
     latest = latest_per_key(values, "_id", BUILDING_SCALARS).withColumn("__hit", F.lit(True))
     joined = buildings.alias("b").join(latest.alias("e"), "_id", "left")
     hit = F.col("e.__hit").isNotNull()
@@ -117,11 +121,12 @@ def _carousel_type(text: Column) -> Column:
     return F.when(~text.isin("", "null"), text)
 
 
-def carousel_changes(classified: DataFrame, carousels: DataFrame) -> DataFrame:
+def carousel_changes(classified: DataFrame, carousels: DataFrame, keep_created: bool = False) -> DataFrame:
     """The next carousels table: accepted saves appended, then the latest edit per slot applied.
 
     An edit applies to a slot created in the same log only when it comes after
-    the slot's creation.
+    the slot's creation.  With ``keep_created`` the creating ``seq`` of new
+    slots is kept as ``__created`` (NULL for existing slots).
     """
     f = rq.body_field
     saves = rq.accepted(classified, rq.SAVE_CAROUSEL).select(
@@ -137,8 +142,9 @@ def carousel_changes(classified: DataFrame, carousels: DataFrame) -> DataFrame:
     latest = latest_per_key(edits, "_id", value_cols)
     joined = base.alias("c").join(latest.alias("e"), "_id", "left")
     hit = F.col("e.seq").isNotNull() & (F.col("e.seq") > F.coalesce(F.col("c.__created"), F.lit(-1)))
+    extra = [F.col("c.__created").alias("__created")] if keep_created else []
     return joined.select("_id", *[F.when(hit, F.col(f"e.{c}")).otherwise(F.col(f"c.{c}")).alias(c)
-                                  for c in value_cols])
+                                  for c in value_cols], *extra)
 
 
 def carousel_content(carousels: DataFrame, buildings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,17 +98,47 @@ def login_profiles(classified: DataFrame) -> DataFrame:
     return out
 
 
-def oauth_logins(classified: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+NEVER = 2 ** 62  # removal seq of an account that is never removed
+
+
+def login_matches(profiles: DataFrame, users: DataFrame, removed_at: DataFrame | None = None) -> DataFrame:
+    """For each login (seq, __key), the lowest-id account with that email alive at the login's seq.
+
+    ``removed_at`` (``_id``, ``__deleted``) gives the seq at which accounts
+    were removed.  Per email, only accounts whose removal seq exceeds every
+    lower id's ("records") can ever be the answer; their removal seqs rise
+    with their ids, so each login takes the next record after its seq in one
+    ordered pass per email: an as-of lookup, with no login-account pairs.
+    """
+    accounts = users.where(F.col("email").isNotNull()).select("_id", "role", F.lower("email").alias("__key"))
+    if removed_at is not None:
+        accounts = accounts.join(removed_at, "_id", "left")
+    else:
+        accounts = accounts.withColumn("__deleted", F.lit(None).cast("long"))
+    accounts = accounts.withColumn("__until", F.coalesce("__deleted", F.lit(NEVER).cast("long")))
+    by_id = Window.partitionBy("__key").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    records = accounts.withColumn("__prev", F.max("__until").over(by_id)).where(
+        F.col("__prev").isNull() | (F.col("__until") > F.col("__prev")))
+    events = records.select("__key", F.col("__until").alias("__t"), F.lit(1).alias("__kind"), "_id", "role",
+                            F.lit(None).cast("long").alias("seq")).unionByName(
+        profiles.select("__key", F.col("seq").alias("__t"), F.lit(0).alias("__kind"),
+                        F.lit(None).cast("long").alias("_id"), F.lit(None).cast("string").alias("role"), "seq"))
+    ahead = Window.partitionBy("__key").orderBy("__t", "__kind").rowsBetween(0, Window.unboundedFollowing)
+    found = events.withColumn("__uid", F.first("_id", ignorenulls=True).over(ahead)) \
+        .withColumn("__role", F.first("role", ignorenulls=True).over(ahead))
+    return found.where(F.col("__kind") == 0).select("seq", "__uid", "__role")
+
+
+def oauth_logins(classified: DataFrame, users: DataFrame, removed_at: DataFrame | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
     """Match logins to accounts by email ignoring case; register unseen emails as guests.
 
     Returns (one row per accepted login, new GUEST user rows).  The first
-    match is the lowest ``_id``.  New ids follow the first login's seq of
-    each new email.
+    match is the lowest ``_id`` (alive at the login, when ``removed_at`` is
+    given).  New ids follow the first unmatched login's seq of each email.
     """
     profiles = login_profiles(classified).where(F.col("email").isNotNull()).withColumn("__key", F.lower("email"))
-    known = (users.where(F.col("email").isNotNull()).groupBy(F.lower("email").alias("__key"))
-             .agg(F.min("_id").alias("__uid"), F.min_by("role", "_id").alias("__role")))
-    matched = profiles.join(known, "__key", "left")
+    matched = profiles.join(login_matches(profiles, users, removed_at), "seq")
     unseen = matched.where(F.col("__uid").isNull())
     firsts = unseen.groupBy("__key").agg(F.min_by(F.struct("seq", "name", "email", "img"), F.col("seq")).alias("v"))
     firsts = firsts.select("__key", F.col("v.seq").alias("seq"), F.col("v.name").alias("name"),
@@ -119,7 +149,8 @@ def oauth_logins(classified: DataFrame, users: DataFrame) -> tuple[DataFrame, Da
                                F.lit("GUEST").alias("role"),
                                *[F.lit(None).cast("string").alias(c) for c in
                                  ("nickname", "company", "brand", "tag", "description")])
-    resolved = matched.join(new_ids.select("__key", F.col("_id").alias("__new")), "__key", "left")
+    resolved = matched.join(new_ids.select("__key", F.col("_id").alias("__new"), F.col("seq").alias("__first")),
+                            "__key", "left")
     rows = resolved.select(
         "seq", "provider", "email", "email_is_synthetic",
         F.coalesce("__uid", "__new").alias("userId"),

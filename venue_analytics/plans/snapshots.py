@@ -12,7 +12,9 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venue_analytics.sources.tables import SCHEMAS, conform, read_table, table_path
 
@@ -35,7 +37,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], meta:
     version = new_version_dir(root)
     for name, df in tables.items():
         write_table(df, version, name)
-    manifest = {"tables": sorted(tables), **(meta or {})}
+    manifest = {"tables": sorted(tables), "version": version, **(meta or {})}
     spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string") \
         .coalesce(1).write.mode("overwrite").text(f"{version}/_manifest")
     return version
@@ -43,3 +45,14 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], meta:
 
 def read_version(spark: SparkSession, version: str, table: str) -> DataFrame:
     return read_table(spark, version, table) if table in SCHEMAS else spark.read.parquet(table_path(version, table))
+
+
+def latest_manifest(spark: SparkSession, root: str) -> dict | None:
+    """The manifest of the newest complete version under ``root``, or None when there is none."""
+    try:
+        lines = spark.read.text(f"{root.rstrip('/')}/v=*/_manifest")
+    except AnalysisException:
+        return None
+    newest = lines.select(F.get_json_object("value", "$.version").alias("version"), "value") \
+        .orderBy(F.col("version").desc()).limit(1).collect()
+    return json.loads(newest[0]["value"]) if newest else None
