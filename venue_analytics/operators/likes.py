@@ -89,10 +89,16 @@ def top_liked_buildings(likes: DataFrame, toggles: DataFrame, buildings: DataFra
                       "buildingId", "name", "likes")
 
 
-def approx_distinct_likers(toggles: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct pressing users per venue; sketches merge map-side."""
+def approx_distinct_likers(toggles: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct pressing users per venue.
+
+    DataSketches HLL keeps exact coupons while a venue has few users and
+    switches to 2^``lg_config_k`` registers (about 0.8% standard error at 14)
+    for large ones, so small venues are not hurt by register collisions.
+    Sketches merge map-side, so a hot venue is reduced before the shuffle.
+    """
     return (toggles.where(F.col("buildingId").isNotNull()).groupBy("buildingId")
-            .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_config_k)).cast("double").alias("users")))
 
 
 def venue_dashboard(buildings: DataFrame, popups: DataFrame, likes: DataFrame, toggles: DataFrame,
