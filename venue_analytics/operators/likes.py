@@ -103,11 +103,23 @@ def approx_distinct_likers(toggles: DataFrame, lg_config_k: int = 14) -> DataFra
 
 def venue_dashboard(buildings: DataFrame, popups: DataFrame, likes: DataFrame, toggles: DataFrame,
                     inquiries: DataFrame) -> DataFrame:
-    """Per venue: pop-ups hosted, likes after all toggles and inquiries received (0 when none)."""
-    hosted = popups.groupBy(F.col("buildingId").alias("_id")).agg(F.count(F.lit(1)).alias("popups"))
-    liked = likes_after_toggles(likes, toggles).withColumnRenamed("buildingId", "_id")
-    asked = inquiries.groupBy(F.col("buildingId").alias("_id")).agg(F.count(F.lit(1)).alias("inquiries"))
-    out = (buildings.select("_id", "name").join(hosted, "_id", "left").join(liked, "_id", "left")
-           .join(asked, "_id", "left"))
-    return out.select("_id", "name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                       for c in ("popups", "likes", "inquiries")])
+    """Per venue: pop-ups hosted, likes after all toggles and inquiries received (0 when none).
+
+    All four inputs become rows keyed by venue id and meet in one grouping,
+    with map-side partial sums, instead of three aggregate-then-join steps.
+    Only ids that are venues are kept.
+    """
+    def tagged(df: DataFrame, key: str, column: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(
+            F.col(key).alias("_id"), F.lit(None).cast("string").alias("name"), F.lit(0).alias("is_venue"),
+            *[F.lit(1 if c == column else 0).cast("long").alias(c) for c in ("popups", "likes", "inquiries")])
+
+    venues = buildings.select("_id", "name", F.lit(1).alias("is_venue"),
+                              *[F.lit(0).cast("long").alias(c) for c in ("popups", "likes", "inquiries")])
+    rows = (venues.unionByName(tagged(popups, "buildingId", "popups"))
+            .unionByName(tagged(apply_toggles(likes, toggles), "buildingId", "likes"))
+            .unionByName(tagged(inquiries, "buildingId", "inquiries")))
+    per_venue = rows.groupBy("_id").agg(
+        F.max("is_venue").alias("is_venue"), F.first("name", ignorenulls=True).alias("name"),
+        *[F.sum(c).alias(c) for c in ("popups", "likes", "inquiries")])
+    return per_venue.where(F.col("is_venue") == 1).select("_id", "name", "popups", "likes", "inquiries")
