@@ -191,3 +191,21 @@ def test_text_of_json_values_matches_spark(spark):
     assert got == [rr.text(v) for v in values]
 
 
+
+
+def test_typed_route_tables(spark, small_dir):
+    import tempfile
+
+    from venue_analytics.jobs.requests import read_accepted, write_ingest_outputs
+    from venue_analytics.sources import requests as rq
+    from venue_analytics.sources.tables import read_table
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    classified = rq.classify(read_table(spark, small_dir, "requests"))
+    write_ingest_outputs(classified, out)
+    popups = read_accepted(spark, out, rq.SAVE_POPUP)
+    assert popups.columns == ["seq", "ts", "route", "userId", "name", "date", "type", "keyword", "buildingId",
+                              "files"]
+    assert dict(popups.dtypes)["buildingId"] == "bigint"
+    expected = [r for r in rr.requests(small_dir) if r["route"] == rq.SAVE_POPUP and r["reason"] is None]
+    assert sorted(r.seq for r in popups.collect()) == [r["seq"] for r in expected]

@@ -11,13 +11,19 @@ from venue_analytics.sources.uploads import upload_manifest as manifest
 
 
 def write_ingest_outputs(classified: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write accepted requests per route as typed tables, the quarantine and the verdicts."""
-    for route, spec in rq.ROUTES.items():
-        rq.typed(classified, route).write.mode(mode).parquet(table_path(f"{out_dir}/accepted", spec.slug))
+    """Write accepted requests as typed tables (one folder per route), the quarantine and the verdicts."""
+    rq.typed_all_routes(classified).write.mode(mode).partitionBy("route_slug").parquet(
+        table_path(out_dir, "accepted"))
     rq.quarantine(classified).write.mode(mode).parquet(table_path(out_dir, "quarantine"))
     rq.verdicts(classified).write.mode(mode).parquet(table_path(out_dir, "verdicts"))
 
 
+def read_accepted(spark: SparkSession, out_dir: str, route: str) -> DataFrame:
+    """The typed table of one route written by the ingestion."""
+    folder = f"{table_path(out_dir, 'accepted')}/route_slug={rq.ROUTES[route].slug}"
+    return spark.read.parquet(folder).select(*rq.route_columns(route))
+
+
 def ingest_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the whole request log; returns one verdict per distinct seq."""
     target = out_dir or new_work_dir(spark, "request-ingest")

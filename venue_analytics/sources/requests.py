@@ -202,6 +202,24 @@ def typed(classified: DataFrame, route: str) -> DataFrame:
     return accepted(classified, route).select(*cols)
 
 
+def typed_all_routes(classified: DataFrame) -> DataFrame:
+    """Accepted requests of every route in one frame: text fields, typed ids and a ``route_slug``.
+
+    Written once partitioned by ``route_slug``; ``route_columns`` names each
+    route's own typed columns for readers.
+    """
+    text_fields = sorted({f for spec in ROUTES.values() for f in spec.text})
+    slug = F.create_map(*[F.lit(x) for r, spec in ROUTES.items() for x in (r, spec.slug)])
+    return classified.where(F.col("status") == F.lit("accepted")).select(
+        "seq", "ts", "route", "userId", *[body_field(n).alias(n) for n in text_fields],
+        *[id_value(n).alias(n) for n in ID_FIELDS], "files", slug[F.col("route")].alias("route_slug"))
+
+
+def route_columns(route: str) -> list[str]:
+    spec = ROUTES[route]
+    return ["seq", "ts", "route", "userId", *spec.text, *spec.ids, "files"]
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Rejected requests as received, with their reason."""
     return rejected(classified).select("seq", "ts", "route", "userId", "body", "files", "reason")

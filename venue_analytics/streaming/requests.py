@@ -24,8 +24,8 @@ def publish_ingest_batch(batch: DataFrame, batch_id: int, sink_root: str) -> Non
     try:
         write_batch(rq.verdicts(classified), sink_root, "verdicts", batch_id)
         write_batch(rq.quarantine(classified), sink_root, "quarantine", batch_id)
-        for route, spec in rq.ROUTES.items():
-            write_batch(rq.typed(classified, route), f"{sink_root}/accepted", spec.slug, batch_id)
+        rq.typed_all_routes(classified).write.mode("overwrite").partitionBy("route_slug").parquet(
+            f"{sink_root}/accepted/batch_id={batch_id}")
     finally:
         classified.unpersist()
 
