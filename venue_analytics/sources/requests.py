@@ -192,16 +192,6 @@ def rejected(classified: DataFrame, route: str | tuple[str, ...] | None = None)
     return df if route is None else df.where(_route_is(route))
 
 
-def typed(classified: DataFrame, route: str) -> DataFrame:
-    """Accepted requests of one route with their body fields as typed columns."""
-    spec = ROUTES[route]
-    cols = [F.col("seq"), F.col("ts"), F.col("route"), F.col("userId")]
-    cols += [body_field(name).alias(name) for name in spec.text]
-    cols += [id_value(name).alias(name) for name in spec.ids]
-    cols.append(F.col("files"))
-    return accepted(classified, route).select(*cols)
-
-
 def typed_all_routes(classified: DataFrame) -> DataFrame:
     """Accepted requests of every route in one frame: text fields, typed ids and a ``route_slug``.
 

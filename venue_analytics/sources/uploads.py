@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics.functions.text import image_key
@@ -25,3 +25,16 @@ def upload_manifest(requests: DataFrame) -> DataFrame:
                         F.posexplode("files").alias("pos", "url"))
     return files.select("seq", "route", (F.col("pos") + 1).cast("int").alias("position"), "url",
                         image_key(F.col("url")).alias("key"), "over_cap")
+
+
+def content_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Image files under ``folder`` keyed by the SHA-256 of their bytes.
+
+    One row per file: path, size, modification time, ``key`` (content hash)
+    and ``copies`` (files sharing that content), so repeated uploads are found
+    and two uploads never collide on a name.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select("path", "length", "modificationTime", F.sha2(F.col("content"), 256).alias("key")))
+    copies = files.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+    return files.join(copies, "key").select("path", "length", "modificationTime", "key", "copies")
