@@ -18,8 +18,10 @@ def test_content_manifest_keys_by_bytes(spark):
         with open(os.path.join(folder, name), "wb") as fh:
             fh.write(data)
     rows = {r.path.split(folder)[-1].lstrip("/"): r for r in content_manifest(spark, folder).collect()}
-    assert set(rows) == set(blobs)
+    assert set(rows) == {name for name, data in blobs.items() if data}
     for name, data in blobs.items():
+        if not data:
+            continue
         assert rows[name].key == hashlib.sha256(data).hexdigest()
         assert rows[name].length == len(data)
     assert rows["a/1.jpg"].copies == 2 and rows["a/2.jpg"].copies == 1

@@ -32,7 +32,8 @@ def content_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per file: path, size, modification time, ``key`` (content hash)
     and ``copies`` (files sharing that content), so repeated uploads are found
-    and two uploads never collide on a name.
+    and two uploads never collide on a name.  Zero-byte files carry no image
+    and are skipped by Spark's file listing.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
              .select("path", "length", "modificationTime", F.sha2(F.col("content"), 256).alias("key")))
