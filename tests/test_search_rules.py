@@ -180,3 +180,32 @@ def test_duration_quantiles_are_exact_ranks(spark):
         ds = sorted(1 + (i * 7) % 27 for i in range(1, 120) if 1 + i % 2 == bid)
         n = len(ds)
         assert got[cate] == (n, ds[math.ceil(0.5 * n) - 1], ds[math.ceil(0.9 * n) - 1])
+
+
+def test_occupancy_matches_day_by_day_count(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = []
+    for pid in range(1, 120):
+        s = dt.date(2024, 3, 1) + dt.timedelta(days=rnd.randint(0, 30))
+        e = s + dt.timedelta(days=rnd.randint(-2, 9))
+        rows.append((pid, "p", rnd.choice([f"{s:%y.%m.%d} - {e:%y.%m.%d}", "TBD"]), None, None,
+                     rnd.choice([1, 2, 3, None])))
+    popups = spark.createDataFrame(rows, SCHEMAS["popups"])
+    days = {}
+    for r in cat.popup_periods(popups).collect():
+        if r.buildingId is not None and r.start_date and r.end_date and r.start_date <= r.end_date:
+            d = r.start_date
+            while d <= r.end_date:
+                days[(r.buildingId, d)] = days.get((r.buildingId, d), 0) + 1
+                d += dt.timedelta(days=1)
+    got = {}
+    for r in cat.venue_occupancy(popups).collect():
+        assert r.from_date <= r.to_date and r.popups > 0
+        d = r.from_date
+        while d <= r.to_date:
+            assert (r.buildingId, d) not in got
+            got[(r.buildingId, d)] = r.popups
+            d += dt.timedelta(days=1)
+    assert got == days

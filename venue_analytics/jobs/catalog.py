@@ -132,3 +132,8 @@ def export_search_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     page = current_own_venues_page(spark, data_dir)
     target = out_dir or new_work_dir(spark, "search-export") + "/search.json"
     return export_json_lines(page, target, key="position")
+
+
+def venue_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges during which each venue hosts pop-ups, with how many run at once."""
+    return cat.venue_occupancy(read_table(spark, data_dir, "popups"))

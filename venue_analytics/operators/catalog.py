@@ -263,3 +263,25 @@ def popup_duration_quantiles(popups: DataFrame, buildings: DataFrame,
                                                   *[f"p{int(round(f * 100))}" for f in fractions])
 
 
+
+
+def venue_occupancy(popups: DataFrame) -> DataFrame:
+    """Per venue, maximal date ranges with a constant number of pop-ups running (at least one).
+
+    Each counted pop-up (valid start <= end) adds +1 on its start day and -1
+    the day after its end; a running sum over each venue's distinct event
+    days gives the count from one event day to the next.  Pop-ups are never
+    expanded into days, and each window holds one row per distinct day.
+    """
+    counted = (popups.where(F.col("buildingId").isNotNull())
+               .select("buildingId", period_start("date").alias("s"), period_end("date").alias("e"))
+               .where(F.col("s").isNotNull() & F.col("e").isNotNull() & (F.col("s") <= F.col("e"))))
+    events = counted.select("buildingId", F.col("s").alias("d"), F.lit(1).alias("change")).unionByName(
+        counted.select("buildingId", F.date_add("e", 1).alias("d"), F.lit(-1).alias("change")))
+    per_day = events.groupBy("buildingId", "d").agg(F.sum("change").alias("change"))
+    by_day = Window.partitionBy("buildingId").orderBy("d")
+    running = (per_day.withColumn("popups", F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("next_d", F.lead("d").over(by_day)))
+    return (running.where(F.col("popups") > 0)
+            .select("buildingId", F.col("d").alias("from_date"), F.date_sub("next_d", 1).alias("to_date"),
+                    F.col("popups").cast("long").alias("popups")))
