@@ -40,14 +40,24 @@ def apply_toggles(likes: DataFrame, toggles: DataFrame) -> DataFrame:
 
 
 def toggle_history(likes: DataFrame, toggles: DataFrame) -> DataFrame:
-    """The pair's state right after each toggle, ordered by (ts, event_id) within the pair."""
+    """The pair's state right after each toggle, ordered by (ts, event_id) within the pair.
+
+    A pair's presses are split by day: per (pair, day) counts give each day's
+    offset (a window over the pair's days only), and presses are ranked
+    within their (pair, day).  So no task holds all presses of one pair, and
+    the initial state is joined on the small per-day table.
+    """
+    t = counted_toggles(toggles).select("event_id", *PAIR, "ts").withColumn("day", F.date_trunc("day", "ts"))
+    per_day = t.groupBy(*PAIR, "day").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     initial = likes.select(*PAIR).distinct().withColumn("initial", F.lit(1))
-    t = counted_toggles(toggles).select("event_id", *PAIR, "ts")
-    joined = t.join(initial, PAIR, "left")
-    w = Window.partitionBy(*PAIR).orderBy("ts", "event_id")
-    step = F.row_number().over(w)
-    return joined.select("event_id", *PAIR, "ts", step.cast("int").alias("step"),
-                         ((F.coalesce("initial", F.lit(0)) + step) % 2).cast("int").alias("state"))
+    offsets = (per_day.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+               .join(initial, PAIR, "left").select(*PAIR, "day", "before",
+                                                   F.coalesce("initial", F.lit(0)).alias("initial")))
+    within = Window.partitionBy(*PAIR, "day").orderBy("ts", "event_id")
+    ranked = t.join(offsets, [*PAIR, "day"]).withColumn("step", (F.col("before") + F.row_number().over(within)))
+    return ranked.select("event_id", *PAIR, "ts", F.col("step").cast("int").alias("step"),
+                         ((F.col("initial") + F.col("step")) % 2).cast("int").alias("state"))
 
 
 def likes_per_building(likes: DataFrame) -> DataFrame:
