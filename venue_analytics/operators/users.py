@@ -108,7 +108,8 @@ def login_matches(profiles: DataFrame, users: DataFrame, removed_at: DataFrame |
     were removed.  Per email, only accounts whose removal seq exceeds every
     lower id's ("records") can ever be the answer; their removal seqs rise
     with their ids, so each login takes the next record after its seq in one
-    ordered pass per email: an as-of lookup, with no login-account pairs.
+    ordered running pass per email: an as-of lookup, with no login-account
+    pairs.
     """
     accounts = users.where(F.col("email").isNotNull()).select("_id", "role", F.lower("email").alias("__key"))
     if removed_at is not None:
@@ -123,9 +124,12 @@ def login_matches(profiles: DataFrame, users: DataFrame, removed_at: DataFrame |
                             F.lit(None).cast("long").alias("seq")).unionByName(
         profiles.select("__key", F.col("seq").alias("__t"), F.lit(0).alias("__kind"),
                         F.lit(None).cast("long").alias("_id"), F.lit(None).cast("string").alias("role"), "seq"))
-    ahead = Window.partitionBy("__key").orderBy("__t", "__kind").rowsBetween(0, Window.unboundedFollowing)
-    found = events.withColumn("__uid", F.first("_id", ignorenulls=True).over(ahead)) \
-        .withColumn("__role", F.first("role", ignorenulls=True).over(ahead))
+    # walking back from the latest time, the last record seen is the next one after each login
+    # (a running frame: linear, unlike a frame that reaches to the end of the group)
+    back = (Window.partitionBy("__key").orderBy(F.col("__t").desc(), F.col("__kind").desc())
+            .rowsBetween(Window.unboundedPreceding, 0))
+    found = events.withColumn("__uid", F.last("_id", ignorenulls=True).over(back)) \
+        .withColumn("__role", F.last("role", ignorenulls=True).over(back))
     return found.where(F.col("__kind") == 0).select("seq", "__uid", "__role")
 
 
