@@ -57,8 +57,8 @@ def test_area_population_brute_force(spark, data_dir):
         for rank, r in enumerate(rows, start=1):
             try:
                 root = ET.fromstring(re.sub(r"^<\?xml[^>]*\?>", "", (rr.nz(r.xml) or "").strip()))
-                get = lambda tag: root.findtext(tag)
-                vals = (get("level"), int(get("ppl_min")), int(get("ppl_max")), get("at"))
+                vals = (root.findtext("level"), int(root.findtext("ppl_min")), int(root.findtext("ppl_max")),
+                        root.findtext("at"))
             except (ET.ParseError, TypeError, ValueError):
                 vals = (None, None, None, None)
             expected[(area, rank, int(r.seq), *vals)] += 1
