@@ -125,3 +125,11 @@ def test_popup_stream_equals_batch(spark):
     touched = new.select("buildingId").distinct().withColumnRenamed("buildingId", "_id")
     expected = nest_popups(buildings.join(touched, "_id", "left_semi"), everything)
     assert spark_rows(popups.current_refreshed_arrays(spark, sink)) == spark_rows(expected)
+
+
+def test_like_streams_with_a_dedup_horizon(spark):
+    stored = spark.createDataFrame(STORED_LIKES, SCHEMAS["building_likes"])
+    sink = _run_twice(spark, "like_toggles", [FIRST_DROP, SECOND_DROP], SCHEMAS["like_toggles"],
+                      lambda src, s, c: likes.start_pair_state_stream(src, stored, s, c, dedup_horizon="30 days"))
+    expected = like_ops.apply_toggles(stored, _toggle_df(spark, FIRST_DROP + SECOND_DROP))
+    assert spark_rows(likes.current_like_state(spark, stored, sink)) == spark_rows(expected)
