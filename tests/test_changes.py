@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from venue_analytics.operators import changes as ch
 from venue_analytics.operators import users as us

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from venue_analytics.functions.periods import period_end, period_start
 from venue_analytics.operators import catalog as cat
