@@ -208,3 +208,16 @@ def test_occupancy_matches_day_by_day_count(spark):
             got[(r.buildingId, d)] = r.popups
             d += dt.timedelta(days=1)
     assert got == days
+
+
+def test_duplicate_submissions_normalise_case_and_whitespace(spark):
+    import unicodedata
+
+    nfd = unicodedata.normalize("NFD", "도담 창고")
+    rows = [(1, "도담 창고", "서울 중구 1"), (2, "도담　창고 ", "서울중구 1"), (3, nfd, "서울 중구 1"),
+            (4, "Blue Box", "Seoul 2"), (5, "blue  box", "SEOUL 2"), (6, "blue box", "   "), (7, None, "Seoul 2"),
+            (8, "Blue Box", None), (9, "blue box", "\tseoul\n2")]
+    df = spark.createDataFrame([(i, n, a, None, None, None, None, None, None, None) for i, n, a in rows],
+                               SCHEMAS["buildings"])
+    got = {r._id: (r.canonical_id, r.group_size) for r in cat.duplicate_venue_submissions(df).collect()}
+    assert got == {1: (1, 2), 2: (1, 2), 4: (4, 3), 5: (4, 3), 9: (4, 3)}

@@ -137,3 +137,8 @@ def export_search_json(spark: SparkSession, data_dir: str, out_dir: str | None =
 def venue_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date ranges during which each venue hosts pop-ups, with how many run at once."""
     return cat.venue_occupancy(read_table(spark, data_dir, "popups"))
+
+
+def duplicate_venue_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venues submitted more than once under different ids."""
+    return cat.duplicate_venue_submissions(read_table(spark, data_dir, "buildings"))

@@ -198,3 +198,16 @@ agg AS (
 )
 SELECT * FROM agg WHERE missing + extra > 0 AND _id IN (SELECT _id FROM buildings)
 """
+
+# Whitespace as Unicode defines it (RE2's \s covers ASCII only).
+_WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+DUPLICATE_VENUE_SUBMISSIONS_SQL = f"""
+WITH keyed AS (
+  SELECT _id, lower(regexp_replace(name, '{_WS}', '', 'g')) AS n, lower(regexp_replace(address, '{_WS}', '', 'g')) AS a
+  FROM buildings WHERE name IS NOT NULL AND address IS NOT NULL
+),
+kept AS (SELECT * FROM keyed WHERE a <> ''),
+groups AS (SELECT n, a, min(_id) AS canonical_id, count(*) AS group_size FROM kept GROUP BY n, a HAVING count(*) >= 2)
+SELECT k._id, g.canonical_id, g.group_size FROM kept k JOIN groups g ON g.n = k.n AND g.a = k.a
+"""

@@ -18,7 +18,7 @@ from venue_analytics.functions.ranking import page as take_page
 from venue_analytics.functions.ranking import with_global_position
 from venue_analytics.functions.stored_popups import (earliest_start, latest_end, parse_stored_popups,
                                                      popups_count, to_stored_text)
-from venue_analytics.functions.text import space_insensitive_match, split_trimmed
+from venue_analytics.functions.text import remove_whitespace, space_insensitive_match, split_trimmed
 from venue_analytics.sources.tables import SCHEMAS
 
 ALL_CATEGORIES = "전체"  # the category value that means "all categories"
@@ -285,3 +285,21 @@ def venue_occupancy(popups: DataFrame) -> DataFrame:
     return (running.where(F.col("popups") > 0)
             .select("buildingId", F.col("d").alias("from_date"), F.date_sub("next_d", 1).alias("to_date"),
                     F.col("popups").cast("long").alias("popups")))
+
+
+def duplicate_venue_submissions(buildings: DataFrame) -> DataFrame:
+    """Venues submitted more than once: equal name and address once lower-cased without whitespace.
+
+    The address must be non-NULL and not blank; NULL names never match.  No
+    Unicode normalisation, so decomposed Hangul differs from composed.  Groups
+    are counted with a map-side aggregation and joined back on the key (one
+    row per key on that side), so a large group is never gathered in a task.
+    """
+    keyed = (buildings.where(F.col("name").isNotNull() & F.col("address").isNotNull())
+             .select("_id", F.lower(remove_whitespace("name")).alias("__name"),
+                     F.lower(remove_whitespace("address")).alias("__address"))
+             .where(F.col("__address") != F.lit("")))
+    groups = (keyed.groupBy("__name", "__address")
+              .agg(F.min("_id").alias("canonical_id"), F.count(F.lit(1)).alias("group_size"))
+              .where(F.col("group_size") >= 2))
+    return keyed.join(groups, ["__name", "__address"]).select("_id", "canonical_id", "group_size")
