@@ -40,15 +40,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(out, "v", "m")
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("lo", "hi").cast("decimal(38,0)"))).first())
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Exact set equality; a cheap count-and-hash fingerprint rules most rounds out first."""
+    if _fingerprint(a) != _fingerprint(b):
+        return False
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """Map every node that has an edge to the least node of its component: (node, component)."""
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges, src, dst).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        done = _same_edges(nxt, current)
         current = nxt
-        if changed == 0:
+        if done:
             break
     else:
         raise RuntimeError("connected components did not converge")
