@@ -23,10 +23,16 @@ _LOCAL_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "venue-analytics",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "venue-analytics",
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured the way the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session configured the way the jobs expect.
+
+    Pass ``master=None`` under ``spark-submit`` on a cluster, and a shuffle
+    partition count sized to the data (adaptive execution coalesces it).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(_LOCAL_DEFAULTS)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

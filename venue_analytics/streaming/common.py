@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +23,24 @@ def read_stream(spark: SparkSession, location: str, table: str, max_files_per_tr
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     single = f"{location.rstrip('/')}/{table}.parquet"
-    local = single[len("file:"):] if single.startswith("file:") else single
-    if "://" not in local and os.path.isfile(local):
+    kind = path_kind(spark, single)
+    if kind == "file":
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(location)
-    if "://" not in local and os.path.isdir(local):
+    if kind == "dir":
         return reader.parquet(single)
     return reader.parquet(location)
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'dir' or None (missing), for any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return "file" if fs.getFileStatus(hpath).isFile() else "dir"
+
+
 def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
 
@@ -44,10 +54,10 @@ def read_changelog(spark: SparkSession, root: str, name: str, schema: T.StructTy
     """All batches of a changelog with their ``batch_id`` (empty when nothing was written)."""
     path = f"{root.rstrip('/')}/{name}"
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.isdir(local):
+    try:
+        return spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
 def latest(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
