@@ -221,3 +221,14 @@ def test_duplicate_submissions_normalise_case_and_whitespace(spark):
                                SCHEMAS["buildings"])
     got = {r._id: (r.canonical_id, r.group_size) for r in cat.duplicate_venue_submissions(df).collect()}
     assert got == {1: (1, 2), 2: (1, 2), 4: (4, 3), 5: (4, 3), 9: (4, 3)}
+
+
+def test_building_search_pages_only_with_both_parameters(venues):
+    def ids(**kw):
+        return [r._id for r in cat.building_search(venues, as_of=AS_OF, **kw).orderBy("position").collect()]
+
+    assert ids(page_number=2, limit=2) == [1, 6]
+    assert ids(page_number=9, limit=2) == []
+    assert ids(limit=2) == [5, 2, 1, 6, 3, 4]
+    paged = cat.building_search(venues, as_of=AS_OF, page_number=1, limit=2).collect()
+    assert {r.total for r in paged} == {6}

@@ -73,3 +73,10 @@ def join_non_empty(left: Column, right: Column, sep: str = ",") -> Column:
 def split_trimmed(c: Column | str, sep: str = ",") -> Column:
     """Split a delimited list and trim U+0020 spaces from every part."""
     return F.transform(F.split(_as_col(c), sep), lambda x: F.trim(x))
+
+
+def apply_defaults(df, empty_if_missing: tuple[str, ...] = (), null_if_empty: tuple[str, ...] = ()):
+    """Per column: a missing (NULL) answer becomes '', or an empty answer becomes NULL."""
+    changes = {c: F.coalesce(F.col(c), F.lit("")) for c in empty_if_missing}
+    changes.update({c: F.nullif(F.col(c), F.lit("")) for c in null_if_empty})
+    return df.withColumns(changes) if changes else df

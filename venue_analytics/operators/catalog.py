@@ -108,6 +108,23 @@ def page_with_total(matches: DataFrame, order: str, page_number: int, limit: int
     return rows
 
 
+def building_search(buildings: DataFrame, q: str | None = None, field: str = "address", cate: str | None = None,
+                    isours: bool | None = None, iscurrent: bool = False, order: str = "new",
+                    page_number: int | None = None, limit: int | None = None,
+                    as_of: dt.date | str | None = None) -> DataFrame:
+    """The catalogue search: filters ANDed, summaries, order, and a page when both page and limit are given.
+
+    With a page, rows carry ``total`` (the unpaged match count); without one,
+    every match is returned with its position.  Unknown orders mean newest.
+    """
+    matches = search_matches(buildings, q=q, field=field, cate=cate, isours=isours, iscurrent=iscurrent,
+                             as_of=as_of)
+    columns = ["position", "_id", "name", *SUMMARY_COLUMNS]
+    if page_number is not None and limit is not None:
+        return page_with_total(matches, order, page_number, limit).select(*columns, "total")
+    return ranked(matches, order).select(*columns)
+
+
 def building_infos(buildings: DataFrame) -> DataFrame:
     """Every building with its stored columns and the end of its latest pop-up."""
     cols = [f.name for f in SCHEMAS["buildings"].fields]

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from venue_analytics.functions.ranking import with_global_position
 from venue_analytics.functions.stored_popups import to_stored_text
-from venue_analytics.functions.text import coerce_flag, image_keys_joined, join_non_empty, strip_spaces
+from venue_analytics.functions.text import (apply_defaults, coerce_flag, image_keys_joined, join_non_empty,
+                                             strip_spaces)
 from venue_analytics.operators.catalog import nest_popups
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import BUILDING_SCALARS, INQUIRY_TEXT_FIELDS, SCHEMAS
@@ -205,9 +206,9 @@ def apply_deletions(tables: dict[str, DataFrame], targets: DataFrame) -> tuple[d
 def inquiry_submissions(classified: DataFrame, inquiries: DataFrame) -> DataFrame:
     """New inquiries: ids, caller, venue id from the body, request time, '' for unanswered fields."""
     subs = rq.accepted(classified, rq.CONTACT)
-    rows = subs.select("seq", rq.id_value("buildingId").alias("buildingId"), "userId",
-                       *[F.coalesce(rq.body_field(c), F.lit("")).alias(c) for c in INQUIRY_TEXT_FIELDS],
-                       F.col("ts").alias("addedDate"))
+    rows = apply_defaults(subs.select("seq", rq.id_value("buildingId").alias("buildingId"), "userId",
+                                      *[rq.body_field(c).alias(c) for c in INQUIRY_TEXT_FIELDS],
+                                      F.col("ts").alias("addedDate")), empty_if_missing=tuple(INQUIRY_TEXT_FIELDS))
     cols = [f.name for f in SCHEMAS["inquiries"].fields]
     return assign_ids(rows, max_id(inquiries)).select("seq", *cols)
 
@@ -216,8 +217,8 @@ def magazine_submissions(classified: DataFrame, magazines: DataFrame, details: D
     """New articles: one id shared by header and body, above every existing header and body id."""
     subs = rq.accepted(classified, rq.MAGAZINE)
     f = rq.body_field
-    rows = subs.select("seq", f("title").alias("title"), f("cate").alias("cate"), f("date").alias("date"),
-                       f("writer").alias("writer"), F.coalesce(f("img"), F.lit("")).alias("img"),
-                       f("contentHTML").alias("contentHTML"))
+    rows = apply_defaults(subs.select("seq", f("title").alias("title"), f("cate").alias("cate"),
+                                      f("date").alias("date"), f("writer").alias("writer"), f("img").alias("img"),
+                                      f("contentHTML").alias("contentHTML")), empty_if_missing=("img",))
     base = F.greatest(max_id(magazines), max_id(details, "magazineId"))
     return assign_ids(rows, base).select("seq", "_id", "title", "cate", "date", "writer", "img", "contentHTML")

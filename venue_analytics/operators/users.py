@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venue_analytics.functions.text import apply_defaults
 from venue_analytics.operators.changes import assign_ids, latest_per_key, max_id
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import SCHEMAS
@@ -45,7 +46,8 @@ def profile_edits(classified: DataFrame, users: DataFrame) -> DataFrame:
 def promoted_guests(classified: DataFrame, users: DataFrame) -> DataFrame:
     """Per user, the latest sign-up completion: five fields ('' becomes NULL) and role USER."""
     subs = _known_callers(rq.accepted(classified, rq.GUEST_UPDATE), users)
-    vals = subs.select("userId", "seq", *[F.nullif(rq.body_field(c), F.lit("")).alias(c) for c in rq.PROFILE_FIELDS])
+    vals = apply_defaults(subs.select("userId", "seq", *[rq.body_field(c).alias(c) for c in rq.PROFILE_FIELDS]),
+                          null_if_empty=tuple(rq.PROFILE_FIELDS))
     latest = latest_per_key(vals, "userId", list(rq.PROFILE_FIELDS))
     return latest.select(F.col("userId").alias("_id"), *rq.PROFILE_FIELDS, F.lit("USER").alias("role"))
 
