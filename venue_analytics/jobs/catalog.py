@@ -20,14 +20,14 @@ PAGE_COLUMNS = ["position", "_id", "name", "earliest_start_date", "latest_end_da
 
 def current_own_venues_page(spark: SparkSession, data_dir: str, as_of: dt.date = SEARCH_AS_OF) -> DataFrame:
     """The site's own venues with a pop-up not yet ended, newest first, page 1 of 10, with the total."""
-    matches = cat.search_matches(read_table(spark, data_dir, "buildings"), isours=True, iscurrent=True, as_of=as_of)
-    return cat.page_with_total(matches, "new", 1, 10).select(*PAGE_COLUMNS, "total")
+    return cat.building_search(read_table(spark, data_dir, "buildings"), isours=True, iscurrent=True, order="new",
+                               page_number=1, limit=10, as_of=as_of)
 
 
 def current_popular_venues(spark: SparkSession, data_dir: str, as_of: dt.date = SEARCH_AS_OF) -> DataFrame:
     """Venues with a pop-up not yet ended, by pop-ups hosted, page 1 of 10, with the total."""
-    matches = cat.search_matches(read_table(spark, data_dir, "buildings"), iscurrent=True, as_of=as_of)
-    return cat.page_with_total(matches, "popular", 1, 10).select(*PAGE_COLUMNS, "total")
+    return cat.building_search(read_table(spark, data_dir, "buildings"), iscurrent=True, order="popular",
+                               page_number=1, limit=10, as_of=as_of)
 
 
 def address_search(spark: SparkSession, data_dir: str, q: str = "성동 구") -> DataFrame:

@@ -65,3 +65,14 @@ SELECT b._id, b.name,
        (SELECT count(*) FROM inquiries q WHERE q.buildingId = b._id) AS inquiries
 FROM buildings b
 """
+
+STREAM_LIKES_PER_BUILDING_SQL = f"""
+WITH {_STATE},
+touched AS (SELECT DISTINCT buildingId FROM building_likes UNION SELECT DISTINCT buildingId FROM t)
+SELECT x.buildingId, (SELECT count(*) FROM final f WHERE f.buildingId = x.buildingId) AS likes FROM touched x
+"""
+
+HOURLY_TOGGLE_ACTIVITY_SQL = f"""
+WITH {_STATE}
+SELECT buildingId, date_trunc('hour', ts) AS window_start, count(*) AS presses FROM t GROUP BY ALL
+"""
