@@ -209,3 +209,41 @@ def test_typed_route_tables(spark, small_dir):
     assert dict(popups.dtypes)["buildingId"] == "bigint"
     expected = [r for r in rr.requests(small_dir) if r["route"] == rq.SAVE_POPUP and r["reason"] is None]
     assert sorted(r.seq for r in popups.collect()) == [r["seq"] for r in expected]
+
+
+@DIRS
+def test_stream_ingest_verdicts(spark, data_dir):
+    from venue_analytics.jobs import streams
+
+    expected = Counter((r["seq"], r["route"], "accepted" if r["reason"] is None else "rejected", r["reason"])
+                       for r in rr.requests(data_dir))
+    assert spark_rows(streams.stream_request_ingest(spark, data_dir)) == expected
+
+
+@DIRS
+def test_carousel_requests(spark, data_dir):
+    reqs = rr.requests(data_dir)
+    table = rr.load(data_dir, "carousels")
+    slots = {int(r[0]): [rr.nz(v) for v in r[1:]] + [None] for r in table.itertuples(index=False, name=None)}
+    next_id = int(table["_id"].max())
+
+    def kind(v):
+        t = rr.text(v)
+        return None if t in (None, "", "null") else t
+
+    for r in rr.accepted(reqs, "POST /admin/save/carousel", "PUT /admin/edit/carousel"):
+        o = r["obj"]
+        values = [rr.text(o.get("pageType")), kind(o.get("carouselType")), rr.text(o.get("contentType")),
+                  rr.as_id(o.get("contentId"))]
+        if r["route"] == "POST /admin/save/carousel":
+            next_id += 1
+            slots[next_id] = values + [r["seq"]]
+        elif rr.as_id(o["id"]) in slots:
+            slots[rr.as_id(o["id"])] = values + [slots[rr.as_id(o["id"])][4]]
+    buildings = rr.load(data_dir, "buildings")
+    content = {int(r[0]): tuple(rr.nz(v) for v in r[1:9]) for r in buildings.itertuples(index=False, name=None)}
+    expected = Counter((i, *v[:4], content.get(v[3])) for i, v in slots.items())
+    got = Counter((r._id, r.pageType, r.carouselType, r.contentType, r.contentId,
+                   None if r.content is None else tuple(r.content))
+                  for r in changes.apply_carousel_requests(spark, data_dir).collect())
+    assert got == expected
