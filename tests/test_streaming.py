@@ -48,7 +48,7 @@ def _drop_files(spark, folder, table, rows_list, schema):
 
 
 def _run_twice(spark, table, drops, schema, start):
-    """Feed two drops, running the stream to completion after each (a stop and restart)."""
+    """Feed the drops, running the stream to completion after each (a stop and restart)."""
     root = tempfile.mkdtemp(prefix="stream-test-")
     data, sink, ckpt = os.path.join(root, "data"), os.path.join(root, "sink"), os.path.join(root, "ckpt")
     for _ in _drop_files(spark, data, table, drops, schema):
@@ -133,3 +133,26 @@ def test_like_streams_with_a_dedup_horizon(spark):
                       lambda src, s, c: likes.start_pair_state_stream(src, stored, s, c, dedup_horizon="30 days"))
     expected = like_ops.apply_toggles(stored, _toggle_df(spark, FIRST_DROP + SECOND_DROP))
     assert spark_rows(likes.current_like_state(spark, stored, sink)) == spark_rows(expected)
+
+
+def test_compacted_streams_equal_batch(spark):
+    rows = FIRST_DROP + SECOND_DROP
+    drops = [rows[i::5] for i in range(5)]
+    stored = spark.createDataFrame(STORED_LIKES, SCHEMAS["building_likes"])
+    sinks = {}
+    for name, start in [
+        ("state", lambda src, s, c: likes.start_pair_state_stream(src, stored, s, c, compact_every=2)),
+        ("count", lambda src, s, c: likes.start_like_count_stream(src, stored, s, c, compact_every=2)),
+        ("hourly", lambda src, s, c: activity.start_activity_stream(src, s, c, compact_every=2)),
+    ]:
+        sinks[name] = _run_twice(spark, "like_toggles", drops, SCHEMAS["like_toggles"], start)
+        assert os.path.isdir(os.path.join(sinks[name], "pairs_snapshot" if name != "hourly" else "hourly_snapshot"))
+    everything = _toggle_df(spark, rows)
+    assert spark_rows(likes.current_like_state(spark, stored, sinks["state"])) == \
+        spark_rows(like_ops.apply_toggles(stored, everything))
+    counts = {r.buildingId: r.likes for r in likes.current_likes_per_building(spark, stored, sinks["count"]).collect()}
+    batch = {r.buildingId: r.likes for r in like_ops.likes_after_toggles(stored, everything).collect()}
+    assert counts == {b: batch.get(b, 0) for b in {10, 11, 12, 13, 14}}
+    hourly = like_ops.counted_toggles(everything).groupBy(
+        "buildingId", F.date_trunc("hour", "ts").alias("window_start")).agg(F.count(F.lit(1)).alias("presses"))
+    assert spark_rows(activity.current_hourly_presses(spark, sinks["hourly"])) == spark_rows(hourly)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venue_analytics.streaming.common import latest, read_changelog, write_batch
+from venue_analytics.streaming.common import COMPACT_EVERY, current_state, maybe_compact, write_batch
 
 DEFAULT_LATENESS = "4 days"  # three days of allowed lateness plus one day of margin
 WINDOW_LOG = T.StructType([T.StructField("buildingId", T.LongType()), T.StructField("window_start", T.TimestampType()),
@@ -30,9 +30,11 @@ def hourly_presses(toggles: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
 
 
 def start_activity_stream(toggles: DataFrame, sink_root: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                          available_now: bool = True):
+                          available_now: bool = True, compact_every: int = COMPACT_EVERY):
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, sink_root, "hourly", batch_id)
+        maybe_compact(batch.sparkSession, sink_root, "hourly", WINDOW_LOG, ["buildingId", "window_start"],
+                      ["presses"], batch_id, every=compact_every)
 
     writer = (hourly_presses(toggles, lateness).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -42,5 +44,4 @@ def start_activity_stream(toggles: DataFrame, sink_root: str, checkpoint: str, l
 
 def current_hourly_presses(spark: SparkSession, sink_root: str) -> DataFrame:
     """The latest published count of every (venue, hour)."""
-    return latest(read_changelog(spark, sink_root, "hourly", WINDOW_LOG), ["buildingId", "window_start"],
-                  ["presses"])
+    return current_state(spark, sink_root, "hourly", WINDOW_LOG, ["buildingId", "window_start"], ["presses"])

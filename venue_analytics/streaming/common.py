@@ -73,3 +73,64 @@ def run_available(stream_writer_factory: Callable[[], object]) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+COMPACT_EVERY = 20  # batches between snapshots of a changelog's compacted state
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    if path_kind(spark, path) != "dir":
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def _newest_snapshot(spark: SparkSession, root: str, name: str, before: int | None = None) -> int | None:
+    done = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{root.rstrip('/')}/{name}_snapshot")
+            if d.startswith("upto=")]
+    done = [n for n in done if before is None or n < before]
+    complete = [n for n in done
+                if path_kind(spark, f"{root.rstrip('/')}/{name}_snapshot/upto={n}/_SUCCESS") == "file"]
+    return max(complete) if complete else None
+
+
+def _reduce(rows: DataFrame, keys: list[str], values: list[str], how: str) -> DataFrame:
+    if how == "sum":
+        return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    return latest(rows, keys, values)
+
+
+def current_state(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str],
+                  values: list[str], how: str = "latest", through: int | None = None) -> DataFrame:
+    """A changelog's current state: the newest snapshot plus the batches written after it.
+
+    ``how`` is ``latest`` (the last written values win) or ``sum`` (values
+    add up, as for count deltas).  ``through`` limits the state to batches up
+    to that id, using only snapshots taken before it.
+    """
+    log = read_changelog(spark, root, name, schema)
+    if through is not None:
+        log = log.where(F.col("batch_id") <= through)
+    upto = _newest_snapshot(spark, root, name, before=through)
+    if upto is None:
+        return _reduce(log, keys, values, how)
+    snap = spark.read.schema(T.StructType([schema[c] for c in keys + values])).parquet(
+        f"{root.rstrip('/')}/{name}_snapshot/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
+    recent = log.where(F.col("batch_id") > upto).select(*keys, *values, "batch_id")
+    return _reduce(snap.unionByName(recent), keys, values, how)
+
+
+def maybe_compact(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str],
+                  values: list[str], batch_id: int, how: str = "latest", every: int = COMPACT_EVERY) -> None:
+    """Every ``every`` batches, write the compacted state up to ``batch_id`` as a snapshot.
+
+    Re-running a batch rewrites the same snapshot folder.  Older batch
+    folders stay in place; readers skip everything a snapshot covers.
+    """
+    if every <= 0 or (batch_id + 1) % every != 0:
+        return
+    state = current_state(spark, root, name, schema, keys, values, how, through=batch_id).select(*keys, *values)
+    state.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}_snapshot/upto={batch_id}")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from venue_analytics.operators.likes import PAIR
-from venue_analytics.streaming.common import latest, read_changelog, write_batch
+from venue_analytics.streaming.common import COMPACT_EVERY, current_state, maybe_compact, write_batch
 
 TRANSITION_SCHEMA = "userId long, buildingId long, before int, after int"
 PAIR_LOG = T.StructType([T.StructField("userId", T.LongType()), T.StructField("buildingId", T.LongType()),
@@ -104,12 +104,15 @@ def pair_press_counts(toggles: DataFrame, likes: DataFrame, dedup_horizon: str |
 
 
 def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
-                            available_now: bool = True, dedup_horizon: str | None = None):
+                            available_now: bool = True, dedup_horizon: str | None = None,
+                            compact_every: int = COMPACT_EVERY):
     """Run the like-state stream; each batch publishes the current state of the pairs it touched."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         liked = ((F.col("initial") + F.col("presses")) % 2).cast("int").alias("liked")
         write_batch(batch.select(*PAIR, liked), sink_root, "pairs", batch_id)
+        maybe_compact(batch.sparkSession, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"], batch_id,
+                      every=compact_every)
 
     writer = (pair_press_counts(toggles, likes, dedup_horizon).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -118,7 +121,8 @@ def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str
 
 
 def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
-                            available_now: bool = True, dedup_horizon: str | None = None):
+                            available_now: bool = True, dedup_horizon: str | None = None,
+                            compact_every: int = COMPACT_EVERY):
     """Run the per-venue count stream; each batch writes changed pairs and per-venue deltas."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -130,6 +134,10 @@ def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str
             write_batch(deltas, sink_root, "deltas", batch_id)
         finally:
             batch.unpersist()
+        spark = batch.sparkSession
+        maybe_compact(spark, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"], batch_id, every=compact_every)
+        maybe_compact(spark, sink_root, "deltas", DELTA_LOG, ["buildingId"], ["delta"], batch_id, how="sum",
+                      every=compact_every)
 
     writer = (pair_transitions(toggles, likes, dedup_horizon).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -139,7 +147,7 @@ def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str
 
 def current_like_state(spark: SparkSession, likes: DataFrame, sink_root: str) -> DataFrame:
     """Pairs liked now: untouched initial pairs plus pairs whose latest state is liked."""
-    changed = latest(read_changelog(spark, sink_root, "pairs", PAIR_LOG), PAIR, ["liked"])
+    changed = current_state(spark, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"])
     untouched = likes.select(*PAIR).distinct().join(changed.select(*PAIR), PAIR, "left_anti")
     return untouched.unionByName(changed.where(F.col("liked") == 1).select(*PAIR))
 
@@ -147,8 +155,7 @@ def current_like_state(spark: SparkSession, likes: DataFrame, sink_root: str) ->
 def current_likes_per_building(spark: SparkSession, likes: DataFrame, sink_root: str) -> DataFrame:
     """Likes per venue now: initial distinct likers plus the sum of published deltas (0 kept)."""
     initial = likes.select(*PAIR).distinct().groupBy("buildingId").agg(F.count(F.lit(1)).alias("initial"))
-    deltas = read_changelog(spark, sink_root, "deltas", DELTA_LOG).groupBy("buildingId") \
-        .agg(F.sum("delta").alias("delta"))
+    deltas = current_state(spark, sink_root, "deltas", DELTA_LOG, ["buildingId"], ["delta"], how="sum")
     both = initial.join(deltas, "buildingId", "full")
     return both.select("buildingId", (F.coalesce("initial", F.lit(0)) + F.coalesce("delta", F.lit(0)))
                        .cast("long").alias("likes"))

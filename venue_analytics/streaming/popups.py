@@ -19,7 +19,8 @@ from venue_analytics.functions.stored_popups import to_stored_text
 from venue_analytics.operators.changes import assign_ids, max_id
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import SCHEMAS
-from venue_analytics.streaming.common import latest, read_changelog, write_batch
+from venue_analytics.streaming.common import (COMPACT_EVERY, current_state, maybe_compact, read_changelog,
+                                              write_batch)
 
 NEW_POPUP_LOG = T.StructType([T.StructField("seq", T.LongType())] + list(SCHEMAS["popups"].fields))
 ELEMENT = T.StructType([T.StructField(n, T.StringType()) for n in ("name", "date", "type", "keyword")])
@@ -36,7 +37,7 @@ def _arrays_for(pool: DataFrame) -> DataFrame:
 
 
 def publish_popup_batch(batch: DataFrame, batch_id: int, popups: DataFrame, buildings: DataFrame,
-                        sink_root: str) -> None:
+                        sink_root: str, compact_every: int = COMPACT_EVERY) -> None:
     spark = batch.sparkSession
     classified = rq.classify(batch, dedup=False).persist()
     try:
@@ -60,13 +61,14 @@ def publish_popup_batch(batch: DataFrame, batch_id: int, popups: DataFrame, buil
     added = so_far.join(keys, "buildingId", "left_semi").select(
         "buildingId", F.lit(1).alias("__new"), F.col("seq").alias("__order"), "name", "date", "type", "keyword")
     write_batch(_arrays_for(old.unionByName(added)), sink_root, "refreshed", batch_id)
+    maybe_compact(spark, sink_root, "refreshed", REFRESH_LOG, ["_id"], ["popups"], batch_id, every=compact_every)
 
 
 def start_popup_stream(requests: DataFrame, popups: DataFrame, buildings: DataFrame, sink_root: str,
-                       checkpoint: str, available_now: bool = True):
+                       checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY):
     subs = requests.where(F.col("route") == F.lit(rq.SAVE_POPUP)).dropDuplicates(["seq"])
     writer = (subs.writeStream.outputMode("append")
-              .foreachBatch(lambda b, i: publish_popup_batch(b, i, popups, buildings, sink_root))
+              .foreachBatch(lambda b, i: publish_popup_batch(b, i, popups, buildings, sink_root, compact_every))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -74,7 +76,7 @@ def start_popup_stream(requests: DataFrame, popups: DataFrame, buildings: DataFr
 
 def current_refreshed_arrays(spark: SparkSession, sink_root: str) -> DataFrame:
     """The latest rebuilt array of every touched venue."""
-    return latest(read_changelog(spark, sink_root, "refreshed", REFRESH_LOG), ["_id"], ["popups"])
+    return current_state(spark, sink_root, "refreshed", REFRESH_LOG, ["_id"], ["popups"])
 
 
 def next_tables(spark: SparkSession, popups: DataFrame, buildings: DataFrame, sink_root: str) -> dict[str, DataFrame]:
