@@ -23,18 +23,23 @@ _LOCAL_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "venue-analytics",
-                  extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None,
+                  app_name: str = "venue-analytics", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
-    Pass ``master=None`` under ``spark-submit`` on a cluster, and a shuffle
-    partition count sized to the data (adaptive execution coalesces it).
+    Pass ``master=None`` under ``spark-submit`` on a cluster; the cluster's
+    shuffle partition count is then kept unless ``shuffle_partitions`` is
+    given (size it to the data; adaptive execution coalesces small ones).
+    Local sessions default to 8.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(_LOCAL_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and master and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
