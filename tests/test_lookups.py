@@ -133,3 +133,26 @@ def test_identity_clusters_on_users_table(spark, small_dir):
         groups.setdefault(find(i), []).append(i)
     expected = Counter((i, min(g), len(g)) for g in groups.values() for i in g)
     assert spark_rows(users.user_identity_clusters(spark, small_dir)) == expected
+
+
+def test_monthly_like_trend_brute_force(spark, small_dir):
+    import pandas as pd
+
+    likes_tbl = rr.load(small_dir, "building_likes")
+    toggles = rr.load(small_dir, "like_toggles").dropna(subset=["buildingId"]).drop_duplicates(subset=["event_id"])
+    toggles = toggles.sort_values(["userId", "buildingId", "ts", "event_id"])
+    liked = {(int(u), int(b)) for u, b in zip(likes_tbl["userId"], likes_tbl["buildingId"])}
+    state: dict = {}
+    expected: Counter = Counter()
+    for r in toggles.itertuples(index=False):
+        pair = (int(r.userId), int(r.buildingId))
+        now = 1 - state.get(pair, 1 if pair in liked else 0)
+        state[pair] = now
+        ts = pd.Timestamp(r.ts).tz_convert("UTC")
+        expected[(pair[1], ts.date().replace(day=1), "gained" if now else "lost")] += 1
+    got = Counter()
+    for r in likes.monthly_like_trend(spark, small_dir).collect():
+        assert r.net == r.gained - r.lost
+        got[(r.buildingId, r.month, "gained")] += r.gained
+        got[(r.buildingId, r.month, "lost")] += r.lost
+    assert +got == expected

@@ -133,3 +133,17 @@ def venue_dashboard(buildings: DataFrame, popups: DataFrame, likes: DataFrame, t
         F.max("is_venue").alias("is_venue"), F.first("name", ignorenulls=True).alias("name"),
         *[F.sum(c).alias(c) for c in ("popups", "likes", "inquiries")])
     return per_venue.where(F.col("is_venue") == 1).select("_id", "name", "popups", "likes", "inquiries")
+
+
+def monthly_like_trend(likes: DataFrame, toggles: DataFrame) -> DataFrame:
+    """Per venue and calendar month of press time (UTC): likes gained, lost and the net change.
+
+    Each counted press either likes (state becomes 1) or unlikes the pair;
+    counts are summed map-side per (venue, month).
+    """
+    history = toggle_history(likes, toggles)
+    month = F.date_trunc("month", F.to_utc_timestamp("ts", F.current_timezone())).cast("date")
+    return (history.groupBy("buildingId", month.alias("month"))
+            .agg(F.sum((F.col("state") == 1).cast("long")).alias("gained"),
+                 F.sum((F.col("state") == 0).cast("long")).alias("lost"))
+            .withColumn("net", F.col("gained") - F.col("lost")))
