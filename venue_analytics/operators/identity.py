@@ -44,9 +44,9 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("lo", "hi").cast("decimal(38,0)"))).first())
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Exact set equality; a cheap count-and-hash fingerprint rules most rounds out first."""
-    if _fingerprint(a) != _fingerprint(b):
+def _same_edges(a: DataFrame, b: DataFrame, fa: tuple, fb: tuple) -> bool:
+    """Exact set equality; the cheap count-and-hash fingerprints rule most rounds out first."""
+    if fa != fb:
         return False
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
@@ -55,10 +55,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """Map every node that has an edge to the least node of its component: (node, component)."""
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges, src, dst).checkpoint(eager=True)
+    current_fp = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        done = _same_edges(nxt, current)
-        current = nxt
+        nxt_fp = _fingerprint(nxt)
+        done = _same_edges(nxt, current, nxt_fp, current_fp)
+        current, current_fp = nxt, nxt_fp
         if done:
             break
     else:
