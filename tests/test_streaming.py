@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -156,3 +157,27 @@ def test_compacted_streams_equal_batch(spark):
     hourly = like_ops.counted_toggles(everything).groupBy(
         "buildingId", F.date_trunc("hour", "ts").alias("window_start")).agg(F.count(F.lit(1)).alias("presses"))
     assert spark_rows(activity.current_hourly_presses(spark, sinks["hourly"])) == spark_rows(hourly)
+
+
+def test_popup_stream_with_compaction_equals_batch(spark):
+    from venue_analytics.operators import changes as ch
+    from venue_analytics.operators.catalog import nest_popups
+
+    buildings = spark.createDataFrame(
+        [(1, "Hall", None, None, None, True, "F&B", "", None, None),
+         (2, "Box", None, None, None, False, "art", "", None, None)], SCHEMAS["buildings"])
+    old = spark.createDataFrame([(5, "old", None, None, None, 2), (6, "x", "23.01.01", None, None, 1)],
+                                SCHEMAS["popups"])
+    extra = [(20 + i, _ts(20 + i), rq.SAVE_POPUP, None, json.dumps({"name": f"N{i}", "buildingId": 1 + i % 2}), None)
+             for i in range(6)]
+    rows = REQ_FIRST + REQ_SECOND + extra
+    drops = [rows[i::4] for i in range(4)]
+    sink = _run_twice(spark, "requests", drops, SCHEMAS["requests"],
+                      lambda src, s, c: popups.start_popup_stream(src, old, buildings, s, c, compact_every=2))
+    assert os.path.isdir(os.path.join(sink, "keyed_snapshot"))
+    classified = rq.classify(spark.createDataFrame(rows, SCHEMAS["requests"]), rq.SAVE_POPUP)
+    new = ch.popup_submissions(classified, old)
+    everything = old.unionByName(new.select(*old.columns))
+    touched = new.select("buildingId").distinct().withColumnRenamed("buildingId", "_id")
+    expected = nest_popups(buildings.join(touched, "_id", "left_semi"), everything)
+    assert spark_rows(popups.current_refreshed_arrays(spark, sink)) == spark_rows(expected)

@@ -1,9 +1,10 @@
 """Streaming pop-up submissions keep venues' stored pop-up arrays current.
 
 Each micro-batch validates its submissions, gives them ids above the
-table's greatest id (continuing after earlier batches), appends them to a
-new-pop-up log and rebuilds the arrays of the touched venues from all their
-pop-ups, old and new.  Array order is old pop-ups by id, then new ones by
+table's greatest id (continuing after earlier batches, from a one-row-per-
+batch ledger), appends them to a new-pop-up log and rebuilds the arrays of
+the touched venues: their previous arrays (kept with sort keys) merged with
+the batch's new rows, or their pop-up table rows the first time.  Array order is old pop-ups by id, then new ones by
 ``seq``, which is the id order of the batch job however the stream is split.
 A batch re-run after a failure rewrites the same folders, so it is applied
 once.
@@ -25,19 +26,28 @@ from venue_analytics.streaming.common import (COMPACT_EVERY, current_state, mayb
 NEW_POPUP_LOG = T.StructType([T.StructField("seq", T.LongType())] + list(SCHEMAS["popups"].fields))
 ELEMENT = T.StructType([T.StructField(n, T.StringType()) for n in ("name", "date", "type", "keyword")])
 REFRESH_LOG = T.StructType([T.StructField("_id", T.LongType()), T.StructField("popups", T.ArrayType(ELEMENT))])
+KEYED_ELEMENT = T.StructType([T.StructField("__new", T.IntegerType()), T.StructField("__order", T.LongType())]
+                             + list(ELEMENT.fields))
+KEYED_LOG = T.StructType([T.StructField("_id", T.LongType()), T.StructField("items", T.ArrayType(KEYED_ELEMENT))])
+LEDGER_LOG = T.StructType([T.StructField("accepted", T.LongType())])
+_ITEM_COLS = ["name", "date", "type", "keyword"]
 
 
-def _arrays_for(pool: DataFrame) -> DataFrame:
-    items = F.sort_array(F.collect_list(F.struct("__new", "__order", "name", "date", "type", "keyword")))
-    return (pool.groupBy("buildingId").agg(items.alias("__items"))
-            .select(F.col("buildingId").alias("_id"),
-                    F.transform("__items", lambda p: F.struct(p["name"].alias("name"), p["date"].alias("date"),
-                                                             p["type"].alias("type"),
-                                                             p["keyword"].alias("keyword"))).alias("popups")))
+def _element_rows(df: DataFrame, is_new: int, order_col: str) -> DataFrame:
+    return df.select(F.col("buildingId").alias("_id"), F.struct(
+        F.lit(is_new).alias("__new"), F.col(order_col).cast("long").alias("__order"),
+        *[F.col(c) for c in _ITEM_COLS]).alias("item"))
 
 
 def publish_popup_batch(batch: DataFrame, batch_id: int, popups: DataFrame, buildings: DataFrame,
                         sink_root: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Apply one micro-batch incrementally.
+
+    The id base comes from a one-row-per-batch ledger of accepted counts; the
+    arrays of touched venues are their previous keyed arrays (or, the first
+    time, their rows in the pop-up table) merged with this batch's new rows,
+    so a batch never re-reads earlier batches' pop-ups.
+    """
     spark = batch.sparkSession
     classified = rq.classify(batch, dedup=False).persist()
     try:
@@ -46,21 +56,32 @@ def publish_popup_batch(batch: DataFrame, batch_id: int, popups: DataFrame, buil
         rows = rq.accepted(classified, rq.SAVE_POPUP).select(
             "seq", f("name").alias("name"), f("date").alias("date"), f("type").alias("type"),
             f("keyword").alias("keyword"), rq.id_value("buildingId").alias("buildingId"))
-        earlier = read_changelog(spark, sink_root, "new_popups", NEW_POPUP_LOG).where(F.col("batch_id") < batch_id)
-        base = max_id(popups) + earlier.select(F.count(F.lit(1))).scalar()
+        earlier = read_changelog(spark, sink_root, "ledger", LEDGER_LOG).where(F.col("batch_id") < batch_id)
+        base = max_id(popups) + earlier.select(F.coalesce(F.sum("accepted"), F.lit(0))).scalar()
         new = assign_ids(rows, base).select("seq", *[fl.name for fl in SCHEMAS["popups"].fields])
         write_batch(new, sink_root, "new_popups", batch_id)
+        write_batch(new.select(F.count(F.lit(1)).alias("accepted")), sink_root, "ledger", batch_id)
     finally:
         classified.unpersist()
-    so_far = read_changelog(spark, sink_root, "new_popups", NEW_POPUP_LOG).where(F.col("batch_id") <= batch_id)
-    touched = (so_far.where(F.col("batch_id") == batch_id).select(F.col("buildingId").alias("_id"))
-               .where(F.col("_id").isNotNull()).distinct().join(buildings.select("_id"), "_id", "left_semi"))
-    keys = touched.withColumnRenamed("_id", "buildingId")
-    old = popups.join(keys, "buildingId", "left_semi").select(
-        "buildingId", F.lit(0).alias("__new"), F.col("_id").alias("__order"), "name", "date", "type", "keyword")
-    added = so_far.join(keys, "buildingId", "left_semi").select(
-        "buildingId", F.lit(1).alias("__new"), F.col("seq").alias("__order"), "name", "date", "type", "keyword")
-    write_batch(_arrays_for(old.unionByName(added)), sink_root, "refreshed", batch_id)
+    new = read_changelog(spark, sink_root, "new_popups", NEW_POPUP_LOG).where(F.col("batch_id") == batch_id)
+    touched = (new.select(F.col("buildingId").alias("_id")).where(F.col("_id").isNotNull()).distinct()
+               .join(buildings.select("_id"), "_id", "left_semi"))
+    previous = current_state(spark, sink_root, "keyed", KEYED_LOG, ["_id"], ["items"], through=batch_id - 1) \
+        .join(touched, "_id", "left_semi")
+    first_time = touched.join(previous.select("_id"), "_id", "left_anti")
+    old_items = _element_rows(popups.join(first_time.withColumnRenamed("_id", "buildingId"), "buildingId",
+                                          "left_semi"), 0, "_id")
+    kept_items = previous.select("_id", F.explode("items").alias("item"))
+    new_items = _element_rows(new.join(touched.withColumnRenamed("_id", "buildingId"), "buildingId",
+                                       "left_semi"), 1, "seq")
+    keyed = (kept_items.unionByName(old_items).unionByName(new_items).groupBy("_id")
+             .agg(F.sort_array(F.collect_list("item")).alias("items")))
+    write_batch(keyed, sink_root, "keyed", batch_id)
+    keyed = read_changelog(spark, sink_root, "keyed", KEYED_LOG).where(F.col("batch_id") == batch_id)
+    published = keyed.select("_id", F.transform("items", lambda p: F.struct(*[p[c].alias(c) for c in _ITEM_COLS]))
+                             .alias("popups"))
+    write_batch(published, sink_root, "refreshed", batch_id)
+    maybe_compact(spark, sink_root, "keyed", KEYED_LOG, ["_id"], ["items"], batch_id, every=compact_every)
     maybe_compact(spark, sink_root, "refreshed", REFRESH_LOG, ["_id"], ["popups"], batch_id, every=compact_every)
 
 
