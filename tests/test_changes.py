@@ -182,7 +182,8 @@ def test_identity_clusters_follow_long_chains(spark):
     n = 80
     for i in range(1, n + 1):
         # a chain alternating shared emails and nicknames, plus random extra links and blanks
-        email = f"e{(i + 1) // 2}@x" if i <= 40 else rnd.choice([None, "", f" E{rnd.randint(50, 55)}@X "])
+        email = f"e{(i + 1) // 2}@x" if i <= 40 else rnd.choice(
+            [None, "", f" E{rnd.randint(50, 55)}@X ", f"\u3000e{rnd.randint(50, 55)}@x\xa0"])
         nick = f"n{i // 2}" if i <= 40 else rnd.choice([None, f"nick{rnd.randint(0, 3)}"])
         rows.append((i, email, None, "USER", nick))
     users = _users(spark, rows)

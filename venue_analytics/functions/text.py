@@ -30,6 +30,11 @@ def remove_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(_as_col(c), UNICODE_SPACE, "")
 
 
+def trim_whitespace(c: Column | str) -> Column:
+    """Remove leading and trailing Unicode whitespace (``trim`` removes only U+0020)."""
+    return F.regexp_replace(_as_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def squeeze_term(term: str) -> str:
     """Remove all whitespace from a search term (Python's notion, Unicode-wide)."""
     return "".join(term.split())

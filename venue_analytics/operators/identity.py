@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venue_analytics.functions.text import trim_whitespace
 from venue_analytics.session import checkpoint_root
 
 
@@ -74,12 +75,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
 def key_link_edges(users: DataFrame, key_columns: tuple[str, ...] = ("email", "nickname")) -> DataFrame:
     """Star edges (src, dst): each account to the least id sharing a normalised key.
 
-    Keys are trimmed and lower-cased; NULL or empty keys never link.  Each key
+    Keys are trimmed of whitespace and lower-cased; NULL or empty keys never
+    link.  Each key
     column is its own key space.
     """
     parts = []
     for c in key_columns:
-        parts.append(users.select("_id", F.lit(c).alias("__kind"), F.lower(F.trim(F.col(c))).alias("__key")))
+        parts.append(users.select("_id", F.lit(c).alias("__kind"), F.lower(trim_whitespace(c)).alias("__key")))
     keyed = parts[0]
     for p in parts[1:]:
         keyed = keyed.unionByName(p)
