@@ -211,3 +211,22 @@ kept AS (SELECT * FROM keyed WHERE a <> ''),
 groups AS (SELECT n, a, min(_id) AS canonical_id, count(*) AS group_size FROM kept GROUP BY n, a HAVING count(*) >= 2)
 SELECT k._id, g.canonical_id, g.group_size FROM kept k JOIN groups g ON g.n = k.n AND g.a = k.a
 """
+
+POPUP_DURATION_QUANTILES_SQL = f"""
+WITH periods AS (
+  SELECT buildingId, {_start('date')} AS s, {_end('date')} AS e FROM popups WHERE buildingId IS NOT NULL
+),
+counted AS (
+  SELECT b.cate, datediff('day', p.s, p.e) + 1 AS duration
+  FROM periods p JOIN buildings b ON b._id = p.buildingId
+  WHERE p.s IS NOT NULL AND p.e IS NOT NULL AND p.s <= p.e
+),
+ranked AS (
+  SELECT cate, duration, row_number() OVER (PARTITION BY cate ORDER BY duration) AS rk,
+         count(*) OVER (PARTITION BY cate) AS n
+  FROM counted
+)
+SELECT cate, n, CAST(min(duration) FILTER (WHERE rk >= ceil(0.5 * n)) AS INTEGER) AS p50,
+       CAST(min(duration) FILTER (WHERE rk >= ceil(0.9 * n)) AS INTEGER) AS p90
+FROM ranked GROUP BY cate, n
+"""
