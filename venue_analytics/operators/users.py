@@ -114,10 +114,11 @@ def login_matches(profiles: DataFrame, users: DataFrame, removed_at: DataFrame |
     pairs.
     """
     accounts = users.where(F.col("email").isNotNull()).select("_id", "role", F.lower("email").alias("__key"))
-    if removed_at is not None:
-        accounts = accounts.join(removed_at, "_id", "left")
-    else:
-        accounts = accounts.withColumn("__deleted", F.lit(None).cast("long"))
+    if removed_at is None:
+        # nothing is removed: the answer is each email's lowest id, a map-side aggregate
+        firsts = accounts.groupBy("__key").agg(F.min("_id").alias("__uid"), F.min_by("role", "_id").alias("__role"))
+        return profiles.select("seq", "__key").join(firsts, "__key", "left").select("seq", "__uid", "__role")
+    accounts = accounts.join(removed_at, "_id", "left")
     accounts = accounts.withColumn("__until", F.coalesce("__deleted", F.lit(NEVER).cast("long")))
     by_id = Window.partitionBy("__key").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
     records = accounts.withColumn("__prev", F.max("__until").over(by_id)).where(
