@@ -42,7 +42,10 @@ def smoke_dir() -> str:
 
 
 def data_dirs() -> list[str]:
+    """The small and odd table folders; empty (tests skipped) when TEST_DATA_DIR is unset."""
     root = os.environ.get("TEST_DATA_DIR", "")
+    if not root:
+        return []
     dirs = [os.path.join(root, "sf0.01")]
     odd = os.path.join(root, "odd")
     if os.path.isdir(odd):
