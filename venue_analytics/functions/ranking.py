@@ -39,7 +39,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
     offsets = per_partition.select(_PID, "__first", F.coalesce(F.sum(_N).over(running), F.lit(0)).alias(_OFF))
     # one row per partition: bounded by the partition count, so broadcasting is safe
     out = tagged.join(F.broadcast(offsets), _PID)
-    out = out.withColumn(name, (F.col(_OFF) + F.col(_MID) - F.col("__first") + 1).cast("int"))
+    out = out.withColumn(name, (F.col(_OFF) + F.col(_MID) - F.col("__first") + 1).cast("long"))
     return out.drop(_PID, _MID, _OFF, "__first")
 
 

@@ -85,3 +85,20 @@ def apply_defaults(df, empty_if_missing: tuple[str, ...] = (), null_if_empty: tu
     changes = {c: F.coalesce(F.col(c), F.lit("")) for c in empty_if_missing}
     changes.update({c: F.nullif(F.col(c), F.lit("")) for c in null_if_empty})
     return df.withColumns(changes) if changes else df
+
+
+def is_whole_json(text: Column, opening: str) -> Column:
+    """True when the text is one strict JSON value that starts with ``opening``: ``{`` or ``[``.
+
+    Put into brackets, text with anything after the value either fails to
+    parse or makes a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(one & text.rlike(rf"\A[ \t\r\n]*\{opening}"), F.lit(False))
+
+
+def json_kind(text: Column, field: str) -> Column:
+    """Kind of a JSON object's field: OBJECT, ARRAY, STRING, ...; NULL when absent."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+    return F.regexp_extract(kind, r"\A\w+", 0)

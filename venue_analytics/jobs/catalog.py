@@ -33,19 +33,19 @@ def current_popular_venues(spark: SparkSession, data_dir: str, as_of: dt.date =
 def address_search(spark: SparkSession, data_dir: str, q: str = "성동 구") -> DataFrame:
     """Space-insensitive address search, newest first, every match with its position."""
     matches = cat.search_matches(read_table(spark, data_dir, "buildings"), q=q, field="address")
-    return cat.ranked(matches, "new").select(*PAGE_COLUMNS)
+    return cat.ranked(matches, "new", PAGE_COLUMNS)
 
 
 def name_search(spark: SparkSession, data_dir: str, q: str = "h_ll") -> DataFrame:
     """Venue-name search where ``_`` matches one character, newest first."""
     matches = cat.search_matches(read_table(spark, data_dir, "buildings"), q=q, field="building")
-    return cat.ranked(matches, "new").select(*PAGE_COLUMNS)
+    return cat.ranked(matches, "new", PAGE_COLUMNS)
 
 
 def popup_name_search(spark: SparkSession, data_dir: str, q: str = "mel low") -> DataFrame:
     """Venues hosting a pop-up whose name matches, ranked by pop-ups hosted."""
     matches = cat.search_matches(read_table(spark, data_dir, "buildings"), q=q, field="popup")
-    return cat.ranked(matches, "popular").select(*PAGE_COLUMNS)
+    return cat.ranked(matches, "popular", PAGE_COLUMNS)
 
 
 def category_page_with_total(spark: SparkSession, data_dir: str, cate: str = "F&B", page_number: int = 3,
@@ -59,13 +59,13 @@ def category_page_with_total(spark: SparkSession, data_dir: str, cate: str = "F&
 def venue_ranking_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every venue ranked by its first pop-up's start date, the default order."""
     matches = cat.search_matches(read_table(spark, data_dir, "buildings"))
-    return cat.ranked(matches, "new").select("position", "_id", "earliest_start_date")
+    return cat.ranked(matches, "new", ["position", "_id", "earliest_start_date"])
 
 
 def venue_ranking_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every venue ranked by pop-ups hosted (0 before NULL)."""
     matches = cat.search_matches(read_table(spark, data_dir, "buildings"))
-    return cat.ranked(matches, "popular").select("position", "_id", "popups_count")
+    return cat.ranked(matches, "popular", ["position", "_id", "popups_count"])
 
 
 def building_infos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,15 +31,6 @@ def _date_lit(as_of: dt.date | str | None) -> Column:
     return F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of))
 
 
-def with_stored_summary(buildings: DataFrame) -> DataFrame:
-    """Add the parsed pop-up array and the three summary columns to each building."""
-    arr = parse_stored_popups(F.col("popups"))
-    return (buildings.withColumn("__arr", arr)
-            .withColumns({"earliest_start_date": earliest_start(F.col("__arr")),
-                          "latest_end_date": latest_end(F.col("__arr")),
-                          "popups_count": popups_count(F.col("__arr"))}))
-
-
 def search_matches(buildings: DataFrame, q: str | None = None, field: str = "address", cate: str | None = None,
                    isours: bool | None = None, iscurrent: bool = False,
                    as_of: dt.date | str | None = None) -> DataFrame:
@@ -86,9 +77,14 @@ def search_order(order: str = "new") -> list[Column]:
     return [F.col("earliest_start_date").desc_nulls_last(), F.col("_id").asc()]
 
 
-def ranked(matches: DataFrame, order: str = "new") -> DataFrame:
-    """Every match with its 1-based position, computed without a single-task window."""
-    return with_global_position(matches, search_order(order))
+def ranked(matches: DataFrame, order: str = "new", columns: list[str] | None = None) -> DataFrame:
+    """Every match with its 1-based position, computed without a single-task window.
+
+    With ``columns`` only these are sorted and written; they must hold those that the order uses.
+    """
+    rows = matches.select(*[c for c in columns if c != "position"]) if columns else matches
+    positions = with_global_position(rows, search_order(order)).withColumn("position", F.col("position").cast("int"))
+    return positions.select(*columns) if columns else positions
 
 
 def page_with_total(matches: DataFrame, order: str, page_number: int, limit: int,
@@ -122,7 +118,7 @@ def building_search(buildings: DataFrame, q: str | None = None, field: str = "ad
     columns = ["position", "_id", "name", *SUMMARY_COLUMNS]
     if page_number is not None and limit is not None:
         return page_with_total(matches, order, page_number, limit).select(*columns, "total")
-    return ranked(matches, order).select(*columns)
+    return ranked(matches, order, columns)
 
 
 def building_infos(buildings: DataFrame) -> DataFrame:

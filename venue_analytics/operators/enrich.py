@@ -2,9 +2,10 @@
 
 Address matching is substring containment on whitespace-free text, which is
 not an equi-join.  It is turned into one with a gram index: every register
-address is indexed by its character bigrams (and single characters), each
-query picks its rarest gram, and candidates are the register rows sharing
-that gram; containment is then checked exactly.  No query is paired with
+address is indexed by its runs of 1, 2, 4 and 8 characters, each query picks
+its rarest run of the longest of these lengths that fits into it, and
+candidates are the register rows sharing that run; containment is then
+checked exactly.  No query is paired with
 the whole register, and a common gram never drives the join when a rarer
 one exists.
 """
@@ -20,7 +21,7 @@ from venue_analytics.functions.text import remove_whitespace
 from venue_analytics.operators.content import inquiry_areas
 
 PARCEL_KEY = ["road_address", "sigunguCd", "bjdongCd", "bun", "ji"]
-GRAM = 2
+GRAM_LENGTHS = (1, 2, 4, 8)
 AREA_RECORD = T.StructType([T.StructField(n, T.StringType()) for n in ("level", "ppl_min", "ppl_max", "at")]
                            + [T.StructField("_corrupt", T.StringType())])
 
@@ -32,7 +33,9 @@ def _grams(text: Column, n: int) -> Column:
 
 
 def _query_grams(text: Column) -> Column:
-    n = F.least(F.length(text), F.lit(GRAM))
+    n = F.lit(GRAM_LENGTHS[0])
+    for length in GRAM_LENGTHS[1:]:
+        n = F.when(F.length(text) >= length, F.lit(length)).otherwise(n)
     return F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n))
 
 
@@ -43,8 +46,8 @@ def address_hits(queries: DataFrame, register: DataFrame) -> DataFrame:
     Unicode normalisation.
     """
     parcels = register.select(*PARCEL_KEY).distinct().withColumn("__r", remove_whitespace("road_address"))
-    index = parcels.select("*", F.explode(F.array_distinct(F.concat(_grams(F.col("__r"), 1),
-                                                                   _grams(F.col("__r"), GRAM)))).alias("gram"))
+    index = parcels.select("*", F.explode(F.array_distinct(F.concat(*[_grams(F.col("__r"), n) for n in GRAM_LENGTHS])))
+                           .alias("gram"))
     freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("__freq"))
     q = (queries.withColumn("__q", remove_whitespace("query")).where(F.length("__q") > 0)
          .select("query", "__q", F.explode(F.array_distinct(_query_grams(F.col("__q")))).alias("gram")))
@@ -55,7 +58,7 @@ def address_hits(queries: DataFrame, register: DataFrame) -> DataFrame:
         F.first(F.size(F.array_distinct(_query_grams(F.col("__q"))))).alias("__needed"))
     rarest = rarest.where(F.col("__present") == F.col("__needed"))
     candidates = rarest.join(index, "gram").where(F.col("__r").contains(F.col("__q")))
-    return candidates.select("query", *PARCEL_KEY).distinct()
+    return candidates.select("query", *PARCEL_KEY)
 
 
 def address_code_lookup(buildings: DataFrame, register: DataFrame, k: int = 10) -> DataFrame:
@@ -79,9 +82,14 @@ def building_register_enrichment(buildings: DataFrame, register: DataFrame) -> D
     return per_building.join(register.select(*codes, "record"), codes).select("_id", *codes, "record")
 
 
+# An XML declaration (if any) and the first element with its closing tag.
+_FIRST_ELEMENT = r"(?s)\A\s*(?:<\?xml.*?\?>\s*)?<([\w:.-]+)[^>]*>.*?</\1\s*>\s*"
+
+
 def parse_area_record(xml: Column) -> Column:
     """The feed record's level, population range and time; all NULL when the XML is not well-formed."""
-    return F.from_xml(xml, AREA_RECORD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    nothing_after = F.regexp_replace(xml, _FIRST_ELEMENT, "") == F.lit("")
+    return F.when(nothing_after, F.from_xml(xml, AREA_RECORD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}))
 
 
 def area_population_lookup(inquiries: DataFrame, feed: DataFrame, k: int = 5) -> DataFrame:

@@ -52,20 +52,17 @@ def _same_edges(a: DataFrame, b: DataFrame, fa: tuple, fb: tuple) -> bool:
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Map every node that has an edge to the least node of its component: (node, component)."""
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges, src, dst).checkpoint(eager=True)
     current_fp = _fingerprint(current)
-    for _ in range(max_rounds):
+    done = False
+    while not done:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         nxt_fp = _fingerprint(nxt)
         done = _same_edges(nxt, current, nxt_fp, current_fp)
         current, current_fp = nxt, nxt_fp
-        if done:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # converged: every edge joins a node to its component's least node
     labels = current.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
         current.select(F.col("lo").alias("node"), F.col("lo").alias("component")))

@@ -34,10 +34,12 @@ def write_table(df: DataFrame, folder: str, table: str) -> str:
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], meta: dict | None = None) -> str:
     """Write all ``tables`` into a new version folder, then its manifest."""
+    previous = latest_manifest(spark, root)
     version = new_version_dir(root)
     for name, df in tables.items():
         write_table(df, version, name)
-    manifest = {"tables": sorted(tables), "version": version, **(meta or {})}
+    manifest = {"tables": sorted(tables), "version": version, "number": previous["number"] + 1 if previous else 1,
+                **(meta or {})}
     spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "manifest string") \
         .coalesce(1).write.mode("overwrite").text(f"{version}/_manifest")
     return version
@@ -53,6 +55,6 @@ def latest_manifest(spark: SparkSession, root: str) -> dict | None:
         lines = spark.read.text(f"{root.rstrip('/')}/v=*/_manifest")
     except AnalysisException:
         return None
-    newest = lines.select(F.get_json_object("value", "$.version").alias("version"), "value") \
-        .orderBy(F.col("version").desc()).limit(1).collect()
+    number = F.get_json_object("value", "$.number").cast("long")
+    newest = lines.orderBy(number.desc(), F.col("value").desc()).limit(1).collect()
     return json.loads(newest[0]["value"]) if newest else None

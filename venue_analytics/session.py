@@ -7,7 +7,7 @@ cluster names in ``spark.checkpoint.dir``.  Only when no such folder is set
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -48,11 +48,18 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
     return spark
 
 
+def _local_scratch(master: str) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return tempfile.mkdtemp(prefix="venue-analytics-ckpt-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and published tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir) and only
-    falls back to a fresh local folder when the session names none.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When the
+    session names none, a local session gets a fresh local folder; on a
+    cluster that is an error, since machines would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,19 +67,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="venue-analytics-ckpt-")
+        configured = _local_scratch(sc.master)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_strip_scheme(path), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

@@ -19,12 +19,14 @@ Rows sharing a ``seq`` are copies of one request and are reduced first.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venue_analytics.functions.text import is_whole_json, json_kind
+
 ADMIN_SAVE_BUILDING = "POST /admin/save/building"
 USER_SAVE_BUILDING = "POST /user/save/building"
 EDIT_BUILDING = "POST /admin/edit/building"
@@ -61,7 +63,6 @@ class RouteSpec:
     required: tuple[str, ...] = ()
     needs_user: bool = False
     slug: str = ""
-    extra: tuple[str, ...] = field(default=())
 
 
 _BUILDING_TEXT = ("name", "address", "coord", "tag", "isours", "cate", "img", "scanUrl")
@@ -92,12 +93,7 @@ BODY_FIELDS = sorted({f for spec in ROUTES.values() for f in spec.text + spec.id
 BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in BODY_FIELDS])
 ID_FIELDS = sorted({f for spec in ROUTES.values() for f in spec.ids})
 
-_DIGITS = r"^[0-9]+$"
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(text).isNotNull()
+_DIGITS = r"\A[0-9]+\z"
 
 
 def body_field(name: str) -> Column:
@@ -139,9 +135,8 @@ def _reason() -> Column:
                 absent = absent | body_field(name).isNull()
             missing = missing | (_route_is(r) & absent)
     provider = body_field("provider")
-    profile_ok = (((provider == F.lit("naver")) & F.coalesce(is_json_object(body_field("response")), F.lit(False)))
-                  | ((provider == F.lit("kakao"))
-                     & F.coalesce(is_json_object(body_field("properties")), F.lit(False))))
+    profile_ok = (((provider == F.lit("naver")) & (json_kind(body, "response") == F.lit("OBJECT")))
+                  | ((provider == F.lit("kakao")) & (json_kind(body, "properties") == F.lit("OBJECT"))))
     missing = missing | (_route_is(OAUTH_CALLBACK) & ~F.coalesce(profile_ok, F.lit(False)))
     bad_id = F.lit(False)
     for r, spec in ROUTES.items():
@@ -150,7 +145,7 @@ def _reason() -> Column:
             for name in spec.ids:
                 invalid = invalid | ~F.coalesce(id_is_valid(name), F.lit(False))
             bad_id = bad_id | (_route_is(r) & invalid)
-    n_files = F.coalesce(F.size(F.col("files")), F.lit(0))
+    n_files = F.coalesce(F.array_size(F.col("files")), F.lit(0))
     bad_files = ((_route_is(BUILDING_ROUTES) & (n_files > MAX_BUILDING_FILES))
                  | (_route_is(USER_SAVE_BUILDING) & (n_files == 0)))
     unknown_table = _route_is(DELETE) & ~F.coalesce(body_field("tableType").isin(*DELETE_TABLES), F.lit(False))
@@ -172,7 +167,7 @@ def classify(requests: DataFrame, routes: tuple[str, ...] | str | None = None, d
     """
     df = requests if routes is None else requests.where(_route_is(routes))
     df = distinct_requests(df) if dedup else df
-    df = (df.withColumn("__obj", F.coalesce(is_json_object(F.col("body")), F.lit(False)))
+    df = (df.withColumn("__obj", is_whole_json(F.col("body"), "{"))
           .withColumn("f", F.when(F.col("__obj"), F.from_json(F.col("body"), BODY_SCHEMA))))
     df = df.withColumn("reason", _reason())
     return (df.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
