@@ -5,7 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from tests.compare import spark_rows
+from venue_analytics.jobs.request_log import replay_into
 from venue_analytics.plans.request_log import LOG_TABLES, replay
+from venue_analytics.plans.snapshots import read_version, write_table
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import SCHEMAS
 
@@ -45,7 +50,7 @@ def test_replay_orders_changes_per_key(spark):
     requests = spark.createDataFrame(
         [(s, TS + dt.timedelta(seconds=s), r, u, None if b is None else json.dumps(b), f) for s, r, u, b, f in log],
         SCHEMAS["requests"])
-    nxt, last = replay(tables, requests)
+    nxt, last, _ = replay(tables, requests)
     buildings = {r._id: r for r in nxt["buildings"].collect()}
     assert set(buildings) == {1, 3, 4}
     # the edit names no image and uploads none, so the image list is cleared
@@ -58,3 +63,33 @@ def test_replay_orders_changes_per_key(spark):
     assert (people[3].email, people[3].nickname, people[3].company, people[3].role, people[3].img) == \
         ("u@x", None, "c", "USER", "https://cdn.example.com/p.jpg")
     assert spark.range(1).select(last).first()[0] == 14
+
+
+def test_a_replay_split_anywhere_equals_a_single_one(spark, tmp_path):
+    data = str(tmp_path / "data")
+    tables = {t: _frame(spark, t, []) for t in LOG_TABLES}
+    tables["users"] = _frame(spark, "users", [
+        (i, "u", f"u{i}@x", None, None, None, None, "USER", None, None, None, None, None) for i in (1, 2, 3)])
+    tables["buildings"] = _frame(spark, "buildings", [(1, "one", None, None, None, True, None, None, None, None)])
+    tables["popups"] = _frame(spark, "popups", [(10, "p10", "24.01.01", None, None, 1)])
+    for name, df in tables.items():
+        write_table(df, data, name)
+    log = [
+        (1, rq.SAVE_POPUP, None, {"name": "before its venue", "buildingId": 2}),
+        (2, rq.USER_REMOVE, 3, None),  # the greatest id goes
+        (3, rq.ADMIN_SAVE_BUILDING, None, {"name": "two"}),
+        (4, rq.OAUTH_CALLBACK, None, {"provider": "naver", "response": {"name": "N", "email": "u3@x"}}),
+        (5, rq.USER_REMOVE, 3, None),  # asked again
+        (6, rq.DELETE, None, {"tableType": "popup", "id": 11}),
+        (7, rq.SAVE_POPUP, None, {"name": "p12", "buildingId": 1}),
+    ]
+    requests = spark.createDataFrame([(s, TS, r, u, None if b is None else json.dumps(b), None) for s, r, u, b in log],
+                                     SCHEMAS["requests"])
+    whole = replay_into(spark, data, str(tmp_path / "whole"), requests)
+    for cut in range(1, len(log)):
+        root = str(tmp_path / f"cut{cut}")
+        replay_into(spark, data, root, requests.where(F.col("seq") <= cut))
+        resumed = replay_into(spark, data, root, requests)
+        for table in LOG_TABLES:
+            assert spark_rows(read_version(spark, resumed, table)) == spark_rows(read_version(spark, whole, table)), (cut, table)
+    assert sorted(r["_id"] for r in read_version(spark, whole, "users").collect()) == [1, 2, 4]

@@ -128,12 +128,17 @@ def test_popup_stream_equals_batch(spark):
     assert spark_rows(popups.current_refreshed_arrays(spark, sink)) == spark_rows(expected)
 
 
-def test_like_streams_with_a_dedup_horizon(spark):
-    stored = spark.createDataFrame(STORED_LIKES, SCHEMAS["building_likes"])
-    sink = _run_twice(spark, "like_toggles", [FIRST_DROP, SECOND_DROP], SCHEMAS["like_toggles"],
-                      lambda src, s, c: likes.start_pair_state_stream(src, stored, s, c, dedup_horizon="30 days"))
-    expected = like_ops.apply_toggles(stored, _toggle_df(spark, FIRST_DROP + SECOND_DROP))
-    assert spark_rows(likes.current_like_state(spark, stored, sink)) == spark_rows(expected)
+def test_popup_ids_do_not_depend_on_batches(spark):
+    from venue_analytics.operators import changes as ch
+
+    buildings = spark.createDataFrame([(1, "Hall", None, None, None, True, "F&B", "", None, None)], SCHEMAS["buildings"])
+    old = spark.createDataFrame([(6, "x", "23.01.01", None, None, 1)], SCHEMAS["popups"])
+    # the later requests of the log arrive first
+    sink = _run_twice(spark, "requests", [REQ_SECOND, REQ_FIRST], SCHEMAS["requests"],
+                      lambda src, s, c: popups.start_popup_stream(src, old, buildings, s, c))
+    classified = rq.classify(spark.createDataFrame(REQ_FIRST + REQ_SECOND, SCHEMAS["requests"]), rq.SAVE_POPUP)
+    expected = old.unionByName(ch.popup_submissions(classified, old).select(*old.columns))
+    assert spark_rows(popups.next_tables(spark, old, buildings, sink)["popups"]) == spark_rows(expected)
 
 
 def test_compacted_streams_equal_batch(spark):

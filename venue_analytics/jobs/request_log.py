@@ -15,16 +15,17 @@ def replay_into(spark: SparkSession, data_dir: str, out_root: str, requests: Dat
     """Apply the log's requests after the last applied seq under ``out_root``; returns the new version.
 
     The first run starts from the tables in ``data_dir``; later runs start
-    from the newest published version and its recorded ``last_seq``.
+    from the newest published version and what it recorded: ``last_seq`` and the greatest ids given.
     """
     previous = latest_manifest(spark, out_root)
     base_dir = previous["version"] if previous else data_dir
     since = previous["last_seq"] if previous else None
     tables = {t: read_table(spark, base_dir, t) for t in LOG_TABLES}
     log = requests if requests is not None else read_table(spark, data_dir, "requests")
-    nxt, last_seq = replay(tables, log, since)
-    last = spark.range(1).select(last_seq.alias("s")).first()["s"]
-    return publish(spark, out_root, nxt, meta={"last_seq": int(last)})
+    nxt, last_seq, greatest = replay(tables, log, since, previous["issued"] if previous else None)
+    done = spark.range(1).select(last_seq.alias("last_seq"), F.struct(*[c.alias(t) for t, c in greatest.items()])
+                                 .alias("issued")).first()
+    return publish(spark, out_root, nxt, meta=done.asDict(recursive=True))
 
 
 def apply_request_log(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

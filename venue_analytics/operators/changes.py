@@ -4,7 +4,7 @@ Each operator takes a table snapshot and classified requests (see
 ``sources.requests``) and returns the rows it produces; the jobs publish
 the next snapshots.  Shared rules:
 
-* new ids are ``max(existing id)`` plus the rank by ``seq`` among accepted
+* new ids are the greatest id given so far (``issued`` if its row is gone) plus the rank by ``seq`` among accepted
   requests; the rank is a distributed position, not a single-task window;
 * when several requests change one key, the highest ``seq`` wins alone
   (``max_by`` over a struct: one partial aggregation per key);
@@ -25,9 +25,9 @@ from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import BUILDING_SCALARS, INQUIRY_TEXT_FIELDS, SCHEMAS
 
 
-def max_id(df: DataFrame, column: str = "_id") -> Column:
-    """The table's greatest id as a scalar sub-query (0 for an empty table)."""
-    return df.select(F.coalesce(F.max(column), F.lit(0)).cast("long")).scalar()
+def max_id(df: DataFrame, column: str = "_id", issued: int = 0) -> Column:
+    """The greatest id given so far, as a scalar sub-query: the table's, or ``issued`` where later rows are gone."""
+    return df.select(F.greatest(F.coalesce(F.max(column), F.lit(0)), F.lit(issued)).cast("long")).scalar()
 
 
 def assign_ids(rows: DataFrame, base: Column, name: str = "_id", order_col: str = "seq") -> DataFrame:
@@ -49,7 +49,7 @@ def _building_columns(exclude: tuple[str, ...] = ()) -> list[str]:
 
 # ---------------------------------------------------------------- buildings
 
-def building_submissions(classified: DataFrame, buildings: DataFrame) -> DataFrame:
+def building_submissions(classified: DataFrame, buildings: DataFrame, issued: int = 0) -> DataFrame:
     """New venues from admin and user submissions, with ids, image keys and coerced flags."""
     subs = rq.accepted(classified, (rq.ADMIN_SAVE_BUILDING, rq.USER_SAVE_BUILDING))
     f = rq.body_field
@@ -59,7 +59,7 @@ def building_submissions(classified: DataFrame, buildings: DataFrame) -> DataFra
         image_keys_joined("files").alias("img"),
         F.when(F.col("route") == F.lit(rq.ADMIN_SAVE_BUILDING), f("scanUrl")).alias("scanUrl"),
         F.lit(None).cast("string").alias("popups"))
-    with_ids = assign_ids(rows, max_id(buildings))
+    with_ids = assign_ids(rows, max_id(buildings, issued=issued))
     return with_ids.select("seq", "route", *_building_columns())
 
 
@@ -89,13 +89,13 @@ def building_edits(classified: DataFrame, buildings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- pop-ups
 
-def popup_submissions(classified: DataFrame, popups: DataFrame) -> DataFrame:
+def popup_submissions(classified: DataFrame, popups: DataFrame, issued: int = 0) -> DataFrame:
     """Accepted pop-up submissions with new ids: seq, _id, name, date, type, keyword, buildingId."""
     subs = rq.accepted(classified, rq.SAVE_POPUP)
     f = rq.body_field
     rows = subs.select("seq", f("name").alias("name"), f("date").alias("date"), f("type").alias("type"),
                        f("keyword").alias("keyword"), rq.id_value("buildingId").alias("buildingId"))
-    return assign_ids(rows, max_id(popups)).select("seq", "_id", "name", "date", "type", "keyword", "buildingId")
+    return assign_ids(rows, max_id(popups, issued=issued)).select("seq", "_id", "name", "date", "type", "keyword", "buildingId")
 
 
 def refresh_touched(buildings: DataFrame, popups: DataFrame, touched_ids: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _carousel_type(text: Column) -> Column:
     return F.when(~text.isin("", "null"), text)
 
 
-def carousel_changes(classified: DataFrame, carousels: DataFrame, keep_created: bool = False) -> DataFrame:
+def carousel_changes(classified: DataFrame, carousels: DataFrame, keep_created: bool = False, issued: int = 0) -> DataFrame:
     """The next carousels table: accepted saves appended, then the latest edit per slot applied.
 
     An edit applies to a slot created in the same log only when it comes after
@@ -133,7 +133,7 @@ def carousel_changes(classified: DataFrame, carousels: DataFrame, keep_created:
     saves = rq.accepted(classified, rq.SAVE_CAROUSEL).select(
         "seq", f("pageType").alias("pageType"), _carousel_type(f("carouselType")).alias("carouselType"),
         f("contentType").alias("contentType"), rq.id_value("contentId").alias("contentId"))
-    created = assign_ids(saves, max_id(carousels)).withColumnRenamed("seq", "__created")
+    created = assign_ids(saves, max_id(carousels, issued=issued)).withColumnRenamed("seq", "__created")
     base = carousels.withColumn("__created", F.lit(None).cast("long")).unionByName(created)
     edits = rq.accepted(classified, rq.EDIT_CAROUSEL).select(
         "seq", rq.id_value("id").alias("_id"), f("pageType").alias("pageType"),
@@ -203,22 +203,22 @@ def apply_deletions(tables: dict[str, DataFrame], targets: DataFrame) -> tuple[d
 
 # ---------------------------------------------------------------- inquiries and magazines
 
-def inquiry_submissions(classified: DataFrame, inquiries: DataFrame) -> DataFrame:
+def inquiry_submissions(classified: DataFrame, inquiries: DataFrame, issued: int = 0) -> DataFrame:
     """New inquiries: ids, caller, venue id from the body, request time, '' for unanswered fields."""
     subs = rq.accepted(classified, rq.CONTACT)
     rows = apply_defaults(subs.select("seq", rq.id_value("buildingId").alias("buildingId"), "userId",
                                       *[rq.body_field(c).alias(c) for c in INQUIRY_TEXT_FIELDS],
                                       F.col("ts").alias("addedDate")), empty_if_missing=tuple(INQUIRY_TEXT_FIELDS))
     cols = [f.name for f in SCHEMAS["inquiries"].fields]
-    return assign_ids(rows, max_id(inquiries)).select("seq", *cols)
+    return assign_ids(rows, max_id(inquiries, issued=issued)).select("seq", *cols)
 
 
-def magazine_submissions(classified: DataFrame, magazines: DataFrame, details: DataFrame) -> DataFrame:
+def magazine_submissions(classified: DataFrame, magazines: DataFrame, details: DataFrame, issued: int = 0) -> DataFrame:
     """New articles: one id shared by header and body, above every existing header and body id."""
     subs = rq.accepted(classified, rq.MAGAZINE)
     f = rq.body_field
     rows = apply_defaults(subs.select("seq", f("title").alias("title"), f("cate").alias("cate"),
                                       f("date").alias("date"), f("writer").alias("writer"), f("img").alias("img"),
                                       f("contentHTML").alias("contentHTML")), empty_if_missing=("img",))
-    base = F.greatest(max_id(magazines), max_id(details, "magazineId"))
+    base = F.greatest(max_id(magazines, issued=issued), max_id(details, "magazineId"))
     return assign_ids(rows, base).select("seq", "_id", "title", "cate", "date", "writer", "img", "contentHTML")

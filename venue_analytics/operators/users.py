@@ -136,7 +136,7 @@ def login_matches(profiles: DataFrame, users: DataFrame, removed_at: DataFrame |
     return found.where(F.col("__kind") == 0).select("seq", "__uid", "__role")
 
 
-def oauth_logins(classified: DataFrame, users: DataFrame, removed_at: DataFrame | None = None
+def oauth_logins(classified: DataFrame, users: DataFrame, removed_at: DataFrame | None = None, issued: int = 0
                  ) -> tuple[DataFrame, DataFrame]:
     """Match logins to accounts by email ignoring case; register unseen emails as guests.
 
@@ -150,7 +150,7 @@ def oauth_logins(classified: DataFrame, users: DataFrame, removed_at: DataFrame
     firsts = unseen.groupBy("__key").agg(F.min_by(F.struct("seq", "name", "email", "img"), F.col("seq")).alias("v"))
     firsts = firsts.select("__key", F.col("v.seq").alias("seq"), F.col("v.name").alias("name"),
                            F.col("v.email").alias("email"), F.col("v.img").alias("img"))
-    new_ids = assign_ids(firsts, max_id(users))
+    new_ids = assign_ids(firsts, max_id(users, issued=issued))
     new_users = new_ids.select("_id", "name", "email", "img", *[F.lit(None).cast("string").alias(c)
                                                                   for c in ("phone", "sex", "age")],
                                F.lit("GUEST").alias("role"),

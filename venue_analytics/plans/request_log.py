@@ -7,12 +7,13 @@ Sequential replay is reproduced per key without ordering the whole log:
   such edit wins;
 * a delete removes a row when it comes after the row's creation (ids only
   grow, so a deleted id is never created again);
-* new ids continue from each table's greatest id, ranked by ``seq``.
+* new ids continue from the greatest id each table ever gave, ranked by ``seq``.
 
-Venues touched by pop-up inserts or deletes get their stored arrays rebuilt
-from the final pop-up table.  The log is classified once and checkpointed,
-since every table's changes read it.  A replay records the last ``seq`` it
-applied, so the next run continues from there.
+Venues touched by pop-up inserts or deletes after their creation get their
+stored arrays rebuilt from the final pop-up table.  The log is classified once
+and checkpointed, since every table's changes read it.  A replay records the
+last ``seq`` it applied and the greatest ids it gave, so the next run continues
+from there and never gives the id of a removed row again.
 """
 
 from __future__ import annotations
@@ -46,13 +47,13 @@ def _deletes(classified: DataFrame, table: str) -> DataFrame:
     dels = rq.accepted(classified, rq.DELETE).select(
         "seq", mapping[rq.body_field("tableType")].alias("table"), rq.id_value("id").alias("_id"))
     return (dels.where((F.col("table") == F.lit(table)) & F.col("_id").isNotNull())
-            .groupBy("_id").agg(F.max("seq").alias("__deleted")))
+            .groupBy("_id").agg(F.max("seq").alias("__deleted"), F.min("seq").alias("__first")))
 
 
 def _apply_deletes(rows: DataFrame, deletes: DataFrame) -> DataFrame:
     joined = rows.join(deletes, "_id", "left")
     keep = F.col("__deleted").isNull() | ~_after_creation(F.col("__deleted"), F.col(CREATED))
-    return joined.where(keep).drop("__deleted")
+    return joined.where(keep).drop("__deleted", "__first")
 
 
 def _apply_latest(rows: DataFrame, latest: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -68,8 +69,7 @@ def _apply_latest(rows: DataFrame, latest: DataFrame, value_cols: list[str]) ->
     return joined.select(*out)
 
 
-def _buildings(classified: DataFrame, buildings: DataFrame) -> DataFrame:
-    subs = ch.building_submissions(classified, buildings)
+def _buildings(classified: DataFrame, buildings: DataFrame, subs: DataFrame) -> DataFrame:
     base = _existing(buildings).unionByName(subs.withColumnRenamed("seq", CREATED).drop("route"))
     edits = rq.accepted(classified, rq.EDIT_BUILDING)
     latest = ch.latest_per_key(ch.building_edit_values(edits), "_id", ch.BUILDING_SCALARS)
@@ -77,16 +77,19 @@ def _buildings(classified: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def _removals(classified: DataFrame) -> DataFrame:
-    """Per account, the seq of its last removal: own requests (never the protected one) and admin deletes."""
+    """Per account, its first and last removal: own requests (never the protected one) and admin deletes."""
     asked = (classified.where((F.col("route") == F.lit(rq.USER_REMOVE)) & F.col("userId").isNotNull()
                               & ~F.col("userId").isin(*us.PROTECTED_USER_IDS))
-             .groupBy(F.col("userId").alias("_id")).agg(F.max("seq").alias("__deleted")))
-    return asked.unionByName(_deletes(classified, "users")).groupBy("_id").agg(F.max("__deleted").alias("__deleted"))
+             .groupBy(F.col("userId").alias("_id")).agg(F.max("seq").alias("__deleted"), F.min("seq").alias("__first")))
+    return asked.unionByName(_deletes(classified, "users")).groupBy("_id").agg(
+        F.max("__deleted").alias("__deleted"), F.min("__first").alias("__first"))
 
 
-def _users(classified: DataFrame, users: DataFrame) -> DataFrame:
+def _users(classified: DataFrame, users: DataFrame, issued: int) -> tuple[DataFrame, DataFrame]:
+    """The next users table, and the accounts that logins created (removed ones included)."""
     removals = _removals(classified)
-    logins, new_users = us.oauth_logins(classified, users, removed_at=removals)
+    gone = removals.select("_id", F.col("__first").alias("__deleted"))
+    logins, new_users = us.oauth_logins(classified, users, removed_at=gone, issued=issued)
     firsts = logins.where("is_new").groupBy(F.col("userId").alias("_id")).agg(F.min("seq").alias(CREATED))
     base = _existing(users).unionByName(new_users.join(firsts, "_id"))
     alive = base.select(F.col("_id").alias("userId"), F.col(CREATED).alias("__born"))
@@ -117,44 +120,65 @@ def _users(classified: DataFrame, users: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c) if c == "_id" else F.col(f"u.{c}"))
     updated = joined.select(*cols, F.col(f"u.{CREATED}").alias(CREATED))
-    return _apply_deletes(updated, removals)
+    return _apply_deletes(updated, removals), new_users
 
 
-def replay(tables: dict[str, DataFrame], requests: DataFrame, since_seq: int | None = None
-           ) -> tuple[dict[str, DataFrame], Column]:
-    """Apply every request with ``seq`` above ``since_seq``; returns next tables and the last seq applied."""
+def replay(tables: dict[str, DataFrame], requests: DataFrame, since_seq: int | None = None,
+           issued: dict[str, int] | None = None) -> tuple[dict[str, DataFrame], Column, dict[str, Column]]:
+    """Apply every request with ``seq`` above ``since_seq``.
+
+    Returns the next tables, the last seq applied and, per table, the greatest
+    id ever given (``issued`` of the next run).
+    """
+    given = dict.fromkeys(LOG_TABLES, 0) | (issued or {})
+    greatest: dict[str, Column] = {}
+
+    def note(table: str, new: DataFrame) -> None:
+        greatest[table] = F.greatest(ch.max_id(tables[table], issued=given[table]), ch.max_id(new))
+
     log = requests if since_seq is None else requests.where(F.col("seq") > F.lit(since_seq))
     classified = rq.classify(log).checkpoint(eager=True)
     last_seq = classified.select(F.coalesce(F.max("seq"), F.lit(since_seq if since_seq is not None else -1))
                                  .cast("long")).scalar()
     nxt: dict[str, DataFrame] = {}
 
-    buildings = _buildings(classified, tables["buildings"])
-    new_popups = ch.popup_submissions(classified, tables["popups"])
+    new_buildings = ch.building_submissions(classified, tables["buildings"], given["buildings"])
+    note("buildings", new_buildings)
+    buildings = _buildings(classified, tables["buildings"], new_buildings)
+    new_popups = ch.popup_submissions(classified, tables["popups"], given["popups"])
+    note("popups", new_popups)
     popups = _existing(tables["popups"]).unionByName(
         new_popups.withColumnRenamed("seq", CREATED).select(*_cols("popups"), CREATED))
     popup_deletes = _deletes(classified, "popups")
     lost = popups.join(popup_deletes, "_id").where(_after_creation(F.col("__deleted"), F.col(CREATED)))
     popups = _apply_deletes(popups, popup_deletes).select(*_cols("popups"))
-    touched = new_popups.select(F.col("buildingId").alias("_id")).unionByName(
-        lost.select(F.col("buildingId").alias("_id"))).where(F.col("_id").isNotNull())
+    gone_at = F.when(_after_creation(F.col("__first"), F.col(CREATED)), F.col("__first")).otherwise(F.col("__deleted"))
+    touches = new_popups.select(F.col("buildingId").alias("_id"), "seq").unionByName(
+        lost.select(F.col("buildingId").alias("_id"), gone_at.alias("seq")))
+    touched = (touches.groupBy("_id").agg(F.max("seq").alias("seq")).join(buildings.select("_id", CREATED), "_id")
+               .where(_after_creation(F.col("seq"), F.col(CREATED))))
     nxt["popups"] = popups
     nxt["buildings"] = ch.refresh_touched(buildings.select(*_cols("buildings")), popups, touched)
 
-    carousels = ch.carousel_changes(classified, tables["carousels"], keep_created=True)
+    carousels = ch.carousel_changes(classified, tables["carousels"], keep_created=True, issued=given["carousels"])
+    note("carousels", carousels)
     nxt["carousels"] = _apply_deletes(carousels, _deletes(classified, "carousels")).select(*_cols("carousels"))
 
-    new_inquiries = ch.inquiry_submissions(classified, tables["inquiries"])
+    new_inquiries = ch.inquiry_submissions(classified, tables["inquiries"], given["inquiries"])
+    note("inquiries", new_inquiries)
     inquiries = _existing(tables["inquiries"]).unionByName(
         new_inquiries.withColumnRenamed("seq", CREATED).select(*_cols("inquiries"), CREATED))
     nxt["inquiries"] = _apply_deletes(inquiries, _deletes(classified, "inquiries")).select(*_cols("inquiries"))
 
-    articles = ch.magazine_submissions(classified, tables["magazines"], tables["magazine_details"])
+    articles = ch.magazine_submissions(classified, tables["magazines"], tables["magazine_details"], given["magazines"])
+    note("magazines", articles)
     magazines = _existing(tables["magazines"]).unionByName(
         articles.withColumnRenamed("seq", CREATED).select(*_cols("magazines"), CREATED))
     nxt["magazines"] = _apply_deletes(magazines, _deletes(classified, "magazines")).select(*_cols("magazines"))
     nxt["magazine_details"] = tables["magazine_details"].unionByName(
         articles.select(F.col("_id").alias("magazineId"), "contentHTML"))
 
-    nxt["users"] = _users(classified, tables["users"]).select(*_cols("users"))
-    return nxt, last_seq
+    users, new_users = _users(classified, tables["users"], given["users"])
+    note("users", new_users)
+    nxt["users"] = users.select(*_cols("users"))
+    return nxt, last_seq, greatest

@@ -7,10 +7,9 @@ running press count (a JVM streaming aggregation): liked = initial XOR odd.
 Per-venue counts need each pair's state before and after the batch, so that
 stream folds presses with a small stateful operator keyed by user, which
 keeps, per venue the user pressed, one bit "liked now", and publishes
-per-venue deltas.  By default no late event is dropped because there is no
-watermark (the de-duplication state grows with the number of events, so a
-RocksDB state store is advisable at scale); a de-duplication horizon bounds
-that state where arrival order is known to be close to time order.
+per-venue deltas.  No late event is dropped because there is no watermark; the
+de-duplication state grows with the number of events, so a RocksDB state store
+is advisable at scale.
 """
 
 from __future__ import annotations
@@ -72,39 +71,29 @@ def _fold_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
                         "before": before.astype(np.int32), "after": after.astype(np.int32)})
 
 
-def _counted_with_initial(toggles: DataFrame, likes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Counted presses tagged with their pair's initial state.
-
-    Without ``dedup_horizon`` every event id is remembered (exact whatever the
-    arrival order).  With it (for example ``"7 days"``) ids are remembered
-    only that long in arrival time, which bounds the state; presses arriving
-    more than the horizon behind the latest arrival are then dropped as late.
-    """
+def _counted_with_initial(toggles: DataFrame, likes: DataFrame) -> DataFrame:
+    """Counted presses tagged with their pair's initial state; every event id is remembered."""
     initial = likes.select(*PAIR).distinct().withColumn("initial", F.lit(1))
-    valid = toggles.where(F.col("buildingId").isNotNull())
-    if dedup_horizon:
-        counted = valid.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        counted = valid.dropDuplicates(["event_id"])
+    counted = toggles.where(F.col("buildingId").isNotNull()).dropDuplicates(["event_id"])
     return counted.select("event_id", *PAIR).join(initial, PAIR, "left") \
         .withColumn("initial", F.coalesce("initial", F.lit(0)))
 
 
-def pair_transitions(toggles: DataFrame, likes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def pair_transitions(toggles: DataFrame, likes: DataFrame) -> DataFrame:
     """Streaming (userId, buildingId, before, after) for every pair pressed in a batch."""
-    return _counted_with_initial(toggles, likes, dedup_horizon).groupBy("userId").applyInPandasWithState(
+    return _counted_with_initial(toggles, likes).groupBy("userId").applyInPandasWithState(
         _fold_user, TRANSITION_SCHEMA, "venues array<long>, liked array<int>", "update",
         GroupStateTimeout.NoTimeout)
 
 
-def pair_press_counts(toggles: DataFrame, likes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def pair_press_counts(toggles: DataFrame, likes: DataFrame) -> DataFrame:
     """Streaming running press count per pair with its initial flag (all JVM-side)."""
-    return (_counted_with_initial(toggles, likes, dedup_horizon).groupBy(*PAIR)
+    return (_counted_with_initial(toggles, likes).groupBy(*PAIR)
             .agg(F.count(F.lit(1)).alias("presses"), F.max("initial").alias("initial")))
 
 
 def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
-                            available_now: bool = True, dedup_horizon: str | None = None,
+                            available_now: bool = True,
                             compact_every: int = COMPACT_EVERY):
     """Run the like-state stream; each batch publishes the current state of the pairs it touched."""
 
@@ -114,14 +103,14 @@ def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str
         maybe_compact(batch.sparkSession, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"], batch_id,
                       every=compact_every)
 
-    writer = (pair_press_counts(toggles, likes, dedup_horizon).writeStream.outputMode("update").foreachBatch(publish)
+    writer = (pair_press_counts(toggles, likes).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
-                            available_now: bool = True, dedup_horizon: str | None = None,
+                            available_now: bool = True,
                             compact_every: int = COMPACT_EVERY):
     """Run the per-venue count stream; each batch writes changed pairs and per-venue deltas."""
 
@@ -139,7 +128,7 @@ def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str
         maybe_compact(spark, sink_root, "deltas", DELTA_LOG, ["buildingId"], ["delta"], batch_id, how="sum",
                       every=compact_every)
 
-    writer = (pair_transitions(toggles, likes, dedup_horizon).writeStream.outputMode("update").foreachBatch(publish)
+    writer = (pair_transitions(toggles, likes).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

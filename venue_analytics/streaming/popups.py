@@ -1,11 +1,11 @@
 """Streaming pop-up submissions keep venues' stored pop-up arrays current.
 
-Each micro-batch validates its submissions, gives them ids above the
-table's greatest id (continuing after earlier batches, from a one-row-per-
-batch ledger), appends them to a new-pop-up log and rebuilds the arrays of
-the touched venues: their previous arrays (kept with sort keys) merged with
-the batch's new rows, or their pop-up table rows the first time.  Array order is old pop-ups by id, then new ones by
-``seq``, which is the id order of the batch job however the stream is split.
+Each micro-batch validates its submissions, appends them to a new-pop-up log
+and rebuilds the arrays of the touched venues: their previous arrays (kept
+with sort keys) merged with the batch's new rows, or their pop-up table rows
+the first time.  Array order is old pop-ups by id, then new ones by ``seq``.
+New pop-ups get their ids by ``seq`` when the log is compacted into the next
+tables, so ids are those of the batch job however the stream was split.
 A batch re-run after a failure rewrites the same folders, so it is applied
 once.
 """
@@ -23,13 +23,13 @@ from venue_analytics.sources.tables import SCHEMAS
 from venue_analytics.streaming.common import (COMPACT_EVERY, current_state, maybe_compact, read_changelog,
                                               write_batch)
 
-NEW_POPUP_LOG = T.StructType([T.StructField("seq", T.LongType())] + list(SCHEMAS["popups"].fields))
+NEW_POPUP_LOG = T.StructType([T.StructField("seq", T.LongType())]
+                             + [f for f in SCHEMAS["popups"].fields if f.name != "_id"])
 ELEMENT = T.StructType([T.StructField(n, T.StringType()) for n in ("name", "date", "type", "keyword")])
 REFRESH_LOG = T.StructType([T.StructField("_id", T.LongType()), T.StructField("popups", T.ArrayType(ELEMENT))])
 KEYED_ELEMENT = T.StructType([T.StructField("__new", T.IntegerType()), T.StructField("__order", T.LongType())]
                              + list(ELEMENT.fields))
 KEYED_LOG = T.StructType([T.StructField("_id", T.LongType()), T.StructField("items", T.ArrayType(KEYED_ELEMENT))])
-LEDGER_LOG = T.StructType([T.StructField("accepted", T.LongType())])
 _ITEM_COLS = ["name", "date", "type", "keyword"]
 
 
@@ -43,10 +43,9 @@ def publish_popup_batch(batch: DataFrame, batch_id: int, popups: DataFrame, buil
                         sink_root: str, compact_every: int = COMPACT_EVERY) -> None:
     """Apply one micro-batch incrementally.
 
-    The id base comes from a one-row-per-batch ledger of accepted counts; the
-    arrays of touched venues are their previous keyed arrays (or, the first
-    time, their rows in the pop-up table) merged with this batch's new rows,
-    so a batch never re-reads earlier batches' pop-ups.
+    The arrays of touched venues are their previous keyed arrays (or, the
+    first time, their rows in the pop-up table) merged with this batch's new
+    rows, so a batch never re-reads earlier batches' pop-ups.
     """
     spark = batch.sparkSession
     classified = rq.classify(batch, dedup=False).persist()
@@ -56,11 +55,7 @@ def publish_popup_batch(batch: DataFrame, batch_id: int, popups: DataFrame, buil
         rows = rq.accepted(classified, rq.SAVE_POPUP).select(
             "seq", f("name").alias("name"), f("date").alias("date"), f("type").alias("type"),
             f("keyword").alias("keyword"), rq.id_value("buildingId").alias("buildingId"))
-        earlier = read_changelog(spark, sink_root, "ledger", LEDGER_LOG).where(F.col("batch_id") < batch_id)
-        base = max_id(popups) + earlier.select(F.coalesce(F.sum("accepted"), F.lit(0))).scalar()
-        new = assign_ids(rows, base).select("seq", *[fl.name for fl in SCHEMAS["popups"].fields])
-        write_batch(new, sink_root, "new_popups", batch_id)
-        write_batch(new.select(F.count(F.lit(1)).alias("accepted")), sink_root, "ledger", batch_id)
+        write_batch(rows, sink_root, "new_popups", batch_id)
     finally:
         classified.unpersist()
     new = read_changelog(spark, sink_root, "new_popups", NEW_POPUP_LOG).where(F.col("batch_id") == batch_id)
@@ -102,7 +97,7 @@ def current_refreshed_arrays(spark: SparkSession, sink_root: str) -> DataFrame:
 
 def next_tables(spark: SparkSession, popups: DataFrame, buildings: DataFrame, sink_root: str) -> dict[str, DataFrame]:
     """Compact the logs into the next popups and buildings tables."""
-    new = read_changelog(spark, sink_root, "new_popups", NEW_POPUP_LOG).select(*popups.columns)
+    new = assign_ids(read_changelog(spark, sink_root, "new_popups", NEW_POPUP_LOG), max_id(popups)).select(*popups.columns)
     fresh = current_refreshed_arrays(spark, sink_root).select(
         "_id", to_stored_text(F.col("popups")).alias("__text"), F.lit(True).alias("__hit"))
     b = buildings.join(fresh, "_id", "left")
