@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -121,6 +122,21 @@ def test_token_counts(docs):
     assert Counter(map(tuple, got)) == Counter((i, len(whole.encode(t or ""))) for i, t in rows_of(docs))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_ids_of_random_texts_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    whole, parts = Tokenizer.from_file(path), token_files._PartIds(open(path, encoding="utf-8").read())
+    draw = random.Random(1)
+    # made-up texts of characters near the rules' edges: contractions, white space, letters and digits of other kinds
+    for letters in ("ab Z'sdtrevml19 \n\n  .,!éñß", "ab Z'’sdt19 \n\t\r\xa0.é×ñǀɏ²ªµ한中\u3000\x1c\x7f&"):
+        for _ in range(5_000):
+            text = "".join(draw.choices(letters, k=draw.randint(0, 14)))
+            expected = whole.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(parts.ids(text), parts.dtype).tolist() == expected, repr(text)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_token_files(docs, tmp_path):
     from tokenizers import Tokenizer

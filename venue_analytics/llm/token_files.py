@@ -23,6 +23,7 @@ first; repeated rows are written each; an empty table gives an empty manifest.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
@@ -37,21 +38,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from venue_analytics.llm.spread import kept
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_PARTS = 1_000_000
+LONGEST_REMEMBERED = 64
 NULL_ID = np.iinfo("int64").min
 # The pre-tokenizer always ends a token before a single space between two visible characters.
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
+# Letters whose class no Unicode version changes, and the texts that hold nothing but them and visible ASCII.
+_LETTERS = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F"
+_COMMON = re.compile(f"[\n -~{_LETTERS}]*")
+# The pre-tokens that byte-level tokenizers make of such texts.
+_PIECES = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^\\s0-9{_LETTERS}]+|\\s+(?!\\S)|\\s+")
 _MANIFEST = pa.schema([("name", pa.string()), ("part", pa.int32()), ("width", pa.int32()),
                        ("n_documents", pa.int64()), ("n_tokens", pa.int64())])
 
 
-class _WordIds(dict):
-    """Packed token ids by word with the space before it; the tokenizer encodes a word when it is first seen.
+class _PartIds(dict):
+    """Packed token ids by part of a text; a part is encoded when it is first seen.
 
-    A word that is empty or has other white space at an edge has no ids of its own (None).
+    Parts start and end where the pre-tokenizer always cuts.  In texts of common
+    letters every pre-token is a part, which the tokenizer's model merges
+    directly; other texts are cut before single spaces.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -59,30 +69,48 @@ class _WordIds(dict):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         # special strings are matched across words, so texts that hold one are encoded whole
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        ids = None if word != word.strip() or not word else self.encode(" " + word)
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = ids
+        rules = json.loads(tokenizer_json)
+        cuts = rules.get("pre_tokenizer") or {}
+        self._byte_level = (rules["model"].get("type") == "BPE" and not rules.get("normalizer")
+                            and cuts.get("type") == "ByteLevel" and cuts.get("use_regex", True)
+                            and not cuts.get("add_prefix_space", True))
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        common = filter(_COMMON.fullmatch, map(chr, range(0x250)))
+        self._letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in common})
+
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.dtype).tobytes()
+
+    def _encode(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _parts(self, text: str) -> list[str]:
+        common = self._byte_level and _COMMON.fullmatch(text)
+        return _PIECES.findall(text) if common else _WORD_START.split(text)
+
+    def __missing__(self, part: str) -> bytes:
+        parts = self._parts(part)
+        if len(parts) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        elif self._byte_level and _COMMON.fullmatch(part):
+            ids = self._packed([t.id for t in self._model.tokenize(part.translate(self._letters))])
+        else:
+            ids = self._encode(part)
+        if len(self) < REMEMBERED_PARTS and len(part) <= LONGEST_REMEMBERED:
+            self[part] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
         if any(s in text for s in self._special):
-            return self.encode(text)
-        first, *words = text.split(" ")
-        spaced = list(map(self.__getitem__, words))
-        if None in spaced or first != first.rstrip():
-            return b"".join(map(self.encode, _WORD_START.split(text)))
-        return self.encode(first) + b"".join(spaced)
+            return self._encode(text)
+        return b"".join(map(self.__getitem__, self._parts(text)))
 
 
-_encoders: dict[int, _WordIds] = {}
+_encoders: dict[int, _PartIds] = {}
 
 
 def _local(folder: str) -> str:
@@ -96,8 +124,10 @@ def _writer(folder: str, tokenizer_json: str, end_id: int | None) -> Callable[[I
     key = hash(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _encoders.get(key) or _encoders.setdefault(key, _WordIds(tokenizer_json))
-        end = b"" if end_id is None else np.array([end_id], words.dtype).tobytes()
+        parts = _encoders.get(key)
+        if parts is None:
+            parts = _encoders[key] = _PartIds(tokenizer_json)
+        end = b"" if end_id is None else np.array([end_id], parts.dtype).tobytes()
         name, part, documents, position = uuid.uuid4().hex, None, 0, 0
         path = os.path.join(folder, name)
         with (open(f"{path}.tokens", "wb") as tokens, open(f"{path}.offsets", "wb") as offsets,
@@ -109,15 +139,15 @@ def _writer(folder: str, tokenizer_json: str, end_id: int | None) -> Callable[[I
                 part = batch["part"][0].as_py()
                 lengths = []
                 for text in batch["text"]:
-                    packed = words.ids(text.as_py()) + end
+                    packed = parts.ids(text.as_py()) + end
                     tokens.write(packed)
-                    lengths.append(len(packed) // words.dtype.itemsize)
+                    lengths.append(len(packed) // parts.dtype.itemsize)
                 ends = position + np.cumsum(lengths, dtype="u8")
                 offsets.write(ends.astype("<u8").tobytes())
                 ids.write(batch["doc_id"].to_numpy(zero_copy_only=False).astype("<i8").tobytes())
                 documents, position = documents + len(lengths), int(ends[-1])
         if documents:
-            row = [name], [part], [words.dtype.itemsize], [documents], [position]
+            row = [name], [part], [parts.dtype.itemsize], [documents], [position]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, _MANIFEST.types)], schema=_MANIFEST)
         else:  # the three files of this very task hold nothing
             for kind in ("tokens", "offsets", "documents"):
