@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["buildings", "popups", "users", "building_likes", "like_toggles", "inquiries", "carousels", "magazines",
-          "magazine_details", "requests", "parcel_register", "area_feed"]
+          "magazine_details", "requests", "parcel_register", "area_feed", "uploaded_images"]
 
 
 def normalize(value):

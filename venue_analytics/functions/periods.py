@@ -32,6 +32,12 @@ def token_to_date(token: Column | str) -> Column:
     return F.when(t.rlike(TOKEN_PATTERN), F.try_to_date(F.concat(century, t), "yyyy.M.d"))
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(moment) / 86_400)
+    return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+
+
 def period_start(period: Column | str) -> Column:
     return token_to_date(F.substring_index(_as_col(period), PERIOD_SEPARATOR, 1))
 

@@ -5,17 +5,17 @@ the Spark jobs use, so each is a separate statement of what the job returns.
 """
 
 # A period token (text) to a date: yy.m.d with a real day, 70-99 -> 19yy, 00-69 -> 20yy.
-_TOKEN = ("(CASE WHEN regexp_full_match(trim({t}), '[0-9]{{2}}\\.[0-9]{{1,2}}\\.[0-9]{{1,2}}') "
+TOKEN = ("(CASE WHEN regexp_full_match(trim({t}), '[0-9]{{2}}\\.[0-9]{{1,2}}\\.[0-9]{{1,2}}') "
           "THEN CAST(try_strptime((CASE WHEN left(trim({t}), 2) >= '70' THEN '19' ELSE '20' END) || trim({t}), "
           "'%Y.%m.%d') AS DATE) END)")
 
 
-def _start(col: str) -> str:
-    return _TOKEN.format(t=f"split_part({col}, ' - ', 1)")
+def period_start_sql(col: str) -> str:
+    return TOKEN.format(t=f"split_part({col}, ' - ', 1)")
 
 
-def _end(col: str) -> str:
-    return _TOKEN.format(t=f"string_split({col}, ' - ')[-1]")
+def period_end_sql(col: str) -> str:
+    return TOKEN.format(t=f"string_split({col}, ' - ')[-1]")
 
 
 # Stored pop-up arrays unnested: one row per element with its 1-based ordinal.
@@ -31,7 +31,7 @@ elems AS (
   FROM parsed p, json_each(p.arr) e
 ),
 dated AS (
-  SELECT *, {_start('date')} AS s, {_end('date')} AS e FROM elems
+  SELECT *, {period_start_sql('date')} AS s, {period_end_sql('date')} AS e FROM elems
 ),
 summary AS (
   SELECT p._id, p.name, p.cate, p.address, p.isours, min(d.s) AS earliest_start_date, max(d.e) AS latest_end_date,
@@ -129,12 +129,12 @@ FROM parsed p LEFT JOIN elems e ON e._id = p._id
 """
 
 POPUP_PERIODS_SQL = f"""
-SELECT _id, buildingId, {_start('date')} AS start_date, {_end('date')} AS end_date FROM popups
+SELECT _id, buildingId, {period_start_sql('date')} AS start_date, {period_end_sql('date')} AS end_date FROM popups
 """
 
 POPUP_TABLE_SUMMARY_SQL = f"""
-SELECT b._id, count(p._id) AS popups, min({_start('p.date')}) AS earliest_start,
-       max({_end('p.date')}) AS latest_end
+SELECT b._id, count(p._id) AS popups, min({period_start_sql('p.date')}) AS earliest_start,
+       max({period_end_sql('p.date')}) AS latest_end
 FROM buildings b LEFT JOIN popups p ON p.buildingId = b._id
 GROUP BY b._id
 """
@@ -148,7 +148,7 @@ WHERE p.buildingId IS NULL OR NOT EXISTS (SELECT 1 FROM buildings b WHERE b._id
 
 OVERLAPPING_POPUPS_SQL = f"""
 WITH counted AS (
-  SELECT _id, buildingId, {_start('date')} AS s, {_end('date')} AS e FROM popups WHERE buildingId IS NOT NULL
+  SELECT _id, buildingId, {period_start_sql('date')} AS s, {period_end_sql('date')} AS e FROM popups WHERE buildingId IS NOT NULL
 ),
 valid AS (SELECT * FROM counted WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e),
 pairs AS (
@@ -214,7 +214,7 @@ SELECT k._id, g.canonical_id, g.group_size FROM kept k JOIN groups g ON g.n = k.
 
 POPUP_DURATION_QUANTILES_SQL = f"""
 WITH periods AS (
-  SELECT buildingId, {_start('date')} AS s, {_end('date')} AS e FROM popups WHERE buildingId IS NOT NULL
+  SELECT buildingId, {period_start_sql('date')} AS s, {period_end_sql('date')} AS e FROM popups WHERE buildingId IS NOT NULL
 ),
 counted AS (
   SELECT b.cate, datediff('day', p.s, p.e) + 1 AS duration
@@ -230,3 +230,20 @@ SELECT cate, n, CAST(min(duration) FILTER (WHERE rk >= ceil(0.5 * n)) AS INTEGER
        CAST(min(duration) FILTER (WHERE rk >= ceil(0.9 * n)) AS INTEGER) AS p90
 FROM ranked GROUP BY cate, n
 """
+
+MERGE_DUPLICATE_VENUES_SQL = f"""
+WITH keyed AS (
+  SELECT _id, lower(regexp_replace(name, '{_WS}', '', 'g')) AS n, lower(regexp_replace(address, '{_WS}', '', 'g')) AS a
+  FROM buildings
+),
+groups AS (SELECT _id, min(_id) OVER (PARTITION BY n, a) AS keep FROM keyed WHERE n IS NOT NULL AND a <> ''),
+survivors AS (SELECT keep AS _id, count(*) - 1 AS removed FROM groups GROUP BY keep HAVING count(*) > 1)
+SELECT s._id, s.removed,
+       (SELECT count(*) FROM popups p JOIN groups g ON g._id = p.buildingId WHERE g.keep = s._id) AS popups,
+       (SELECT count(DISTINCT userId) FROM building_likes l JOIN groups g ON g._id = l.buildingId
+        WHERE g.keep = s._id) AS likes,
+       (SELECT count(*) FROM inquiries q JOIN groups g ON g._id = q.buildingId WHERE g.keep = s._id) AS inquiries,
+       (SELECT count(*) FROM carousels c JOIN groups g ON g._id = c.contentId
+        WHERE g.keep = s._id AND c.contentType IS DISTINCT FROM 'Magazines') AS slots
+FROM survivors s
+"""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venue_analytics.operators import content as ops
-from venue_analytics.operators import enrich
+from venue_analytics.operators import enrich, inquiries
 from venue_analytics.sources.tables import read_table
 
 
@@ -52,3 +53,19 @@ def area_population_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five population records per area named in inquiries."""
     return enrich.area_population_lookup(read_table(spark, data_dir, "inquiries"),
                                          read_table(spark, data_dir, "area_feed"))
+
+
+def article_bodies_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bodies of the articles that carousel slots feature."""
+    slots = read_table(spark, data_dir, "carousels").where(F.col("contentType") == "Magazines")
+    return ops.magazine_content(read_table(spark, data_dir, "magazine_details"), slots.select("contentId"))
+
+
+def inquiry_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pop-ups already booked at the venue on the days that each inquiry wishes for."""
+    return inquiries.date_conflicts(read_table(spark, data_dir, "inquiries"), read_table(spark, data_dir, "popups"))
+
+
+def inquiry_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inquiries that no later message of the same user to the same venue follows."""
+    return inquiries.open_inquiries(read_table(spark, data_dir, "inquiries"), read_table(spark, data_dir, "requests"))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the content and lookup jobs, over views named like the tables."""
 
+from venue_analytics.jobs.catalog_sql import TOKEN, period_end_sql, period_start_sql
+
 TABLE_SCAN_SQL = "SELECT * FROM inquiries"
 
 INQUIRIES_FOR_USERS_SQL = "SELECT q.* FROM inquiries q WHERE q.userId IN (SELECT _id FROM users)"
@@ -45,3 +47,54 @@ hits AS (
 )
 SELECT address, CAST(rk AS INTEGER) AS rank, road_address, sigunguCd, bjdongCd, bun, ji FROM hits WHERE rk <= 10
 """
+
+ARTICLE_BODIES_BY_IDS_SQL = """
+SELECT magazineId, contentHTML FROM magazine_details
+WHERE magazineId IN (SELECT contentId FROM carousels WHERE contentType = 'Magazines' AND contentId IS NOT NULL)
+"""
+
+
+def _wish(column: str) -> str:
+    """A wished date as SQL: the first of the accepted forms that the trimmed text has."""
+    t = f"trim({column})"
+    return f"""CASE
+      WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({t}, '%Y-%m-%d')
+      WHEN regexp_full_match({t}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime({t}, '%Y/%m/%d')
+      WHEN regexp_full_match({t}, '[0-9]{{1,2}}월 [0-9]{{1,2}}일')
+        THEN try_strptime(strftime(addedDate, '%Y') || ' ' || {t}, '%Y %m월 %d일')
+      ELSE {TOKEN.format(t=t)} END::DATE"""
+
+
+# Every inquiry is compared with every pop-up of its venue.
+INQUIRY_DATE_CONFLICTS_SQL = f"""
+WITH wishes AS (SELECT _id, buildingId, {_wish('date1')} AS s, {_wish('date2')} AS e FROM inquiries),
+booked AS (SELECT buildingId, {period_start_sql('date')} AS s, {period_end_sql('date')} AS e FROM popups)
+SELECT w._id, w.buildingId, w.s AS wish_start, w.e AS wish_end,
+       CASE WHEN w.buildingId IS NOT NULL AND w.s <= w.e THEN
+         (SELECT count(*) FROM booked b
+          WHERE b.buildingId = w.buildingId AND b.s <= b.e AND b.s <= w.e AND b.e >= w.s) END AS conflicts
+FROM wishes w
+"""
+
+INQUIRY_FOLLOWUPS_SQL = """
+WITH contacts AS (
+  SELECT userId, ts, CASE WHEN json_type(body, '$.buildingId') IN ('BIGINT', 'UBIGINT')
+                            OR regexp_full_match(body ->> '$.buildingId', '[0-9]+')
+                          THEN TRY_CAST(body ->> '$.buildingId' AS BIGINT) END AS buildingId
+  FROM (SELECT userId, ts, CASE WHEN json_valid(body) THEN body END AS body FROM requests WHERE route = 'POST /contact')
+  WHERE json_type(body) = 'OBJECT'
+)
+SELECT buildingId, _id, userId, addedDate, name, phone, email, company FROM inquiries q
+WHERE buildingId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM inquiries l WHERE l.userId = q.userId AND l.buildingId = q.buildingId
+                  AND (l.addedDate > q.addedDate OR (l.addedDate = q.addedDate AND l._id > q._id)))
+  AND NOT EXISTS (SELECT 1 FROM contacts c WHERE c.userId = q.userId AND c.buildingId = q.buildingId
+                  AND c.ts > q.addedDate)
+"""
+
+IMAGE_CONTENT_MANIFEST_SQL = """
+SELECT i._id, i.path, sha256(i.bytes) AS content_key, octet_length(i.bytes) AS size,
+       min(CASE WHEN i.bytes IS NOT NULL THEN i._id END) OVER (PARTITION BY i.bytes) AS first_id,
+       nullif(count(i.bytes) OVER (PARTITION BY i.bytes), 0) AS copies
+FROM uploaded_images i
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venue_analytics.session import new_work_dir
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import read_table, table_path
+from venue_analytics.sources.uploads import image_keys_by_content, with_copies
 from venue_analytics.sources.uploads import upload_manifest as manifest
 
 
@@ -40,3 +41,15 @@ def upload_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     target = out_dir or new_work_dir(spark, "upload-manifest")
     manifest(read_table(spark, data_dir, "requests")).write.mode("overwrite").parquet(table_path(target, "manifest"))
     return spark.read.parquet(table_path(target, "manifest"))
+
+
+def image_content_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register every uploaded image under a hash of its content; writes the manifest table.
+
+    The keys are written first, so that the files' bytes are read only once.
+    """
+    target = out_dir or new_work_dir(spark, "image-manifest")
+    keys = table_path(target, "image_keys")
+    image_keys_by_content(read_table(spark, data_dir, "uploaded_images")).write.mode("overwrite").parquet(keys)
+    with_copies(spark.read.parquet(keys)).write.mode("overwrite").parquet(table_path(target, "manifest"))
+    return spark.read.parquet(table_path(target, "manifest"))

@@ -77,3 +77,8 @@ def remove_user_accounts(spark: SparkSession, data_dir: str, out_root: str | Non
 def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped transitively through shared emails or nicknames."""
     return identity.user_identity_clusters(read_table(spark, data_dir, "users"))
+
+
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users come back, by month of first activity."""
+    return ops.retention_cohorts(read_table(spark, data_dir, "like_toggles"), read_table(spark, data_dir, "requests"))

@@ -26,3 +26,12 @@ WITH logins AS (
 SELECT lower(nick || '@naver.com') AS email, count(*) AS logins, count(DISTINCT img) AS images
 FROM logins WHERE nick IS NOT NULL GROUP BY 1 HAVING count(DISTINCT img) >= 2
 """
+
+USER_RETENTION_COHORTS_SQL = """
+WITH active AS (
+  SELECT DISTINCT userId, CAST(date_trunc('month', ts) AS DATE) AS month
+  FROM (SELECT userId, ts FROM like_toggles UNION ALL SELECT userId, ts FROM requests) WHERE userId IS NOT NULL
+),
+first AS (SELECT userId, min(month) AS cohort_month FROM active GROUP BY userId)
+SELECT cohort_month, month AS active_month, count(*) AS users FROM active JOIN first USING (userId) GROUP BY ALL
+"""

@@ -63,15 +63,15 @@ def building_submissions(classified: DataFrame, buildings: DataFrame, issued: in
     return with_ids.select("seq", "route", *_building_columns())
 
 
-def building_edit_values(edits: DataFrame) -> DataFrame:
-    """Accepted venue edits as (seq, _id, eight new scalar values)."""
+def building_edit_values(edits: DataFrame, *also: str) -> DataFrame:
+    """Accepted venue edits as (seq, _id, eight new scalar values), and the columns named in ``also``."""
     f = rq.body_field
     return edits.select(
         "seq", rq.id_value("_id").alias("_id"), f("name").alias("name"), f("address").alias("address"),
         strip_spaces(f("coord")).alias("coord"), f("tag").alias("tag"), coerce_flag(f("isours")).alias("isours"),
         f("cate").alias("cate"),
         join_non_empty(F.coalesce(f("img"), F.lit("")), image_keys_joined("files")).alias("img"),
-        F.coalesce(f("scanUrl"), F.lit("")).alias("scanUrl"))
+        F.coalesce(f("scanUrl"), F.lit("")).alias("scanUrl"), *also)
 
 
 def building_edits(classified: DataFrame, buildings: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venue_analytics.functions.periods import utc_date
 from venue_analytics.functions.text import apply_defaults, json_kind
 from venue_analytics.operators.changes import assign_ids, latest_per_key, max_id
 from venue_analytics.sources import requests as rq
@@ -182,3 +185,17 @@ def synthetic_email_collisions(classified: DataFrame) -> DataFrame:
     return (kakao.groupBy(F.lower("email").alias("email"))
             .agg(F.count(F.lit(1)).alias("logins"), F.count_distinct("img").alias("images"))
             .where(F.col("images") >= 2))
+
+
+def retention_cohorts(*activity: DataFrame) -> DataFrame:
+    """Users by month of first activity and month of later activity; each table gives ``userId`` and ``ts``.
+
+    A user is reduced to the set of months they were active in before the
+    shuffle, so copies and very active users cost nothing more.
+    """
+    months = reduce(DataFrame.unionByName, (
+        rows.where(F.col("userId").isNotNull()).select("userId", F.trunc(utc_date(F.col("ts")), "month").alias("month"))
+        for rows in activity))
+    per_user = months.groupBy("userId").agg(F.collect_set("month").alias("months"))
+    return (per_user.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("active_month"))
+            .groupBy("cohort_month", "active_month").agg(F.count(F.lit(1)).alias("users")))

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "magazine_details": _schema(("magazineId", L), ("contentHTML", S)),
     "requests": _schema(("seq", L), ("ts", TS), ("route", S), ("userId", L), ("body", S),
                         ("files", T.ArrayType(S, True))),
+    "uploaded_images": _schema(("_id", L), ("path", S), ("bytes", T.BinaryType())),
     "parcel_register": _schema(("road_address", S), ("sigunguCd", S), ("bjdongCd", S), ("bun", S), ("ji", S),
                                ("record", S)),
     "area_feed": _schema(("seq", L), ("area", S), ("xml", S)),

@@ -39,3 +39,16 @@ def content_manifest(spark: SparkSession, folder: str) -> DataFrame:
              .select("path", "length", "modificationTime", F.sha2(F.col("content"), 256).alias("key")))
     copies = files.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
     return files.join(copies, "key").select("path", "length", "modificationTime", "key", "copies")
+
+
+def image_keys_by_content(images: DataFrame) -> DataFrame:
+    """(_id, path, content_key, size) of stored image files; ``content_key`` is the SHA-256 of the bytes."""
+    return images.select("_id", "path", F.sha2("bytes", 256).alias("content_key"),
+                         F.octet_length("bytes").cast("long").alias("size"))
+
+
+def with_copies(keyed: DataFrame) -> DataFrame:
+    """Adds the first upload and the number of uploads with the same content; NULL where the file is gone."""
+    same = (keyed.where(F.col("content_key").isNotNull()).groupBy("content_key")
+            .agg(F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
+    return keyed.join(same, "content_key", "left").select("_id", "path", "content_key", "size", "first_id", "copies")
