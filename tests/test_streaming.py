@@ -57,12 +57,19 @@ def _run_twice(spark, table, drops, schema, start):
     return sink
 
 
-def test_like_state_stream_equals_batch(spark):
+def _stored_as_stream(spark, stored, folder):
+    """A function that streams the stored likes, two files at most in the first batches."""
+    stored.repartition(3).write.parquet(f"{folder}/building_likes.parquet")
+    return lambda: read_stream(spark, str(folder), "building_likes", max_files_per_trigger=2)
+
+
+def test_like_state_stream_equals_batch(spark, tmp_path):
     stored = spark.createDataFrame(STORED_LIKES, SCHEMAS["building_likes"])
+    likes_stream = _stored_as_stream(spark, stored, tmp_path)
     sink = _run_twice(spark, "like_toggles", [FIRST_DROP, SECOND_DROP], SCHEMAS["like_toggles"],
-                      lambda src, s, c: likes.start_pair_state_stream(src, stored, s, c))
+                      lambda src, s, c: likes.start_pair_state_stream(src, likes_stream(), s, c))
     expected = like_ops.apply_toggles(stored, _toggle_df(spark, FIRST_DROP + SECOND_DROP))
-    assert spark_rows(likes.current_like_state(spark, stored, sink)) == spark_rows(expected)
+    assert spark_rows(likes.current_like_state(spark, sink)) == spark_rows(expected)
 
 
 def test_like_count_stream_equals_batch(spark):
@@ -141,20 +148,21 @@ def test_popup_ids_do_not_depend_on_batches(spark):
     assert spark_rows(popups.next_tables(spark, old, buildings, sink)["popups"]) == spark_rows(expected)
 
 
-def test_compacted_streams_equal_batch(spark):
+def test_compacted_streams_equal_batch(spark, tmp_path):
     rows = FIRST_DROP + SECOND_DROP
     drops = [rows[i::5] for i in range(5)]
     stored = spark.createDataFrame(STORED_LIKES, SCHEMAS["building_likes"])
+    likes_stream = _stored_as_stream(spark, stored, tmp_path)
     sinks = {}
     for name, start in [
-        ("state", lambda src, s, c: likes.start_pair_state_stream(src, stored, s, c, compact_every=2)),
+        ("state", lambda src, s, c: likes.start_pair_state_stream(src, likes_stream(), s, c, compact_every=2)),
         ("count", lambda src, s, c: likes.start_like_count_stream(src, stored, s, c, compact_every=2)),
         ("hourly", lambda src, s, c: activity.start_activity_stream(src, s, c, compact_every=2)),
     ]:
         sinks[name] = _run_twice(spark, "like_toggles", drops, SCHEMAS["like_toggles"], start)
         assert os.path.isdir(os.path.join(sinks[name], "pairs_snapshot" if name != "hourly" else "hourly_snapshot"))
     everything = _toggle_df(spark, rows)
-    assert spark_rows(likes.current_like_state(spark, stored, sinks["state"])) == \
+    assert spark_rows(likes.current_like_state(spark, sinks["state"])) == \
         spark_rows(like_ops.apply_toggles(stored, everything))
     counts = {r.buildingId: r.likes for r in likes.current_likes_per_building(spark, stored, sinks["count"]).collect()}
     batch = {r.buildingId: r.likes for r in like_ops.likes_after_toggles(stored, everything).collect()}

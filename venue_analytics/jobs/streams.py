@@ -25,10 +25,9 @@ def _dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 def stream_like_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like state kept current as toggles stream in; the final state after everything was read."""
     sink, ckpt = _dirs(spark, "like-stream")
-    stored = read_table(spark, data_dir, "building_likes")
-    run_available(lambda: likes.start_pair_state_stream(read_stream(spark, data_dir, "like_toggles"), stored, sink,
-                                                        ckpt))
-    return likes.current_like_state(spark, stored, sink)
+    run_available(lambda: likes.start_pair_state_stream(
+        read_stream(spark, data_dir, "like_toggles"), read_stream(spark, data_dir, "building_likes"), sink, ckpt))
+    return likes.current_like_state(spark, sink)
 
 
 def stream_likes_per_building(spark: SparkSession, data_dir: str) -> DataFrame:

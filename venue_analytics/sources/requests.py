@@ -92,6 +92,7 @@ ROUTES: dict[str, RouteSpec] = {
 BODY_FIELDS = sorted({f for spec in ROUTES.values() for f in spec.text + spec.ids})
 BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in BODY_FIELDS])
 ID_FIELDS = sorted({f for spec in ROUTES.values() for f in spec.ids})
+_ID_SCHEMA = T.StructType([T.StructField(f, T.LongType(), True) for f in ID_FIELDS])
 
 _DIGITS = r"\A[0-9]+\z"
 
@@ -103,9 +104,8 @@ def body_field(name: str) -> Column:
 
 def id_value(name: str) -> Column:
     """An id field as bigint when it is a JSON integer or ASCII digit text, else NULL."""
-    as_long = F.from_json(F.col("body"), T.StructType([T.StructField(name, T.LongType(), True)]))[name]
     text = body_field(name)
-    return F.coalesce(as_long, F.when(text.rlike(_DIGITS), text.try_cast("long")))
+    return F.coalesce(F.col("ids")[name], F.when(text.rlike(_DIGITS), text.try_cast("long")))
 
 
 def id_is_valid(name: str) -> Column:
@@ -160,7 +160,7 @@ def _reason() -> Column:
 def classify(requests: DataFrame, routes: tuple[str, ...] | str | None = None, dedup: bool = True) -> DataFrame:
     """Parse bodies and give every request ``status`` and ``reason``.
 
-    Adds ``f`` (the body as a struct of text fields).  ``routes`` keeps only
+    Adds ``f`` (the body as a struct of text fields) and ``ids`` (its JSON integers among the id fields).  ``routes`` keeps only
     those routes (the filter reaches the Parquet scan, and copies share their
     route, so filtering before de-duplication is safe).  With ``dedup`` the
     copies sharing a ``seq`` are reduced first.
@@ -168,7 +168,8 @@ def classify(requests: DataFrame, routes: tuple[str, ...] | str | None = None, d
     df = requests if routes is None else requests.where(_route_is(routes))
     df = distinct_requests(df) if dedup else df
     df = (df.withColumn("__obj", is_whole_json(F.col("body"), "{"))
-          .withColumn("f", F.when(F.col("__obj"), F.from_json(F.col("body"), BODY_SCHEMA))))
+          .withColumn("f", F.when(F.col("__obj"), F.from_json(F.col("body"), BODY_SCHEMA)))
+          .withColumn("ids", F.when(F.col("__obj"), F.from_json(F.col("body"), _ID_SCHEMA))))
     df = df.withColumn("reason", _reason())
     return (df.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
             .drop("__obj"))

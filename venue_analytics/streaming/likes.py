@@ -1,13 +1,14 @@
 """Streaming like state: toggles flip pairs as they arrive.
 
 The stream is de-duplicated on ``event_id`` (stateful, so a copy arriving in a
-later batch or after a restart is dropped), tagged with the pair's initial
-state by a stream-static join.  The like state needs only each pair's
-running press count (a JVM streaming aggregation): liked = initial XOR odd.
+later batch or after a restart is dropped).  The like state needs only each
+pair's running press count (a JVM streaming aggregation): liked = initial XOR
+odd.  The stored likes are a second stream into the same counts, so they are
+read once and every batch publishes the current state of the pairs it touched.
 Per-venue counts need each pair's state before and after the batch, so that
-stream folds presses with a small stateful operator keyed by user, which
-keeps, per venue the user pressed, one bit "liked now", and publishes
-per-venue deltas.  No late event is dropped because there is no watermark; the
+stream tags presses with the pair's initial state and folds them with a small
+stateful operator keyed by user, which keeps, per venue the user pressed, one
+bit "liked now", and publishes per-venue deltas.  No late event is dropped because there is no watermark; the
 de-duplication state grows with the number of events, so a RocksDB state store
 is advisable at scale.
 """
@@ -87,15 +88,20 @@ def pair_transitions(toggles: DataFrame, likes: DataFrame) -> DataFrame:
 
 
 def pair_press_counts(toggles: DataFrame, likes: DataFrame) -> DataFrame:
-    """Streaming running press count per pair with its initial flag (all JVM-side)."""
-    return (_counted_with_initial(toggles, likes).groupBy(*PAIR)
-            .agg(F.count(F.lit(1)).alias("presses"), F.max("initial").alias("initial")))
+    """Streaming running press count per pair with its initial flag, from two streams (all JVM-side)."""
+    pressed = toggles.where(F.col("buildingId").isNotNull()).dropDuplicates(["event_id"])
+    return (likes.select(*PAIR, F.lit(0).alias("press"), F.lit(1).alias("stored"))
+            .unionByName(pressed.select(*PAIR, F.lit(1).alias("press"), F.lit(0).alias("stored")))
+            .groupBy(*PAIR).agg(F.sum("press").alias("presses"), F.max("stored").alias("initial")))
 
 
 def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
                             available_now: bool = True,
                             compact_every: int = COMPACT_EVERY):
-    """Run the like-state stream; each batch publishes the current state of the pairs it touched."""
+    """Run the like-state stream; each batch publishes the current state of the pairs it touched.
+
+    ``toggles`` and ``likes`` (the stored likes) are both streams.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         liked = ((F.col("initial") + F.col("presses")) % 2).cast("int").alias("liked")
@@ -134,11 +140,9 @@ def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str
     return writer.start()
 
 
-def current_like_state(spark: SparkSession, likes: DataFrame, sink_root: str) -> DataFrame:
-    """Pairs liked now: untouched initial pairs plus pairs whose latest state is liked."""
-    changed = current_state(spark, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"])
-    untouched = likes.select(*PAIR).distinct().join(changed.select(*PAIR), PAIR, "left_anti")
-    return untouched.unionByName(changed.where(F.col("liked") == 1).select(*PAIR))
+def current_like_state(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Pairs liked now: those whose latest published state is liked."""
+    return current_state(spark, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"]).where(F.col("liked") == 1).select(*PAIR)
 
 
 def current_likes_per_building(spark: SparkSession, likes: DataFrame, sink_root: str) -> DataFrame:
