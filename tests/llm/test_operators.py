@@ -56,6 +56,23 @@ def test_quality_measures(docs):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_a_large_clean_source_may_break_one_rule(spark):
+    # made-up texts: ordinary ones, a third in capitals only, and some junk that breaks several rules
+    draw = random.Random(1)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 8))) for _ in range(2_000)]
+    plain_texts = [" ".join(draw.choices(words, k=60)) for _ in range(900)]
+    rows = [(i, t.upper() if i % 3 == 0 else t) for i, t in enumerate(plain_texts)]
+    rows += [(1_000 + i, " ".join(w.upper() + "!$#" for w in draw.choices(words, k=60))) for i in range(60)]
+    kept = {r["doc_id"] for r in quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == set(range(900))
+
+
+def test_exchanged_classes_are_put_in_order():
+    right = quality_rules.RuleAccuracies(0.75, {"a": 0.75, "b": 0.5}, {"a": 0.5, "b": 0.625})
+    exchanged = quality_rules.RuleAccuracies(0.25, {"a": 0.5, "b": 0.375}, {"a": 0.25, "b": 0.5})
+    assert exchanged.in_order() == right.in_order() == right
+
+
 def test_benchmark_hits(docs, spark):
     items = [(1, TEXTS[-2]), (2, "one"), (3, "Two, one"), (4, "x x x"), (5, None), (None, "one two"), (7, "..."), (10, "one")]
     if os.environ.get("TEST_DATA_DIR"):

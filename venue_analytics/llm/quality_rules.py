@@ -30,7 +30,7 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # Thresholds are set so that a rule seldom calls a good document bad, while it catches only its own kind of bad ones.
-LEAST_ON_GOOD = 0.99
+START_ON_GOOD = 0.99
 START_ON_BAD = 0.3
 START_GOOD_SHARE = 0.9
 PRIOR_VOTES = 20.0
@@ -129,6 +129,13 @@ class RuleAccuracies:
                 .when(v == -1, log((1 - self.on_good[r]) / self.on_bad[r])).otherwise(0.0) for r, v in votes.items()]
         return 1 / (1 + F.exp(-reduce(Column.__add__, odds, F.lit(log(self.good_share / (1 - self.good_share))))))
 
+    def in_order(self) -> RuleAccuracies:
+        """The same fit, with the two classes exchanged if the rules are mostly wrong about them as they are named."""
+        if sum(self.on_good.values()) + sum(self.on_bad.values()) >= len(self.on_good):
+            return self
+        return RuleAccuracies(1 - self.good_share, {r: 1 - a for r, a in self.on_bad.items()},
+                              {r: 1 - a for r, a in self.on_good.items()})
+
 
 def learn_accuracies(measures: DataFrame) -> RuleAccuracies:
     """Fit the accuracies to the votes of all documents; the driver sees only sums per rule."""
@@ -136,7 +143,7 @@ def learn_accuracies(measures: DataFrame) -> RuleAccuracies:
     patterns = kept(measures.select(*[v.alias(r) for r, v in rules.items()])
                     .groupBy(*rules).agg(F.count(F.lit(1)).alias("n")))
     votes = {r: F.col(r) for r in rules}
-    fitted = RuleAccuracies(START_GOOD_SHARE, dict.fromkeys(rules, LEAST_ON_GOOD), dict.fromkeys(rules, START_ON_BAD))
+    fitted = RuleAccuracies(START_GOOD_SHARE, dict.fromkeys(rules, START_ON_GOOD), dict.fromkeys(rules, START_ON_BAD))
     change = 1.0
     while change > MAX_CHANGE:
         good = fitted.probability(votes) * F.col("n")
@@ -153,12 +160,12 @@ def learn_accuracies(measures: DataFrame) -> RuleAccuracies:
 
         new = RuleAccuracies(
             share(sums["good"], (sums["all"] or 0) - (sums["good"] or 0), START_GOOD_SHARE),
-            {r: max(LEAST_ON_GOOD, share(sums[f"{r}:right_good"], sums[f"{r}:wrong_good"], LEAST_ON_GOOD)) for r in rules},
+            {r: share(sums[f"{r}:right_good"], sums[f"{r}:wrong_good"], START_ON_GOOD) for r in rules},
             {r: share(sums[f"{r}:right_bad"], sums[f"{r}:wrong_bad"], START_ON_BAD) for r in rules})
         change = max(abs(new.good_share - fitted.good_share),
                      *[abs(a[r] - b[r]) for a, b in ((new.on_good, fitted.on_good), (new.on_bad, fitted.on_bad)) for r in rules])
         fitted = new
-    return fitted
+    return fitted.in_order()
 
 
 def base_failed() -> Column:
