@@ -129,6 +129,23 @@ def test_license_notices(spark):
     assert got[14] == "gpl,gpl-notice" and got[15] == "mit" and got[4] == ""  # one word added; a whole notice; none
 
 
+def test_related_licenses_are_told_apart(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation")
+    expected = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-SA 3.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc", "Licensed under a CC BY-NC license": "cc-by,cc-by-nc",
+        "This work is licensed under the GNU Lesser General Public License": "gpl",
+        "This work is licensed under the GNU General Public License": "gpl,gpl-notice",
+        gpl.format("Lesser "): "gpl", gpl.format("Affero "): "gpl", gpl.format(""): "gpl,gpl-notice",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+        "This work is licensed under a Creative Commons Attribution": "cc-notice",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.license_labels(docs).collect()}
+    assert {t: got[i] for i, t in enumerate(expected)} == expected
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_token_counts(docs):
     import sentencepiece
