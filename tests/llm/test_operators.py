@@ -222,6 +222,12 @@ def test_filters_keep_columns(docs, spark):
     assert sorted(r["doc_id"] for r in simhash.keep_one_each(docs).where("doc_id is not null").collect()) == sorted(groups)
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    rows = [(1, TEXTS[-2]), (1, "All rights reserved"), (1, TEXTS[-2]), (2, "All rights reserved"), (3, "w1 w2 w3 w4")]
+    got = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == sorted([rows[0], rows[1], rows[4]])
+
+
 def test_large_buckets_meet_halfway(spark, monkeypatch):
     prints = [0b1011 << 60 | v for v in (0, 1, 3, 7, 0b111000, 1 << 20, 1 << 20 | 1 << 30 | 1 << 31, 1 << 40 | 7 << 50)]
     nodes = spark.createDataFrame([(i, p - (1 << 64)) for i, p in enumerate(prints)], "node long, fingerprint long").checkpoint()

@@ -194,8 +194,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group left: that of the least id.  Rows without an id stay."""
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    first = groups.select(F.col("component_id").alias(id_col)).distinct()
-    one_each = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return one_each.unionByName(docs.where(F.col(id_col).isNull()))
+    """``docs`` with one row of each group left: that of the least id.  Rows without an id stay.
+
+    Rows are known by id and text, so texts that share an id are grouped and kept apart.
+    """
+    named = docs.where(F.col(id_col).isNotNull()).withColumn("_text_key", F.xxhash64(text_col))
+    rows = named.select(F.struct(F.col(id_col).alias("id"), "_text_key").alias("_row"), text_col)
+    prints = fingerprints(rows, "_row", text_col, SHINGLE_WORDS)
+    nodes = kept(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint")))
+    groups = connected_components(fingerprint_links(nodes))
+    first = (nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+             .select(F.col("first.id").alias(id_col), "first._text_key"))
+    one_each = named.join(first, [id_col, "_text_key"], "left_semi").dropDuplicates([id_col, "_text_key"])
+    return one_each.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.where(F.col(id_col).isNull()))
