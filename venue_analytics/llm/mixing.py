@@ -5,8 +5,9 @@ words than it has gives whole copies of all its documents first; the rest of
 its target is a sample without replacement.  The sample follows Pareto order
 sampling: each document draws a random number, and documents are taken in
 ascending order of the random odds divided by the document's inclusion odds,
-until the words still wanted are reached.  The random numbers are hashes of
-the row, so reruns draw the same documents.
+until the words still wanted are reached.  Inclusion odds are equal within a
+source, so its documents come in the order of a simple random sample.  The
+random numbers are hashes of the row, so reruns draw the same documents.
 
 Rows: a NULL text has no words; NULL is a source of its own, last in order;
 repeated rows share their random number and are taken or left together; an
