@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from venue_analytics.llm.decontaminate import contamination
 from venue_analytics.llm.licenses import license_labels
 from venue_analytics.llm.mixing import mixed_sizes
+from venue_analytics.llm.phrases import phrases
 from venue_analytics.llm.quality_model import learn_quality, quality_score
 from venue_analytics.llm.quality_rules import quality_verdicts
+from venue_analytics.llm.repeats import without_repeats
 from venue_analytics.llm.shards import assign_shards, text_metadata
 from venue_analytics.llm.simhash import near_duplicates
 from venue_analytics.llm.token_counts import token_count
@@ -97,3 +99,15 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix of all sources by weight takes of every document."""
     return mixed_sizes(read(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most."""
+    return phrases(read(spark, data_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that start elsewhere too."""
+    cut = without_repeats(read(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
