@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venue_analytics.llm.spread import kept
+from venue_analytics.llm.spread import kept, mark_likely
 from venue_analytics.llm.suffixes import common_prefixes, suffix_array
 from venue_analytics.session import new_work_dir
 
@@ -208,8 +208,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
     texts = docs.select(*_keys(id_col, text_col), F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") >= length)
     segments = _written(texts.mapInArrow(
         _segment_rows(length), "doc_id long, text_key long, start int, strings int, anchor long, content long"), folder, "segments")
-    anchors = (segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike"))
-               .where("n > 1").drop("n"))
+    anchors = _written(segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike"))
+                       .where("n > 1").drop("n"), folder, "anchors")
     shared = _written(segments.join(anchors, "anchor"), folder, "shared")
 
     mixed = shared.where("not alike")
@@ -221,10 +221,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_i
         """anchor, content and bytes of one segment of each kind."""
         segment = F.struct("anchor", "content", "at.start", "at.strings")
         by_text = wanted.groupBy("at.doc_id", "at.text_key").agg(F.collect_list(segment).alias("segments"))
+        likely = mark_likely(texts, F.col("text_key"), wanted.select("at.text_key"), "likely").where("likely")
         cut = F.transform("segments", lambda s: F.struct(
             s["anchor"].alias("anchor"), s["content"].alias("content"),
             F.substring(F.col("text"), s["start"] + 1, s["strings"] + (length - 1)).alias("bytes")))
-        return texts.join(by_text, ["doc_id", "text_key"]).select(F.inline(cut))
+        return likely.join(by_text, ["doc_id", "text_key"]).select(F.inline(cut))
 
     slots = 1 + kinds.count() * 2 * length // DEALT_TOGETHER
     found = (texts_of(kinds.join(crowded, "anchor", "left_anti")).withColumn("slot", F.pmod("anchor", F.lit(slots))).groupBy("slot")
@@ -268,12 +269,14 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     def cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut_out(t, a, b, length) for t, a, b in zip(texts, first, last)], columns=["kept", "n_spans"])
 
-    runs = (repeated_strings(docs, length, id_col, text_col).groupBy("doc_id", "text_key")
-            .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")))
+    runs = kept(repeated_strings(docs, length, id_col, text_col).groupBy("doc_id", "text_key")
+                .agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last")))
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.col(id_col).alias("id"), *_keys(id_col, text_col), text.alias("text")).join(runs, ["doc_id", "text_key"], "left")
-    done = F.when(F.col("first").isNull(), F.struct(F.col("text").alias("kept"), F.lit(0).cast("long").alias("n_spans"))).otherwise(
-        cut("text", F.coalesce("first", F.array().cast("array<long>")), F.coalesce("last", F.array().cast("array<long>"))))
-    return (rows.select(F.col("id").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"), done.alias("done"))
-            .select("doc_id", "n_bytes", "done.*"))
-
+    rows = docs.select(F.col(id_col).alias("id"), *_keys(id_col, text_col), text.alias("text"))
+    rows = mark_likely(rows, F.col("text_key"), runs.select("text_key"), "likely")
+    whole = F.struct(F.col("text").alias("kept"), F.lit(0).cast("long").alias("n_spans"))
+    joined = rows.where("likely").join(runs, ["doc_id", "text_key"], "left")
+    none = F.array().cast("array<long>")
+    done = rows.where("not likely").withColumn("done", whole).select("id", "text", "done").unionByName(
+        joined.withColumn("done", cut("text", F.coalesce("first", none), F.coalesce("last", none))).select("id", "text", "done"))
+    return done.select(F.col("id").alias("doc_id"), F.octet_length("text").cast("long").alias("n_bytes"), "done.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.session import checkpoint_root
@@ -32,6 +32,25 @@ def broadcast_blocks(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS
     return [F.broadcast(df.where(F.pmod(F.hash(key), F.lit(blocks)) == b)) for b in range(blocks)]
 
 
+def mark_likely(df: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
+    """Add whether ``key``, a hash, may be among ``keys`` (a written table with one column of hashes).
+
+    True for every key that is, and for few others as long as there are not many
+    more keys than bits.  The bitmap that decides it has a fixed size of 16 MB.
+    Rows that are surely without a partner need not be shuffled for a join.
+    """
+    def place(column: Column) -> Column:
+        return F.pmod(column, F.lit(1 << 27)) + 1
+
+    bits = (keys.select(place(F.col(keys.columns[0])).alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_chunk"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))  # 4096 rows of 4 KB at most
+    position = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    bit = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2
+    return (df.join(F.broadcast(bits), F.bitmap_bucket_number(place(key)) == F.col("_chunk"), "left")
+            .withColumn(name, F.coalesce(bit == 1, F.lit(False))).drop("_chunk", "_bits"))
+
+
 def with_weight_before(df: DataFrame, group: str, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add the summed ``weight`` of the rows before each row of its ``group``.
 
