@@ -19,7 +19,20 @@ REQUESTS = [
     (rq.SAVE_POPUP, "{'buildingId': 1}", None, "malformed"),
     (rq.SAVE_POPUP, '{"buildingId": 1} trailing', None, "malformed"),
     (rq.SAVE_POPUP, '{"buildingId": 1}, null', None, "malformed"),
+    (rq.SAVE_POPUP, '{"buildingId": 1}], [{}', None, "malformed"),
+    (rq.SAVE_POPUP, '[{"buildingId": 1}]', None, "malformed"),
+    (rq.SAVE_POPUP, "5", None, "malformed"),
+    (rq.SAVE_POPUP, "null", None, "malformed"),
+    (rq.SAVE_POPUP, "", None, "malformed"),
+    (rq.SAVE_POPUP, '{"buildingId": NaN}', None, "malformed"),
+    (rq.SAVE_POPUP, '{"buildingId": 1, "name": "a", "name": "b"}', None, None),
+    (rq.SAVE_POPUP, '{"buildingId": "x", "buildingId": 3}', None, None),
+    (rq.SAVE_POPUP, '{"buildingId": 1, "other": {"deep": [1, {"a": "}"}]}}', None, None),
+    (rq.SAVE_POPUP, '{"buildingId": 1, "other": {"deep": [1, }}', None, "malformed"),
     (rq.SAVE_POPUP, '{"buildingId": "12\\n"}', None, "bad_id"),
+    (rq.OAUTH_CALLBACK, '{"provider": "naver", "response": {"email": "a", "email": "b"}}', None, None),
+    (rq.OAUTH_CALLBACK, '{"provider": "kakao", "properties": {}}', None, None),
+    (rq.OAUTH_CALLBACK, '{"provider": "kakao", "properties": [1]}', None, "missing_field"),
     (rq.OAUTH_CALLBACK, '{"provider": "naver", "response": {"email": "a@b"}}', None, None),
     (rq.OAUTH_CALLBACK, '{"provider": "naver", "response": "{\\"email\\": 1}"}', None, "missing_field"),
     (rq.USER_SAVE_BUILDING, '{"name": "x"}', None, "bad_files"),
@@ -50,18 +63,20 @@ def test_only_text_nicknames_are_checked(session):
 
 
 def test_stored_popups(session):
-    texts = ['[{"name":"x"}]', "[{'name':'x'}]", '[{"name":"x"}] tail', '{"name":"x"}', "[]", "", None]
+    texts = ['[{"name":"x"}]', "[{'name':'x'}]", '[{"name":"x"}] tail', '{"name":"x"}', "[]", "", None,
+             '[{"name":"x","name":"y"},{"date":1}]', '[{"name":"x"}], [{}]', '[{"name":"x"}]], [[{}]', "[[]", "5", "null"]
     rows = session.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = {r["i"]: r["n"] for r in rows.select("i", F.array_size(parse_stored_popups("t")).alias("n")).collect()}
-    assert got == {0: 1, 1: None, 2: None, 3: None, 4: 0, 5: None, 6: None}
+    assert got == {0: 1, 1: None, 2: None, 3: None, 4: 0, 5: None, 6: None, 7: 2, 8: None, 9: None, 10: None, 11: None, 12: None}
 
 
 def test_area_records(session):
     texts = ["<r><level>x</level></r>", "<r><level>x</level></r><b>", "<r><level>x</le",
-             '<?xml version="1.0"?><r><level>x</level></r>\n']
+             '<?xml version="1.0"?><r><level>x</level></r>\n', "<!-- a --><r><level>x</level></r><!-- b -->",
+             "<r><r>1</r><level>x</level></r>", "<r><level>x</level></r>text", "<r><level>x</level><a></b></r>", "", None]
     rows = session.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = {r["i"]: r["v"] for r in rows.select("i", parse_area_record(F.col("t"))["level"].alias("v")).collect()}
-    assert got == {0: "x", 1: None, 2: None, 3: "x"}
+    assert got == {0: "x", 1: None, 2: None, 3: "x", 4: "x", 5: "x", 6: None, 7: None, 8: None, 9: None}
 
 
 def test_positions_behind_new_ids_are_long(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venue_analytics.functions.periods import period_end, period_start
-from venue_analytics.functions.text import is_whole_json
+from venue_analytics.functions.text import parse_json
 
 POPUP_ELEMENT = T.StructType([
     T.StructField("name", T.StringType(), True),
@@ -28,8 +28,7 @@ POPUP_ARRAY = T.ArrayType(POPUP_ELEMENT, True)
 def parse_stored_popups(text: Column | str = "popups") -> Column:
     """JSON text to ``array<struct<name,date,type,keyword>>``; NULL when none."""
     c = F.col(text) if isinstance(text, str) else text
-    # from_json alone would also take a lone object, single quotes and text after the array
-    return F.when(is_whole_json(c, "["), F.from_json(c, POPUP_ARRAY))
+    return parse_json(c, POPUP_ARRAY)
 
 
 def earliest_start(arr: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 # Unicode-aware whitespace class for Java regexes (covers U+3000 and U+00A0).
 UNICODE_SPACE = r"(?U)\s"
@@ -87,18 +88,14 @@ def apply_defaults(df, empty_if_missing: tuple[str, ...] = (), null_if_empty: tu
     return df.withColumns(changes) if changes else df
 
 
-def is_whole_json(text: Column, opening: str) -> Column:
-    """True when the text is one strict JSON value that starts with ``opening``: ``{`` or ``[``.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Put into brackets, text with anything after the value either fails to
-    parse or makes a second element.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.coalesce(one & text.rlike(rf"\A[ \t\r\n]*\{opening}"), F.lit(False))
 
+def parse_json(text: Column, schema: DataType) -> Column:
+    """``text`` as ``schema`` when it is one strict JSON value of that kind, else NULL; of a repeated key the last counts.
 
-def json_kind(text: Column, field: str) -> Column:
-    """Kind of a JSON object's field: OBJECT, ARRAY, STRING, ...; NULL when absent."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
-    return F.regexp_extract(kind, r"\A\w+", 0)
+    The value is read inside brackets, followed by a NULL.  Anything after it
+    makes more elements, fewer, or none.
+    """
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
+    return F.when(F.size(inside) == 2, F.get(inside, F.lit(0)))

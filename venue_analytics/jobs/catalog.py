@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venue_analytics.functions.stored_popups import parse_stored_popups
 from venue_analytics.operators import catalog as cat
+from venue_analytics.operators import nearby
 from venue_analytics.plans.snapshots import publish, read_version
 from venue_analytics.session import new_work_dir
 from venue_analytics.sources.exports import export_json_lines
@@ -142,3 +143,8 @@ def venue_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_venue_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venues submitted more than once under different ids."""
     return cat.duplicate_venue_submissions(read_table(spark, data_dir, "buildings"))
+
+
+def nearby_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every venue with a position, the five nearest others."""
+    return nearby.nearby_venues(read_table(spark, data_dir, "buildings"))

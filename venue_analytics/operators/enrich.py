@@ -12,6 +12,9 @@ one exists.
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,14 +85,23 @@ def building_register_enrichment(buildings: DataFrame, register: DataFrame) -> D
     return per_building.join(register.select(*codes, "record"), codes).select("_id", *codes, "record")
 
 
-# An XML declaration (if any) and the first element with its closing tag.
-_FIRST_ELEMENT = r"(?s)\A\s*(?:<\?xml.*?\?>\s*)?<([\w:.-]+)[^>]*>.*?</\1\s*>\s*"
+def _parses(xml: str | None) -> bool:
+    try:
+        ElementTree.fromstring(xml or "")
+    except ElementTree.ParseError:
+        return False
+    return True
+
+
+@F.pandas_udf(T.BooleanType())
+def is_well_formed(xml: pd.Series) -> pd.Series:
+    """Whether each text is one well-formed XML document; Spark's own reader stops after the first element."""
+    return xml.map(_parses, na_action=None).astype(bool)
 
 
 def parse_area_record(xml: Column) -> Column:
     """The feed record's level, population range and time; all NULL when the XML is not well-formed."""
-    nothing_after = F.regexp_replace(xml, _FIRST_ELEMENT, "") == F.lit("")
-    return F.when(nothing_after, F.from_xml(xml, AREA_RECORD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}))
+    return F.when(is_well_formed(xml), F.from_xml(xml, AREA_RECORD, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}))
 
 
 def area_population_lookup(inquiries: DataFrame, feed: DataFrame, k: int = 5) -> DataFrame:

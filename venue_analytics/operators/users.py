@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venue_analytics.functions.periods import utc_date
-from venue_analytics.functions.text import apply_defaults, json_kind
+from venue_analytics.functions.text import apply_defaults
 from venue_analytics.operators.changes import assign_ids, latest_per_key, max_id
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import SCHEMAS
@@ -75,7 +75,7 @@ def removal_targets(requests: DataFrame, users: DataFrame, protected: tuple[int,
 
 def nickname_checks(classified: DataFrame, users: DataFrame) -> DataFrame:
     """Whether each requested nickname (a text) is free of every user's nickname, ignoring case."""
-    asks = rq.accepted(classified, rq.NICKNAME_CHECK).where(json_kind(F.col("body"), "nickname") == F.lit("STRING")).select("seq", rq.body_field("nickname").alias("nickname"))
+    asks = rq.accepted(classified, rq.NICKNAME_CHECK).where(F.schema_of_variant(F.col("typed")["nickname"]) == F.lit("STRING")).select("seq", rq.body_field("nickname").alias("nickname"))
     taken = (users.where(F.col("nickname").isNotNull()).select(F.lower("nickname").alias("__key")).distinct()
              .withColumn("__taken", F.lit(True)))
     out = asks.withColumn("__key", F.lower("nickname")).join(taken, "__key", "left")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venue_analytics.functions.text import is_whole_json, json_kind
+from venue_analytics.functions.text import parse_json
 
 ADMIN_SAVE_BUILDING = "POST /admin/save/building"
 USER_SAVE_BUILDING = "POST /user/save/building"
@@ -92,7 +92,10 @@ ROUTES: dict[str, RouteSpec] = {
 BODY_FIELDS = sorted({f for spec in ROUTES.values() for f in spec.text + spec.ids})
 BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in BODY_FIELDS])
 ID_FIELDS = sorted({f for spec in ROUTES.values() for f in spec.ids})
-_ID_SCHEMA = T.StructType([T.StructField(f, T.LongType(), True) for f in ID_FIELDS])
+# what the text of a field no longer shows: JSON integers, objects, and the kind of a nickname
+_TYPED_SCHEMA = T.StructType([
+    *[T.StructField(f, T.LongType()) for f in ID_FIELDS], T.StructField("response", T.StructType([T.StructField("email", T.StringType())])),
+    T.StructField("properties", T.StructType([T.StructField("nickname", T.StringType())])), T.StructField("nickname", T.VariantType())])
 
 _DIGITS = r"\A[0-9]+\z"
 
@@ -105,7 +108,7 @@ def body_field(name: str) -> Column:
 def id_value(name: str) -> Column:
     """An id field as bigint when it is a JSON integer or ASCII digit text, else NULL."""
     text = body_field(name)
-    return F.coalesce(F.col("ids")[name], F.when(text.rlike(_DIGITS), text.try_cast("long")))
+    return F.coalesce(F.col("typed")[name], F.when(text.rlike(_DIGITS), text.try_cast("long")))
 
 
 def id_is_valid(name: str) -> Column:
@@ -126,7 +129,7 @@ def _reason() -> Column:
     route, user, body = F.col("route"), F.col("userId"), F.col("body")
     needs_user = [r for r, s in ROUTES.items() if s.needs_user]
     no_user = _route_is(needs_user) & user.isNull()
-    malformed = F.when(body.isNull(), route != F.lit(USER_REMOVE)).otherwise(~F.col("__obj"))
+    malformed = F.when(body.isNull(), route != F.lit(USER_REMOVE)).otherwise(F.col("f").isNull())
     missing = F.lit(False)
     for r, spec in ROUTES.items():
         if spec.required:
@@ -135,8 +138,8 @@ def _reason() -> Column:
                 absent = absent | body_field(name).isNull()
             missing = missing | (_route_is(r) & absent)
     provider = body_field("provider")
-    profile_ok = (((provider == F.lit("naver")) & (json_kind(body, "response") == F.lit("OBJECT")))
-                  | ((provider == F.lit("kakao")) & (json_kind(body, "properties") == F.lit("OBJECT"))))
+    profile_ok = (((provider == F.lit("naver")) & F.col("typed")["response"].isNotNull())
+                  | ((provider == F.lit("kakao")) & F.col("typed")["properties"].isNotNull()))
     missing = missing | (_route_is(OAUTH_CALLBACK) & ~F.coalesce(profile_ok, F.lit(False)))
     bad_id = F.lit(False)
     for r, spec in ROUTES.items():
@@ -160,19 +163,16 @@ def _reason() -> Column:
 def classify(requests: DataFrame, routes: tuple[str, ...] | str | None = None, dedup: bool = True) -> DataFrame:
     """Parse bodies and give every request ``status`` and ``reason``.
 
-    Adds ``f`` (the body as a struct of text fields) and ``ids`` (its JSON integers among the id fields).  ``routes`` keeps only
+    Adds ``f`` (the body as a struct of text fields) and ``typed`` (the fields whose JSON type matters).  ``routes`` keeps only
     those routes (the filter reaches the Parquet scan, and copies share their
     route, so filtering before de-duplication is safe).  With ``dedup`` the
     copies sharing a ``seq`` are reduced first.
     """
     df = requests if routes is None else requests.where(_route_is(routes))
     df = distinct_requests(df) if dedup else df
-    df = (df.withColumn("__obj", is_whole_json(F.col("body"), "{"))
-          .withColumn("f", F.when(F.col("__obj"), F.from_json(F.col("body"), BODY_SCHEMA)))
-          .withColumn("ids", F.when(F.col("__obj"), F.from_json(F.col("body"), _ID_SCHEMA))))
+    df = df.withColumn("f", parse_json(F.col("body"), BODY_SCHEMA)).withColumn("typed", F.from_json("body", _TYPED_SCHEMA))
     df = df.withColumn("reason", _reason())
-    return (df.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
-            .drop("__obj"))
+    return df.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
 
 
 def verdicts(classified: DataFrame) -> DataFrame:
