@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,45 @@ def test_a_replay_split_anywhere_equals_a_single_one(spark, tmp_path):
         for table in LOG_TABLES:
             assert spark_rows(read_version(spark, resumed, table)) == spark_rows(read_version(spark, whole, table)), (cut, table)
     assert sorted(r["_id"] for r in read_version(spark, whole, "users").collect()) == [1, 2, 4]
+
+
+def plain_sign_ups(users, log):
+    """Accounts left after a request-by-request replay: {_id: (email, name)}."""
+    accounts, last = {i: (f"u{i}@x", "u") for i in users}, max(users)
+    for _, route, user, body in log:
+        if route == rq.OAUTH_CALLBACK:
+            email = body["response"]["email"]
+            if all(known.lower() != email.lower() for known, _ in accounts.values()):
+                last += 1
+                accounts[last] = (email, body["response"]["name"])
+        elif route == rq.USER_REMOVE and user != 1:
+            accounts.pop(user, None)
+        elif route == rq.DELETE:
+            accounts.pop(body["id"], None)
+    return accounts
+
+
+def test_accounts_that_leave_and_return_any_number_of_times(spark, tmp_path):
+    draw, log = random.Random(11), []
+    for seq in range(1, 61):
+        kind = draw.random()
+        if kind < 0.5:
+            email = f"{draw.choice('uU')}{draw.randint(1, 9)}@x"
+            log.append((seq, rq.OAUTH_CALLBACK, None, {"provider": "naver", "response": {"name": f"n{seq}", "email": email}}))
+        elif kind < 0.9:
+            log.append((seq, rq.USER_REMOVE, draw.randint(1, 4 + seq // 3), None))
+        else:
+            log.append((seq, rq.DELETE, None, {"tableType": "user", "id": draw.randint(1, 20)}))
+    data = str(tmp_path / "data")
+    for name in LOG_TABLES:
+        rows = [(i, "u", f"u{i}@x", *[None] * 4, "USER", *[None] * 5) for i in (1, 2, 3)] if name == "users" else []
+        write_table(_frame(spark, name, rows), data, name)
+    requests = spark.createDataFrame([(s, TS, r, u, None if b is None else json.dumps(b), None) for s, r, u, b in log],
+                                     SCHEMAS["requests"])
+    expected = plain_sign_ups((1, 2, 3), log)
+    for cuts in ([], [31]):
+        root = str(tmp_path / f"cut{len(cuts)}")
+        for cut in [*cuts, 60]:
+            version = replay_into(spark, data, root, requests.where(F.col("seq") <= cut))
+        got = {r["_id"]: (r["email"], r["name"]) for r in read_version(spark, version, "users").collect()}
+        assert got == expected, cuts

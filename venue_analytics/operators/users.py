@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,67 +106,69 @@ def login_profiles(classified: DataFrame) -> DataFrame:
 NEVER = 2 ** 62  # removal seq of an account that is never removed
 
 
-def login_matches(profiles: DataFrame, users: DataFrame, removed_at: DataFrame | None = None) -> DataFrame:
-    """For each login (seq, __key), the lowest-id account with that email alive at the login's seq.
+def _keyed_logins(classified: DataFrame) -> DataFrame:
+    return login_profiles(classified).where(F.col("email").isNotNull()).withColumn("__key", F.lower("email"))
 
-    ``removed_at`` (``_id``, ``__deleted``) gives the seq at which accounts
-    were removed.  Per email, only accounts whose removal seq exceeds every
-    lower id's ("records") can ever be the answer; their removal seqs rise
-    with their ids, so each login takes the next record after its seq in one
-    ordered running pass per email: an as-of lookup, with no login-account
-    pairs.
-    """
-    accounts = users.where(F.col("email").isNotNull()).select("_id", "role", F.lower("email").alias("__key"))
-    if removed_at is None:
-        # nothing is removed: the answer is each email's lowest id, a map-side aggregate
-        firsts = accounts.groupBy("__key").agg(F.min("_id").alias("__uid"), F.min_by("role", "_id").alias("__role"))
-        return profiles.select("seq", "__key").join(firsts, "__key", "left").select("seq", "__uid", "__role")
-    accounts = accounts.join(removed_at, "_id", "left")
-    accounts = accounts.withColumn("__until", F.coalesce("__deleted", F.lit(NEVER).cast("long")))
-    by_id = Window.partitionBy("__key").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
-    records = accounts.withColumn("__prev", F.max("__until").over(by_id)).where(
-        F.col("__prev").isNull() | (F.col("__until") > F.col("__prev")))
-    events = records.select("__key", F.col("__until").alias("__t"), F.lit(1).alias("__kind"), "_id", "role",
-                            F.lit(None).cast("long").alias("seq")).unionByName(
-        profiles.select("__key", F.col("seq").alias("__t"), F.lit(0).alias("__kind"),
-                        F.lit(None).cast("long").alias("_id"), F.lit(None).cast("string").alias("role"), "seq"))
-    # walking back from the latest time, the last record seen is the next one after each login
-    # (a running frame: linear, unlike a frame that reaches to the end of the group)
-    back = (Window.partitionBy("__key").orderBy(F.col("__t").desc(), F.col("__kind").desc())
-            .rowsBetween(Window.unboundedPreceding, 0))
-    found = events.withColumn("__uid", F.last("_id", ignorenulls=True).over(back)) \
-        .withColumn("__role", F.last("role", ignorenulls=True).over(back))
-    return found.where(F.col("__kind") == 0).select("seq", "__uid", "__role")
-
-
-def oauth_logins(classified: DataFrame, users: DataFrame, removed_at: DataFrame | None = None, issued: int = 0
-                 ) -> tuple[DataFrame, DataFrame]:
+
+def _guests(logins: DataFrame, *more: str) -> DataFrame:
+    """User rows of new guests from the logins that created them (``_id``, name, email, img)."""
+    unknown = [c for c in _user_columns() if c not in ("_id", "name", "email", "img", "role")]
+    return logins.select("_id", "name", "email", "img", F.lit("GUEST").alias("role"),
+                         *[F.lit(None).cast("string").alias(c) for c in unknown], *more)
+
+
+def oauth_logins(classified: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Match logins to accounts by email ignoring case; register unseen emails as guests.
 
-    Returns (one row per accepted login, new GUEST user rows).  The first
-    match is the lowest ``_id`` (alive at the login, when ``removed_at`` is
-    given).  New ids follow the first unmatched login's seq of each email.
+    Returns (one row per accepted login, new GUEST user rows).  The match is
+    the lowest ``_id``.  New ids follow the first unmatched login's seq of
+    each email.
     """
-    profiles = login_profiles(classified).where(F.col("email").isNotNull()).withColumn("__key", F.lower("email"))
-    matched = profiles.join(login_matches(profiles, users, removed_at), "seq")
+    accounts = (users.where(F.col("email").isNotNull()).groupBy(F.lower("email").alias("__key"))
+                .agg(F.min("_id").alias("__uid"), F.min_by("role", "_id").alias("__role")))
+    matched = _keyed_logins(classified).join(accounts, "__key", "left")
     unseen = matched.where(F.col("__uid").isNull())
     firsts = unseen.groupBy("__key").agg(F.min_by(F.struct("seq", "name", "email", "img"), F.col("seq")).alias("v"))
-    firsts = firsts.select("__key", F.col("v.seq").alias("seq"), F.col("v.name").alias("name"),
-                           F.col("v.email").alias("email"), F.col("v.img").alias("img"))
-    new_ids = assign_ids(firsts, max_id(users, issued=issued))
-    new_users = new_ids.select("_id", "name", "email", "img", *[F.lit(None).cast("string").alias(c)
-                                                                  for c in ("phone", "sex", "age")],
-                               F.lit("GUEST").alias("role"),
-                               *[F.lit(None).cast("string").alias(c) for c in
-                                 ("nickname", "company", "brand", "tag", "description")])
-    resolved = matched.join(new_ids.select("__key", F.col("_id").alias("__new"), F.col("seq").alias("__first")),
-                            "__key", "left")
+    new_ids = assign_ids(firsts.select("__key", "v.*"), max_id(users))
+    resolved = matched.join(new_ids.select("__key", F.col("_id").alias("__new")), "__key", "left")
     rows = resolved.select(
         "seq", "provider", "email", "email_is_synthetic",
         F.coalesce("__uid", "__new").alias("userId"),
         F.when(F.col("__uid").isNotNull(), F.col("__role")).otherwise(F.lit("GUEST")).alias("role"),
         F.col("__uid").isNull().alias("is_new"))
-    return rows, new_users
+    return rows, _guests(new_ids)
+
+
+def sign_ups(classified: DataFrame, users: DataFrame, removals: DataFrame, issued: int = 0) -> DataFrame:
+    """Every account that logins create while accounts come and go, with the seq of its login (``__created``).
+
+    A login creates an account when no account of its email is left.
+    ``removals`` (``_id``, ``seq``) lists all removals, and may name accounts
+    created here.  Ids are given in order of ``seq``, so one more account
+    changes which later ones a removal hits.  Each round gives ids to the
+    accounts known so far, sees which of these go, and finds the next login of
+    their emails.  The accounts up to the first wrong one are right and stay so, and
+    rounds end when nothing changes.
+    """
+    gone = removals.groupBy("_id").agg(F.min("seq").alias("__until"))
+    free = (users.where(F.col("email").isNotNull()).select("_id", F.lower("email").alias("__key")).join(gone, "_id", "left")
+            .groupBy("__key").agg(F.max(F.coalesce("__until", F.lit(NEVER))).alias("__free")))
+    open_ = _keyed_logins(classified).join(free, "__key", "left").where(F.col("seq") > F.coalesce("__free", F.lit(-1)))
+    open_ = open_.select("__key", "seq", "name", "email", "img").checkpoint(eager=True)
+    base = max_id(users, issued=issued)
+    firsts = open_.groupBy("__key").agg(F.min("seq").alias("seq"))
+    created = assign_ids(firsts, base).checkpoint(eager=True)
+    while True:
+        ended = (created.join(removals.withColumnRenamed("seq", "__gone"), "_id").where(F.col("__gone") > F.col("seq"))
+                 .groupBy("__key", "_id").agg(F.min("__gone").alias("__until")))
+        again = (ended.join(open_.select("__key", "seq"), "__key").where(F.col("seq") > F.col("__until"))
+                 .groupBy("__key", "_id").agg(F.min("seq").alias("seq")))
+        following = assign_ids(firsts.unionByName(again.select("__key", "seq")).distinct(), base).checkpoint(eager=True)
+        before, after = created.alias("before"), following.alias("after")
+        if before.join(after, "_id", "full").where(~F.col("before.seq").eqNullSafe(F.col("after.seq"))).isEmpty():
+            break
+        created = following
+    return _guests(created.select("_id", "seq").join(open_.drop("__key"), "seq").withColumnRenamed("seq", "__created"), "__created")
 
 
 def login_rejections(classified: DataFrame) -> DataFrame:

@@ -42,12 +42,20 @@ def _after_creation(seq: Column, created: Column) -> Column:
     return seq > F.coalesce(created, F.lit(-1))
 
 
-def _deletes(classified: DataFrame, table: str) -> DataFrame:
+def _delete_requests(classified: DataFrame, table: str) -> DataFrame:
+    """_id and seq of every accepted deletion from ``table``."""
     mapping = F.create_map(*[F.lit(x) for kv in rq.DELETE_TABLES.items() for x in kv])
     dels = rq.accepted(classified, rq.DELETE).select(
         "seq", mapping[rq.body_field("tableType")].alias("table"), rq.id_value("id").alias("_id"))
-    return (dels.where((F.col("table") == F.lit(table)) & F.col("_id").isNotNull())
-            .groupBy("_id").agg(F.max("seq").alias("__deleted"), F.min("seq").alias("__first")))
+    return dels.where((F.col("table") == F.lit(table)) & F.col("_id").isNotNull()).select("_id", "seq")
+
+
+def _first_and_last(deletions: DataFrame) -> DataFrame:
+    return deletions.groupBy("_id").agg(F.max("seq").alias("__deleted"), F.min("seq").alias("__first"))
+
+
+def _deletes(classified: DataFrame, table: str) -> DataFrame:
+    return _first_and_last(_delete_requests(classified, table))
 
 
 def _apply_deletes(rows: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -77,21 +85,17 @@ def _buildings(classified: DataFrame, buildings: DataFrame, subs: DataFrame) ->
 
 
 def _removals(classified: DataFrame) -> DataFrame:
-    """Per account, its first and last removal: own requests (never the protected one) and admin deletes."""
-    asked = (classified.where((F.col("route") == F.lit(rq.USER_REMOVE)) & F.col("userId").isNotNull()
-                              & ~F.col("userId").isin(*us.PROTECTED_USER_IDS))
-             .groupBy(F.col("userId").alias("_id")).agg(F.max("seq").alias("__deleted"), F.min("seq").alias("__first")))
-    return asked.unionByName(_deletes(classified, "users")).groupBy("_id").agg(
-        F.max("__deleted").alias("__deleted"), F.min("__first").alias("__first"))
+    """Every removal of an account: own requests (never the protected one) and admin deletes."""
+    asked = classified.where((F.col("route") == F.lit(rq.USER_REMOVE)) & F.col("userId").isNotNull()
+                             & ~F.col("userId").isin(*us.PROTECTED_USER_IDS)).select(F.col("userId").alias("_id"), "seq")
+    return asked.unionByName(_delete_requests(classified, "users"))
 
 
 def _users(classified: DataFrame, users: DataFrame, issued: int) -> tuple[DataFrame, DataFrame]:
     """The next users table, and the accounts that logins created (removed ones included)."""
     removals = _removals(classified)
-    gone = removals.select("_id", F.col("__first").alias("__deleted"))
-    logins, new_users = us.oauth_logins(classified, users, removed_at=gone, issued=issued)
-    firsts = logins.where("is_new").groupBy(F.col("userId").alias("_id")).agg(F.min("seq").alias(CREATED))
-    base = _existing(users).unionByName(new_users.join(firsts, "_id"))
+    new_users = us.sign_ups(classified, users, removals, issued).checkpoint(eager=True)
+    base = _existing(users).unionByName(new_users)
     alive = base.select(F.col("_id").alias("userId"), F.col(CREATED).alias("__born"))
     f = rq.body_field
     edits = rq.accepted(classified, rq.USER_INFO).join(alive, "userId").where(
@@ -120,7 +124,7 @@ def _users(classified: DataFrame, users: DataFrame, issued: int) -> tuple[DataFr
         else:
             cols.append(F.col(c) if c == "_id" else F.col(f"u.{c}"))
     updated = joined.select(*cols, F.col(f"u.{CREATED}").alias(CREATED))
-    return _apply_deletes(updated, removals), new_users
+    return _apply_deletes(updated, _first_and_last(removals)), new_users
 
 
 def replay(tables: dict[str, DataFrame], requests: DataFrame, since_seq: int | None = None,
