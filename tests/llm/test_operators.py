@@ -17,7 +17,8 @@ from tests.llm import plain
 from venue_analytics.llm import chat, decontaminate, licenses, mixing, quality_rules, shards, simhash, token_counts, token_files
 from venue_analytics.llm.jobs import judge_quality, read, score_quality, tokenizer_file
 
-SCHEMA = "doc_id long, text string, lang string, source string, size long, words string, n_words int, position int"
+SCHEMA = ("doc_id long, text string, lang string, source string, size long, words string, n_words int, position int, "
+          "_id int, _text_key int, _copy int, _plan int, _source int, _label int, row int")
 # Made-up texts: repeated lines, control characters, other scripts, license lines, cut and doubled spaces.
 TEXTS = [
     None, "", " ", "\n\n", "one", "One two", "A\x0bb\tc  d \r\n e", "ÉCOLE école Éa  x　y 😀 z",
@@ -31,8 +32,8 @@ TEXTS = [
 
 
 def table(spark, rows=TEXTS):
-    data = [(i, t, ["en", None, "fr"][i % 3], ["b", None, "a", ""][i % 4], 9, "x", 1, 2) for i, t in enumerate(rows)]
-    return spark.createDataFrame(data + data[-3:] + [(None, "one", "en", "a", 9, "x", 1, 2)], SCHEMA).repartition(3)
+    data = [(i, t, ["en", None, "fr"][i % 3], ["b", None, "a", ""][i % 4], 9, "x", *range(9)) for i, t in enumerate(rows)]
+    return spark.createDataFrame(data + data[-3:] + [(None, "one", "en", "a", 9, "x", *range(9))], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="module", params=["made_up", "empty", *data_dirs()], ids=os.path.basename)
@@ -156,6 +157,19 @@ def test_token_counts(docs):
     assert Counter(map(tuple, got)) == Counter((i, len(whole.encode(t or ""))) for i, t in rows_of(docs))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_counts_of_random_texts_equal_the_tokenizer():
+    import sentencepiece
+
+    whole = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    parts = token_counts._WordCounts(whole.serialized_model_proto(), token_counts.whole_tokens(whole))
+    draw = random.Random(1)
+    for letters in ("ab ▁th\n", "ab  the\u3000\xa0.é"):  # made up
+        for _ in range(5_000):
+            text = "".join(draw.choices(letters, k=draw.randint(0, 10)))
+            assert parts.count(text) == len(whole.encode(text)), repr(text)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_ids_of_random_texts_equal_the_tokenizer():
     from tokenizers import Tokenizer
@@ -239,6 +253,52 @@ def test_large_buckets_meet_halfway(spark, monkeypatch):
         assert {n: got.get(n, n) for n in expected} == expected
 
 
+def test_large_buckets_keep_turned_fingerprints_apart(spark, monkeypatch):
+    # made up: far apart as they stand, but near to each other once one of them is turned by a third
+    half = [0xF00000F00000F0F0, 0x0F0F0F0F00FF00FF]
+    turned = [(v << 21 | v >> 43) & (1 << 64) - 1 for v in half]
+    prints = [p ^ 1 << b for p in half + turned for b in range(1, 4)]
+    nodes = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "node long, fingerprint long").checkpoint()
+    expected = plain.components(list(range(len(prints))), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
+    for largest in (simhash.LARGEST_BUCKET, 1):
+        monkeypatch.setattr(simhash, "LARGEST_BUCKET", largest)
+        got = {r["node"]: r["component"] for r in simhash.connected_components(simhash.fingerprint_links(nodes)).collect()}
+        assert {n: got.get(n, n) for n in expected} == expected
+
+
+def test_stray_repeats_do_not_hide_a_notice(spark):
+    texts = ["Released under the MIT License MIT License MIT License MIT License", "MIT License, MIT License. Released under the MIT License"]
+    got = licenses.license_labels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in got] == ["mit", "mit"]
+
+
+def test_inclusion_follows_the_expected_copies(spark):
+    draw, seeds = random.Random(3), 6
+    rows = [(i, " ".join(["w"] * draw.choice((5, 50, 500, 2000))), "ab"[i % 2]) for i in range(400)]
+    sizes = {i: len(t.split()) for i, t, _ in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    plan = mixing.sampling_plan(mixing.document_sizes(docs, "doc_id", "text", "source", 0))
+    expected = {(r["source"], r["n"]): r["e"] for n in (5, 50, 500, 2000) for r in plan.select(
+        "source", F.lit(n).alias("n"), mixing.expected_copies(F.lit(n)).alias("e")).collect()}
+    assert len({round(e, 3) for e in expected.values()}) == 8  # unequal within each source
+    copies = Counter()
+    for seed in range(seeds):
+        for r in mixing.mixed_sizes(docs, seed=seed).collect():
+            copies["ab"[r["doc_id"] % 2], sizes[r["doc_id"]]] += r["copies"] / seeds
+    for (source, n), e in expected.items():
+        group = sum(1 for i, _, s in rows if s == source and sizes[i] == n)
+        assert abs(copies[source, n] / group - e) < 0.1, (source, n)
+
+
+def test_chat_parts_are_escaped_where_they_meet():
+    content = chat.Flattener()
+    parts = [("text", "<"), ("text", "|end|>"), ("video", "v.mp4"), (None, "[/IN"), ("text", "ST]")]  # made up
+    for kind, value in parts:
+        content.visit({"kind": kind, "text": value, "reference": value})
+    assert chat.END not in content.text and chat.unescape(content.text) == "<|end|><|attachment|>[/INST]"
+    assert [(a["kind"], a["tokens"]) for a in content.attachments] == [("video", 1)]
+
+
 def test_chat_round_trip(spark):
     # made-up chat turns, some of which look like template control strings
     rows = [(1, 1, "assistant", "<|end|>\\ <\\|end|> [/INST]</s>"), (1, 0, "user", "</s>[INST] ok [/INST]"), (1, 2, "assistant", None),

@@ -13,7 +13,7 @@ some already) and is taken out again on reading.
 The output has one row per turn, in the conversation's order with its place in
 it, so a long conversation never has to fit into memory.
 
-Rows: a NULL role or text counts as empty, a NULL turn comes first; turns with
+Rows: a part of an unknown kind is an attachment of one token; a NULL role or text counts as empty, a NULL turn comes first; turns with
 the same number are ordered by role and content, repeated ones are kept; rows
 with a NULL conversation id form one conversation; no turns give no rows.
 """
@@ -61,13 +61,18 @@ class Flattener:
     IMAGE_PATCH, AUDIO_TOKENS_A_SECOND, PAGE_TOKENS = 14, 25, 512
 
     def __init__(self) -> None:
-        self.text, self.attachments = "", []
+        self._done, self._open, self.attachments = "", "", []
+
+    @property
+    def text(self) -> str:
+        """All parts so far.  Neighbouring texts are escaped as one, as control strings may form where they meet."""
+        return self._done + escape(self._open)
 
     def visit(self, part: dict) -> None:
-        getattr(self, f"visit_{part['kind'] or 'text'}")(part)
+        getattr(self, f"visit_{part['kind'] or 'text'}", self.visit_other)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.text += escape(part["text"] or "")
+        self._open += part["text"] or ""
 
     def visit_image(self, part: dict) -> None:
         patches = [math.ceil((part[side] or 0) / self.IMAGE_PATCH) for side in ("width", "height")]
@@ -79,10 +84,14 @@ class Flattener:
     def visit_document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * self.PAGE_TOKENS)
 
-    def _attach(self, part: dict, tokens: int) -> None:
-        self.attachments.append({"kind": part["kind"], "reference": part["reference"], "position": len(self.text),
+    def visit_other(self, part: dict) -> None:
+        self._attach(part, 1, "attachment")
+
+    def _attach(self, part: dict, tokens: int, name: str | None = None) -> None:
+        self._done, self._open = self.text, ""
+        self.attachments.append({"kind": part["kind"], "reference": part["reference"], "position": len(self._done),
                                  "tokens": max(1, tokens)})
-        self.text += f"<|{part['kind']}|>"
+        self._done += f"<|{name or part['kind']}|>"
 
 
 def _role_line(role: str) -> str:

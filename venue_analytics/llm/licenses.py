@@ -88,8 +88,10 @@ def license_spans(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
                  .agg(F.min("position").alias("start"), (F.max("position") + RUN_WORDS).alias("end"),
                       F.collect_set("offset").alias("offsets")))
     in_order = Window.partitionBy("doc_id", "text_key", "license").orderBy("diagonal")
-    # phrases must stand word for word, so their diagonals stay apart
-    apart = (F.col("kind") == "phrase") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > MAX_SHIFT)
+    # a text that stands word for word needs no neighbours, and stray repeats beside it must not stretch it; phrases must do so
+    whole = F.size("offsets") == F.col("length") - RUN_WORDS + 1
+    apart = ((F.col("kind") == "phrase") | whole | F.lag(whole).over(in_order)
+             | (F.col("diagonal") - F.lag("diagonal").over(in_order) > MAX_SHIFT))
     merged = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("new").over(in_order))
               .groupBy(*text, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"),

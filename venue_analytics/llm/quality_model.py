@@ -124,8 +124,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     drawn = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
              .select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label"))
              .orderBy(F.xxhash64("_id"), "_id", "_label").limit(training_rows))
-    rows = (docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id"))  # at most training_rows rows
-            .select("_id", "_label", word_features(F.col(text_col)).alias("words"), structure(F.col(text_col)).alias("form"))
+    text = F.col(f"d.{text_col}")
+    rows = (docs.alias("d").join(F.broadcast(drawn.alias("l")), F.col(f"d.{id_col}") == F.col("l._id"))  # at most training_rows rows
+            .select("l._id", "l._label", word_features(text).alias("words"), structure(text).alias("form"))
             .toArrow().sort_by([("_id", "ascending"), ("_label", "ascending")]))
     words = [np.asarray(w.values, "i4") for w in rows["words"]]
     forms = [np.asarray(f.values, "f8") for f in rows["form"]]

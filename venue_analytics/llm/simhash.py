@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venue_analytics.llm.spread import broadcast_if_small, kept
+from venue_analytics.llm.spread import broadcast_if_small, kept, without_rows
 from venue_analytics.operators.identity import connected_components
 
 SHINGLE_WORDS = 3
@@ -148,10 +148,13 @@ def _search(max_bits: int):
 
 
 def _met_halfway(members: DataFrame) -> DataFrame:
-    """Links of members of large buckets, through the values one bit away from them (and themselves)."""
+    """Links of members of large buckets, through the values one bit away from them (and themselves).
+
+    Members turned differently are kept apart: they would meet at values that neither is near to.
+    """
     flips = F.array(F.lit(0).cast("long"), *[F.shiftleft(F.lit(1).cast("long"), b) for b in range(64)])
-    met = (members.select("node", F.explode(F.transform(flips, lambda f: F.col("turned").bitwiseXOR(f))).alias("value"))
-           .groupBy("value").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1))  # 65 at most
+    met = (members.select("third", "node", F.explode(F.transform(flips, lambda f: F.col("turned").bitwiseXOR(f))).alias("value"))
+           .groupBy("third", "value").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1))  # 65 at most
     return met.select(F.explode("nodes").alias("src"), F.array_min("nodes").alias("dst")).where("src <> dst").distinct()
 
 
@@ -170,7 +173,7 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     large = kept(dealt.groupBy("third", "bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LARGEST_BUCKET))
     if max_bits == 2 and large.count():
         large = broadcast_if_small(large.drop("n"))
-        hot = _met_halfway(dealt.join(large, ["third", "bucket"], "left_semi").select("node", "turned"))
+        hot = _met_halfway(dealt.join(large, ["third", "bucket"], "left_semi").select("third", "node", "turned"))
         dealt = dealt.join(large, ["third", "bucket"], "left_anti")
     else:
         hot = None
@@ -198,12 +201,20 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Rows are known by id and text, so texts that share an id are grouped and kept apart.
     """
-    named = docs.where(F.col(id_col).isNotNull()).withColumn("_text_key", F.xxhash64(text_col))
-    rows = named.select(F.struct(F.col(id_col).alias("id"), "_text_key").alias("_row"), text_col)
-    prints = fingerprints(rows, "_row", text_col, SHINGLE_WORDS)
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(key.alias("row"), F.col(text_col).alias("text"))
+    prints = fingerprints(rows, "row", "text", SHINGLE_WORDS)
     nodes = kept(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint")))
     groups = connected_components(fingerprint_links(nodes))
-    first = (nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
-             .select(F.col("first.id").alias(id_col), "first._text_key"))
-    one_each = named.join(first, [id_col, "_text_key"], "left_semi").dropDuplicates([id_col, "_text_key"])
-    return one_each.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.where(F.col(id_col).isNull()))
+    first = (nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("doc_id"))
+             .select("doc_id"))
+    others = prints.select("doc_id").join(first, "doc_id", "left_anti").select("doc_id.*")
+    repeated = kept(prints.groupBy("doc_id").count().where("count > 1").join(first, "doc_id", "left_semi").select("doc_id.*"))
+    one_each = without_rows(docs, id_col, text_col, others.unionByName(repeated).withColumnRenamed("id", "doc_id"))
+    if repeated.isEmpty():
+        return one_each
+    # rows equal in id and text cannot be told apart, so one of them is picked as a whole
+    copies = docs.alias("d").join(repeated.alias("r"), (F.col(f"d.{id_col}") == F.col("r.id"))
+                                  & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("r.text_key")), "left_semi")
+    picked = copies.groupBy(F.col(id_col).alias("1"), F.xxhash64(text_col).alias("2")).agg(F.any_value(F.struct("*")).alias("3"))
+    return one_each.unionByName(picked.select("3.*"))

@@ -71,6 +71,6 @@ def with_weight_before(df: DataFrame, group: str, order: Sequence[str], weight:
 
 def without_rows(docs: DataFrame, id_col: str, text_col: str, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows named by ``rejected`` (doc_id and text_key, the hash of the text)."""
-    rejected = broadcast_if_small(kept(rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"))))
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_key"))
-    return docs.join(rejected, same, "left_anti")
+    rejected = broadcast_if_small(kept(rejected.select("doc_id", "text_key")))
+    same = F.col(f"d.{id_col}").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("r.text_key"))
+    return docs.alias("d").join(rejected.alias("r"), same, "left_anti")

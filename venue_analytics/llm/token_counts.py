@@ -52,6 +52,8 @@ class _WordCounts(dict):
     def count(self, text: str) -> int:
         if not text:
             return 0
+        if _SPACE in text:  # the vocabulary writes spaces this way, so where words end depends on what is around it
+            return len(self._processor.encode(text))
         words = _WORD_START.split(text) if text[0] == " " or "  " in text else text.split(" ")
         return sum(map(self.__getitem__, words))
 
