@@ -72,11 +72,12 @@ def test_like_state_stream_equals_batch(spark, tmp_path):
     assert spark_rows(likes.current_like_state(spark, sink)) == spark_rows(expected)
 
 
-def test_like_count_stream_equals_batch(spark):
+def test_like_count_stream_equals_batch(spark, tmp_path):
     stored = spark.createDataFrame(STORED_LIKES, SCHEMAS["building_likes"])
+    likes_stream = _stored_as_stream(spark, stored, tmp_path)
     sink = _run_twice(spark, "like_toggles", [FIRST_DROP, SECOND_DROP], SCHEMAS["like_toggles"],
-                      lambda src, s, c: likes.start_like_count_stream(src, stored, s, c))
-    got = {r.buildingId: r.likes for r in likes.current_likes_per_building(spark, stored, sink).collect()}
+                      lambda src, s, c: likes.start_like_count_stream(src, likes_stream(), s, c))
+    got = {r.buildingId: r.likes for r in likes.current_likes_per_building(spark, sink).collect()}
     batch = {r.buildingId: r.likes for r in
              like_ops.likes_after_toggles(stored, _toggle_df(spark, FIRST_DROP + SECOND_DROP)).collect()}
     # every venue in the stored likes or a counted press appears; venues left without likes show 0
@@ -156,7 +157,7 @@ def test_compacted_streams_equal_batch(spark, tmp_path):
     sinks = {}
     for name, start in [
         ("state", lambda src, s, c: likes.start_pair_state_stream(src, likes_stream(), s, c, compact_every=2)),
-        ("count", lambda src, s, c: likes.start_like_count_stream(src, stored, s, c, compact_every=2)),
+        ("count", lambda src, s, c: likes.start_like_count_stream(src, likes_stream(), s, c, compact_every=2)),
         ("hourly", lambda src, s, c: activity.start_activity_stream(src, s, c, compact_every=2)),
     ]:
         sinks[name] = _run_twice(spark, "like_toggles", drops, SCHEMAS["like_toggles"], start)
@@ -164,7 +165,7 @@ def test_compacted_streams_equal_batch(spark, tmp_path):
     everything = _toggle_df(spark, rows)
     assert spark_rows(likes.current_like_state(spark, sinks["state"])) == \
         spark_rows(like_ops.apply_toggles(stored, everything))
-    counts = {r.buildingId: r.likes for r in likes.current_likes_per_building(spark, stored, sinks["count"]).collect()}
+    counts = {r.buildingId: r.likes for r in likes.current_likes_per_building(spark, sinks["count"]).collect()}
     batch = {r.buildingId: r.likes for r in like_ops.likes_after_toggles(stored, everything).collect()}
     assert counts == {b: batch.get(b, 0) for b in {10, 11, 12, 13, 14}}
     hourly = like_ops.counted_toggles(everything).groupBy(

@@ -33,10 +33,9 @@ def stream_like_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_likes_per_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running like count per venue as toggles stream in; final counts (0 kept)."""
     sink, ckpt = _dirs(spark, "like-count-stream")
-    stored = read_table(spark, data_dir, "building_likes")
-    run_available(lambda: likes.start_like_count_stream(read_stream(spark, data_dir, "like_toggles"), stored, sink,
-                                                        ckpt))
-    return likes.current_likes_per_building(spark, stored, sink)
+    run_available(lambda: likes.start_like_count_stream(
+        read_stream(spark, data_dir, "like_toggles"), read_stream(spark, data_dir, "building_likes"), sink, ckpt))
+    return likes.current_likes_per_building(spark, sink)
 
 
 def hourly_toggle_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,94 +5,64 @@ later batch or after a restart is dropped).  The like state needs only each
 pair's running press count (a JVM streaming aggregation): liked = initial XOR
 odd.  The stored likes are a second stream into the same counts, so they are
 read once and every batch publishes the current state of the pairs it touched.
-Per-venue counts need each pair's state before and after the batch, so that
-stream tags presses with the pair's initial state and folds them with a small
-stateful operator keyed by user, which keeps, per venue the user pressed, one
-bit "liked now", and publishes per-venue deltas.  No late event is dropped because there is no watermark; the
-de-duplication state grows with the number of events, so a RocksDB state store
-is advisable at scale.
+
+Per-venue counts change by the difference between a pair's state before and
+after a batch.  The aggregation therefore counts every row twice: for its pair,
+and for its pair within the batch, named by the time the batch started (kept in
+the checkpoint, so a batch run again has the same).  The first count less the
+second is the state before.  No late event is dropped because there is no
+watermark; state grows with the number of events, so a RocksDB state store is
+advisable at scale.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from venue_analytics.operators.likes import PAIR
 from venue_analytics.streaming.common import COMPACT_EVERY, current_state, maybe_compact, write_batch
 
-TRANSITION_SCHEMA = "userId long, buildingId long, before int, after int"
 PAIR_LOG = T.StructType([T.StructField("userId", T.LongType()), T.StructField("buildingId", T.LongType()),
                          T.StructField("liked", T.IntegerType())])
 DELTA_LOG = T.StructType([T.StructField("buildingId", T.LongType()), T.StructField("delta", T.LongType())])
 
-# Ship this module's state function by value, so executors need no installed package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _stored_and_pressed(toggles: DataFrame, likes: DataFrame) -> DataFrame:
+    """Stored likes and counted presses as rows of one stream."""
+    pressed = toggles.where(F.col("buildingId").isNotNull()).dropDuplicates(["event_id"])
+    return (likes.select(*PAIR, F.lit(0).alias("press"), F.lit(1).alias("stored"))
+            .unionByName(pressed.select(*PAIR, F.lit(1).alias("press"), F.lit(0).alias("stored"))))
 
 
-def _fold_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flip each of the user's pairs once per press in this batch; emit them before and after.
+def pair_press_counts(toggles: DataFrame, likes: DataFrame) -> DataFrame:
+    """Streaming running press count per pair with its initial flag, from two streams (all JVM-side)."""
+    return (_stored_and_pressed(toggles, likes).groupBy(*PAIR)
+            .agg(F.sum("press").alias("presses"), F.max("stored").alias("initial")))
 
-    State is the user's pressed venues (sorted) and whether each is liked
-    now, so a user's presses are handled as one vectorised batch.
-    """
-    venue_parts, initial_parts = [], []
-    for pdf in batches:
-        venue_parts.append(pdf["buildingId"].to_numpy(dtype=np.int64))
-        initial_parts.append(pdf["initial"].to_numpy(dtype=np.int64))
-    pressed = np.concatenate(venue_parts)
-    initial = np.concatenate(initial_parts)
-    venues, inverse, presses = np.unique(pressed, return_inverse=True, return_counts=True)
-    start = np.zeros(len(venues), dtype=np.int64)
-    np.maximum.at(start, inverse, initial)
-    if state.exists:
-        known = np.asarray(state.get[0], dtype=np.int64)
-        liked = np.asarray(state.get[1], dtype=np.int64)
-        pos = np.clip(np.searchsorted(known, venues), 0, max(len(known) - 1, 0))
-        seen = (pos < len(known)) & (known[pos] == venues) if len(known) else np.zeros(len(venues), bool)
-        before = np.where(seen, liked[pos] if len(known) else 0, start)
-    else:
-        known, liked = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        before = start
-    after = before ^ (presses & 1)
-    keep = ~np.isin(known, venues)
-    merged_venues = np.concatenate([known[keep], venues])
-    merged_liked = np.concatenate([liked[keep], after])
-    order = np.argsort(merged_venues, kind="stable")
-    state.update((merged_venues[order].tolist(), merged_liked[order].tolist()))
-    yield pd.DataFrame({"userId": np.full(len(venues), key[0], dtype=np.int64), "buildingId": venues,
-                        "before": before.astype(np.int32), "after": after.astype(np.int32)})
-
-
-def _counted_with_initial(toggles: DataFrame, likes: DataFrame) -> DataFrame:
-    """Counted presses tagged with their pair's initial state; every event id is remembered."""
-    initial = likes.select(*PAIR).distinct().withColumn("initial", F.lit(1))
-    counted = toggles.where(F.col("buildingId").isNotNull()).dropDuplicates(["event_id"])
-    return counted.select("event_id", *PAIR).join(initial, PAIR, "left") \
-        .withColumn("initial", F.coalesce("initial", F.lit(0)))
-
-
-def pair_transitions(toggles: DataFrame, likes: DataFrame) -> DataFrame:
-    """Streaming (userId, buildingId, before, after) for every pair pressed in a batch."""
-    return _counted_with_initial(toggles, likes).groupBy("userId").applyInPandasWithState(
-        _fold_user, TRANSITION_SCHEMA, "venues array<long>, liked array<int>", "update",
-        GroupStateTimeout.NoTimeout)
 
+def pair_counts_by_batch(toggles: DataFrame, likes: DataFrame) -> DataFrame:
+    """Streaming counts per pair: since the start (``batch_time`` NULL) and within each batch."""
+    ever_and_now = F.explode(F.array(F.lit(None).cast("timestamp"), F.current_timestamp()))
+    return (_stored_and_pressed(toggles, likes).withColumn("batch_time", ever_and_now).groupBy(*PAIR, "batch_time")
+            .agg(F.sum("press").alias("presses"), F.sum("stored").alias("stored")))
 
-def pair_press_counts(toggles: DataFrame, likes: DataFrame) -> DataFrame:
-    """Streaming running press count per pair with its initial flag, from two streams (all JVM-side)."""
-    pressed = toggles.where(F.col("buildingId").isNotNull()).dropDuplicates(["event_id"])
-    return (likes.select(*PAIR, F.lit(0).alias("press"), F.lit(1).alias("stored"))
-            .unionByName(pressed.select(*PAIR, F.lit(1).alias("press"), F.lit(0).alias("stored")))
-            .groupBy(*PAIR).agg(F.sum("press").alias("presses"), F.max("stored").alias("initial")))
+
+def pair_transitions(counts: DataFrame) -> DataFrame:
+    """From one batch of ``pair_counts_by_batch``: (userId, buildingId, before, after) of every pair it touched."""
+    def total(column: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(column)).otherwise(0))
+
+    ever, now = F.col("batch_time").isNull(), F.col("batch_time").isNotNull()
+    both = counts.groupBy(*PAIR).agg(
+        total("presses", ever).alias("presses"), total("stored", ever).alias("stored"),
+        total("presses", now).alias("new_presses"), total("stored", now).alias("new_stored"))
+
+    def liked(stored: Column, presses: Column) -> Column:
+        return (((stored > 0).cast("int") + presses) % 2).cast("int")
+
+    return both.select(*PAIR, liked(F.col("stored") - F.col("new_stored"), F.col("presses") - F.col("new_presses"))
+                       .alias("before"), liked(F.col("stored"), F.col("presses")).alias("after"))
 
 
 def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
@@ -118,23 +88,26 @@ def start_pair_state_stream(toggles: DataFrame, likes: DataFrame, sink_root: str
 def start_like_count_stream(toggles: DataFrame, likes: DataFrame, sink_root: str, checkpoint: str,
                             available_now: bool = True,
                             compact_every: int = COMPACT_EVERY):
-    """Run the per-venue count stream; each batch writes changed pairs and per-venue deltas."""
+    """Run the per-venue count stream; each batch writes touched pairs and per-venue deltas.
+
+    ``toggles`` and ``likes`` (the stored likes) are both streams.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        pairs = pair_transitions(batch).persist()
         try:
-            write_batch(batch.select(*PAIR, F.col("after").cast("int").alias("liked")), sink_root, "pairs", batch_id)
-            deltas = batch.groupBy("buildingId").agg(F.sum(F.col("after") - F.col("before")).cast("long")
+            write_batch(pairs.select(*PAIR, F.col("after").alias("liked")), sink_root, "pairs", batch_id)
+            deltas = pairs.groupBy("buildingId").agg(F.sum(F.col("after") - F.col("before")).cast("long")
                                                      .alias("delta"))
             write_batch(deltas, sink_root, "deltas", batch_id)
         finally:
-            batch.unpersist()
+            pairs.unpersist()
         spark = batch.sparkSession
         maybe_compact(spark, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"], batch_id, every=compact_every)
         maybe_compact(spark, sink_root, "deltas", DELTA_LOG, ["buildingId"], ["delta"], batch_id, how="sum",
                       every=compact_every)
 
-    writer = (pair_transitions(toggles, likes).writeStream.outputMode("update").foreachBatch(publish)
+    writer = (pair_counts_by_batch(toggles, likes).writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -145,10 +118,7 @@ def current_like_state(spark: SparkSession, sink_root: str) -> DataFrame:
     return current_state(spark, sink_root, "pairs", PAIR_LOG, PAIR, ["liked"]).where(F.col("liked") == 1).select(*PAIR)
 
 
-def current_likes_per_building(spark: SparkSession, likes: DataFrame, sink_root: str) -> DataFrame:
-    """Likes per venue now: initial distinct likers plus the sum of published deltas (0 kept)."""
-    initial = likes.select(*PAIR).distinct().groupBy("buildingId").agg(F.count(F.lit(1)).alias("initial"))
-    deltas = current_state(spark, sink_root, "deltas", DELTA_LOG, ["buildingId"], ["delta"], how="sum")
-    both = initial.join(deltas, "buildingId", "full")
-    return both.select("buildingId", (F.coalesce("initial", F.lit(0)) + F.coalesce("delta", F.lit(0)))
-                       .cast("long").alias("likes"))
+def current_likes_per_building(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Likes per venue now: the sum of published deltas (0 kept)."""
+    return current_state(spark, sink_root, "deltas", DELTA_LOG, ["buildingId"], ["delta"], how="sum").select(
+        "buildingId", F.col("delta").alias("likes"))
