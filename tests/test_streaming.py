@@ -195,3 +195,22 @@ def test_popup_stream_with_compaction_equals_batch(spark):
     touched = new.select("buildingId").distinct().withColumnRenamed("buildingId", "_id")
     expected = nest_popups(buildings.join(touched, "_id", "left_semi"), everything)
     assert spark_rows(popups.current_refreshed_arrays(spark, sink)) == spark_rows(expected)
+
+
+def test_popup_stream_reads_the_tables_once(spark, tmp_path):
+    """After its first start the stream works from its own store: tables that cannot be read do not disturb it."""
+    buildings = spark.createDataFrame([(i, f"V{i}", None, None, None, True, "art", "", None, None) for i in range(1, 200)],
+                                      SCHEMAS["buildings"])
+    old = spark.createDataFrame([(i, f"p{i}", None, None, None, i % 150) for i in range(1, 300)], SCHEMAS["popups"])
+    unreadable = F.raise_error(F.lit("the table was read again")).isNull()
+    tables = iter([(old, buildings), (old.where(unreadable), buildings.where(unreadable))])
+    sink = _run_twice(spark, "requests", [REQ_FIRST, REQ_SECOND], SCHEMAS["requests"],
+                      lambda src, s, c: popups.start_popup_stream(src, *next(tables), s, c))
+    got = {r["_id"]: [p["name"] for p in r["popups"]] for r in popups.current_refreshed_arrays(spark, sink).collect()}
+    assert got == {1: ["p1", "p151", "A", "D"], 2: ["p2", "p152", "B"], 99: ["p99", "p249", "E"]}
+    one_part = popups.arrays_before(spark, sink, 2, [5])
+    assert 0 < one_part.count() < 20
+    plan = one_part._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("PartitionFilters: [" in line and "part" in line.split("PartitionFilters: [")[1].split("]")[0]
+                         for line in scans)

@@ -45,9 +45,20 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{name}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; re-running the batch overwrites the same folder."""
-    df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, split_by: str | None = None) -> None:
+    """Write one micro-batch's rows; re-running the batch overwrites the same folder.
+
+    ``split_by`` names a column with few values; rows of each get a sub-folder,
+    so readers that filter on it open only what they need.
+    """
+    write_split(df, batch_path(root, name, batch_id), split_by)
+
+
+def write_split(df: DataFrame, path: str, split_by: str | None) -> None:
+    if split_by is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        df.repartition(split_by).write.mode("overwrite").partitionBy(split_by).parquet(path)
 
 
 def read_changelog(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
@@ -124,7 +135,8 @@ def current_state(spark: SparkSession, root: str, name: str, schema: T.StructTyp
 
 
 def maybe_compact(spark: SparkSession, root: str, name: str, schema: T.StructType, keys: list[str],
-                  values: list[str], batch_id: int, how: str = "latest", every: int = COMPACT_EVERY) -> None:
+                  values: list[str], batch_id: int, how: str = "latest", every: int = COMPACT_EVERY,
+                  split_by: str | None = None) -> None:
     """Every ``every`` batches, write the compacted state up to ``batch_id`` as a snapshot.
 
     Re-running a batch rewrites the same snapshot folder.  Older batch
@@ -133,4 +145,4 @@ def maybe_compact(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     if every <= 0 or (batch_id + 1) % every != 0:
         return
     state = current_state(spark, root, name, schema, keys, values, how, through=batch_id).select(*keys, *values)
-    state.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}_snapshot/upto={batch_id}")
+    write_split(state, f"{root.rstrip('/')}/{name}_snapshot/upto={batch_id}", split_by)
