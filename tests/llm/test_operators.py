@@ -113,6 +113,23 @@ def test_shards(docs):
         assert set(sizes) == set(range(8)) and max(sizes.values()) - min(sizes.values()) <= 2 * largest
 
 
+def test_copies_share_a_shard(spark):
+    """Made-up groups of 2 to 400 copies; only the one that is heavier than a shard may be cut."""
+    texts = [f"single {i} " * (5 + i % 40) for i in range(3000)]
+    for group, copies in enumerate([2, 3, 10, 60, 150, 400]):
+        texts += [f"copy of group {group} " * 20] * copies
+    texts += ["far too many copies " * 10] * 4000
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    placed = shards.assign_shards(docs, shards.text_metadata(F.col("text"), F.col("lang"), F.col("source")), shards=8).collect()
+    homes, sizes = defaultdict(set), Counter()
+    for r in placed:
+        homes[texts[r["doc_id"]]].add(r["shard"])
+        sizes[r["shard"]] += r["size"]
+    heavy = homes.pop("far too many copies " * 10)
+    assert len(heavy) > 1 and all(len(found) == 1 for found in homes.values())
+    assert len(placed) == len(texts) and max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_license_phrases(docs):
     got = licenses.license_labels(docs).collect()
     expected = []

@@ -5,8 +5,9 @@ several shards is split at the weighted median (by bytes) along its widest
 metadata dimension, into two nodes that stand for half of its shards each,
 until every node is one shard.  Neighbours in metadata so stay together.
 
-Equal texts are placed as one item, so copies share a shard; only a group of
-copies heavier than a small part of a shard is dealt over several items.
+Equal texts share a shard.  Groups of copies that are a notable part of a shard
+are dealt to the shards first, largest first and back and forth; the tree then
+fills what room is left in each.  Only a group too heavy for one shard is cut.
 
 Rows: a NULL text counts no bytes, a NULL metadata value counts as 0; repeated
 rows get slots of their own; an empty table gives an empty result.
@@ -16,13 +17,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venue_analytics.llm.spread import kept, with_weight_before
+from venue_analytics.llm.spread import broadcast_if_small, kept, with_weight_before
 
 ROW_OVERHEAD = 16
-ITEM_SHARE = 0.01
+HEAVY_SHARE = 0.01  # part of a shard from which a group of copies is placed before the tree
 
 
 def text_metadata(text: Column, lang: Column, source: Column) -> dict[str, Column]:
@@ -32,29 +33,46 @@ def text_metadata(text: Column, lang: Column, source: Column) -> dict[str, Colum
     return {"length": F.log1p(F.octet_length(F.coalesce(text, F.lit("")))), **spread}
 
 
-def _items(sizes: DataFrame, dimensions: list[str], item_bytes: float) -> DataFrame:
-    """One row per group of equal texts, or several where the group is heavier than ``item_bytes``."""
-    groups = sizes.groupBy("text_key").agg(F.sum("size").alias("group_bytes"),
-                                           *[F.min(d).alias(d) for d in dimensions])
-    groups = groups.withColumn("parts", F.ceil(F.col("group_bytes") / item_bytes))
-    return (groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            .withColumn("weight", F.col("group_bytes") / F.col("parts")))
+def _place_heavy(groups: DataFrame, shards: int, shard_bytes: float) -> DataFrame:
+    """Deal heavy groups to shards: (text_key, part, weight, shard), several parts only for what no shard can hold."""
+    parts = (groups.withColumn("parts", F.ceil(F.col("weight") / shard_bytes))
+             .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .select("text_key", "part", (F.col("weight") / F.col("parts")).alias("weight"),
+                     F.lit(0).alias("all"), F.lit(1).alias("one"), (-F.col("weight") / F.col("parts")).alias("lightness")))
+    ranked = with_weight_before(parts, "all", ["lightness", "text_key", "part"], "one", "rank")
+    turn, place = F.floor(F.col("rank") / shards), F.col("rank") % shards
+    return ranked.select("text_key", "part", "weight",
+                         F.when(turn % 2 == 0, place).otherwise(shards - 1 - place).cast("long").alias("shard"))
 
 
-def _split(nodes: DataFrame, dimensions: list[str]) -> DataFrame:
+def _room_before(heavy: DataFrame, shards: int, shard_bytes: float) -> DataFrame:
+    """(shard, room): the bytes that heavy groups leave free in all shards before each, one row more than shards."""
+    taken = heavy.groupBy("shard").agg(F.sum("weight").alias("taken"))
+    free = (heavy.sparkSession.range(shards + 1).select(F.col("id").alias("shard"), F.lit(0).alias("all"))
+            .join(taken, "shard", "left")
+            .withColumn("free", F.greatest(F.lit(shard_bytes) - F.coalesce("taken", F.lit(0.0)), F.lit(0.0))))
+    return with_weight_before(free, "all", ["shard"], "free", "room").select("shard", "room")
+
+
+def _split(nodes: DataFrame, dimensions: list[str], room: DataFrame) -> DataFrame:
     """Split every node that stands for more than one shard; ``first`` to ``first + n - 1`` are its shards."""
-    spans = nodes.where("n > 1").groupBy("first").agg(
+    spans = nodes.where("n > 1").groupBy("first", "n").agg(
         F.sum("weight").alias("node_bytes"),
         *[(F.max(d) - F.min(d)).alias(f"span_{d}") for d in dimensions])
     widest = F.greatest(*[F.struct(F.col(f"span_{d}").alias("span"), F.lit(i).alias("dimension"))
                           for i, d in enumerate(dimensions)])
-    spans = F.broadcast(spans.select("first", "node_bytes", widest["dimension"].alias("dimension")))  # a row per shard at most
+    left = F.floor(F.col("n") / 2)
+    for name, shard in (("start", F.col("first")), ("middle", F.col("first") + left), ("end", F.col("first") + F.col("n"))):
+        spans = spans.withColumn("shard", shard).join(room.withColumnRenamed("room", name), "shard").drop("shard")
+    both = F.col("end") - F.col("start")
+    share = F.when(both > 0, (F.col("middle") - F.col("start")) / both).otherwise(left / F.col("n"))
+    spans = F.broadcast(spans.select("first", (F.col("node_bytes") * share).alias("left_bytes"),
+                                     widest["dimension"].alias("dimension")))  # a row per shard at most
     along = F.get(F.array(*dimensions), F.col("dimension"))
     ranked = with_weight_before(nodes.join(spans, "first").withColumn("along", along),
-                                "first", ["along", "text_key", "part"], "weight", "bytes_before")
-    left = F.floor(F.col("n") / 2)
-    is_left = F.col("bytes_before") + F.col("weight") / 2 <= F.col("node_bytes") * left / F.col("n")
-    halves = ranked.select("text_key", "part", "weight", *dimensions,
+                                "first", ["along", "text_key"], "weight", "bytes_before")
+    is_left = F.col("bytes_before") + F.col("weight") / 2 <= F.col("left_bytes")
+    halves = ranked.select("text_key", "weight", *dimensions,
                            F.when(is_left, F.col("first")).otherwise(F.col("first") + left).alias("first"),
                            F.when(is_left, left).otherwise(F.col("n") - left).alias("n"))
     return halves.unionByName(nodes.where("n = 1"))
@@ -78,17 +96,25 @@ def assign_shards(docs: DataFrame, metadata: Mapping[str, Column], id_col: str =
         shards = 1
     elif shards is None:
         shards = max(1, round(total["bytes"] / target_bytes))
-    item_bytes = max(1.0, (total["bytes"] or 0) / shards * ITEM_SHARE)
-    scaled = sizes.withColumns({d: F.col(d) / (total[d] or 1.0) for d in dimensions})
-    items = kept(_items(scaled, dimensions, item_bytes))
-    nodes = items.select("text_key", "part", "weight", *dimensions, F.lit(0).cast("long").alias("first"),
-                         F.lit(shards).cast("long").alias("n"))
+    shard_bytes = max(1.0, (total["bytes"] or 0) / shards)
+    groups = kept(sizes.groupBy("text_key").agg(
+        F.sum("size").alias("weight"), F.count(F.lit(1)).alias("copies"),
+        *[(F.min(d) / (total[d] or 1.0)).alias(d) for d in dimensions]))
+    is_heavy = (F.col("copies") > 1) & (F.col("weight") > HEAVY_SHARE * shard_bytes)
+    heavy = kept(_place_heavy(groups.where(is_heavy), shards, shard_bytes))
+    room = kept(_room_before(heavy, shards, shard_bytes))
+    nodes = groups.where(~is_heavy).select("text_key", "weight", *dimensions, F.lit(0).cast("long").alias("first"),
+                                           F.lit(shards).cast("long").alias("n"))
     for _ in range((shards - 1).bit_length()):
-        nodes = kept(_split(nodes, dimensions))
-    parts = items.where("part = 0").select("text_key", "parts")
-    placed = (sizes.join(parts, "text_key")
-              .withColumn("part", F.pmod(F.xxhash64("doc_id", "text_key"), F.col("parts")))
-              .join(nodes.select("text_key", "part", F.col("first").cast("int").alias("shard")), ["text_key", "part"]))
-    in_shard = Window.partitionBy("shard").orderBy("doc_id", "text_key")  # a shard is as large as one task should be
-    return placed.select("doc_id", "size", "text_crc32", "shard",
-                         (F.row_number().over(in_shard) - 1).cast("long").alias("slot"))
+        nodes = kept(_split(nodes, dimensions, room))
+    by_part = F.array_sort(F.collect_list(F.struct("part", "shard")))
+    homes = broadcast_if_small(kept(heavy.groupBy("text_key").agg(by_part.alias("homes"))))
+    rows = sizes.select("doc_id", "size", "text_crc32", "text_key").join(homes, "text_key", "left")
+    home = F.get("homes", F.pmod(F.xxhash64("doc_id", "text_key"), F.size("homes")).cast("int"))
+    columns = ["doc_id", "size", "text_crc32", "text_key"]
+    placed = (rows.where("homes IS NOT NULL").select(*columns, home["shard"].alias("shard")).unionByName(
+        rows.where("homes IS NULL").join(nodes.select("text_key", F.col("first").alias("shard")), "text_key")
+        .select(*columns, "shard")))
+    numbered = with_weight_before(placed.withColumn("one", F.lit(1)), "shard", ["doc_id", "text_key"], "one", "slot")
+    return numbered.select("doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"),
+                           F.col("slot").cast("long").alias("slot"))
