@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venue_analytics.llm.spread import broadcast_if_small, kept, with_weight_before
@@ -48,33 +48,39 @@ def _place_heavy(groups: DataFrame, shards: int, shard_bytes: float) -> DataFram
 def _room_before(heavy: DataFrame, shards: int, shard_bytes: float) -> DataFrame:
     """(shard, room): the bytes that heavy groups leave free in all shards before each, one row more than shards."""
     taken = heavy.groupBy("shard").agg(F.sum("weight").alias("taken"))
-    free = (heavy.sparkSession.range(shards + 1).select(F.col("id").alias("shard"), F.lit(0).alias("all"))
-            .join(taken, "shard", "left")
-            .withColumn("free", F.greatest(F.lit(shard_bytes) - F.coalesce("taken", F.lit(0.0)), F.lit(0.0))))
-    return with_weight_before(free, "all", ["shard"], "free", "room").select("shard", "room")
+    free = F.greatest(F.lit(shard_bytes) - F.coalesce("taken", F.lit(0.0)), F.lit(0.0))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return (heavy.sparkSession.range(shards + 1).select(F.col("id").alias("shard")).join(taken, "shard", "left")
+            .select("shard", F.coalesce(F.sum(free).over(before), F.lit(0.0)).alias("room")))
 
 
 def _split(nodes: DataFrame, dimensions: list[str], room: DataFrame) -> DataFrame:
-    """Split every node that stands for more than one shard; ``first`` to ``first + n - 1`` are its shards."""
-    spans = nodes.where("n > 1").groupBy("first", "n").agg(
+    """Split every node that stands for more than one shard.
+
+    ``first`` to ``first + n - 1`` are a node's shards, ``start`` and ``end`` the room before and up to their end.
+    """
+    left = F.floor(F.col("n") / 2)
+    spans = nodes.where("n > 1").groupBy("first", "n", "start", "end").agg(
         F.sum("weight").alias("node_bytes"),
-        *[(F.max(d) - F.min(d)).alias(f"span_{d}") for d in dimensions])
+        *[(F.max(d) - F.min(d)).alias(f"span_{d}") for d in dimensions]).withColumn("shard", F.col("first") + left)
     widest = F.greatest(*[F.struct(F.col(f"span_{d}").alias("span"), F.lit(i).alias("dimension"))
                           for i, d in enumerate(dimensions)])
-    left = F.floor(F.col("n") / 2)
-    for name, shard in (("start", F.col("first")), ("middle", F.col("first") + left), ("end", F.col("first") + F.col("n"))):
-        spans = spans.withColumn("shard", shard).join(room.withColumnRenamed("room", name), "shard").drop("shard")
     both = F.col("end") - F.col("start")
-    share = F.when(both > 0, (F.col("middle") - F.col("start")) / both).otherwise(left / F.col("n"))
-    spans = F.broadcast(spans.select("first", (F.col("node_bytes") * share).alias("left_bytes"),
-                                     widest["dimension"].alias("dimension")))  # a row per shard at most
+    share = F.when(both > 0, (F.col("room") - F.col("start")) / both).otherwise(left / F.col("n"))
+    spans = F.broadcast(spans.join(room, "shard").select(
+        "first", F.col("room").alias("middle"), (F.col("node_bytes") * share).alias("left_bytes"),
+        widest["dimension"].alias("dimension")))  # a row per shard at most
     along = F.get(F.array(*dimensions), F.col("dimension"))
     ranked = with_weight_before(nodes.join(spans, "first").withColumn("along", along),
                                 "first", ["along", "text_key"], "weight", "bytes_before")
     is_left = F.col("bytes_before") + F.col("weight") / 2 <= F.col("left_bytes")
-    halves = ranked.select("text_key", "weight", *dimensions,
-                           F.when(is_left, F.col("first")).otherwise(F.col("first") + left).alias("first"),
-                           F.when(is_left, left).otherwise(F.col("n") - left).alias("n"))
+
+    def either(if_left: Column, if_right: Column, name: str) -> Column:
+        return F.when(is_left, if_left).otherwise(if_right).alias(name)
+
+    halves = ranked.select("text_key", "weight", *dimensions, either(F.col("first"), F.col("first") + left, "first"),
+                           either(left, F.col("n") - left, "n"), either(F.col("start"), F.col("middle"), "start"),
+                           either(F.col("middle"), F.col("end"), "end"))
     return halves.unionByName(nodes.where("n = 1"))
 
 
@@ -99,12 +105,14 @@ def assign_shards(docs: DataFrame, metadata: Mapping[str, Column], id_col: str =
     shard_bytes = max(1.0, (total["bytes"] or 0) / shards)
     groups = kept(sizes.groupBy("text_key").agg(
         F.sum("size").alias("weight"), F.count(F.lit(1)).alias("copies"),
+        F.lit(0).cast("long").alias("first"), F.lit(shards).cast("long").alias("n"),
         *[(F.min(d) / (total[d] or 1.0)).alias(d) for d in dimensions]))
     is_heavy = (F.col("copies") > 1) & (F.col("weight") > HEAVY_SHARE * shard_bytes)
     heavy = kept(_place_heavy(groups.where(is_heavy), shards, shard_bytes))
     room = kept(_room_before(heavy, shards, shard_bytes))
-    nodes = groups.where(~is_heavy).select("text_key", "weight", *dimensions, F.lit(0).cast("long").alias("first"),
-                                           F.lit(shards).cast("long").alias("n"))
+    all_room = room.agg(F.max("room")).first()[0]
+    nodes = groups.where(~is_heavy).select("text_key", "weight", *dimensions, "first", "n",
+                                           F.lit(0.0).alias("start"), F.lit(all_room).alias("end"))
     for _ in range((shards - 1).bit_length()):
         nodes = kept(_split(nodes, dimensions, room))
     by_part = F.array_sort(F.collect_list(F.struct("part", "shard")))
