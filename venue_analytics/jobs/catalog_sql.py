@@ -248,15 +248,19 @@ SELECT s._id, s.removed,
 FROM survivors s
 """
 
-NEARBY_VENUES_SQL = r"""
-WITH texts AS (SELECT _id, replace(coord, ' ', '') AS c FROM buildings),
+# Every venue with every other, and their distance.
+VENUE_PAIRS = r"""
+texts AS (SELECT _id, replace(coord, ' ', '') AS c FROM buildings),
 numbers AS (SELECT _id, CAST(split_part(c, ',', 1) AS DOUBLE) AS lat, CAST(split_part(c, ',', 2) AS DOUBLE) AS lon
             FROM texts WHERE regexp_full_match(c, '-?[0-9]+([.][0-9]+)?,-?[0-9]+([.][0-9]+)?')),
 venues AS (SELECT * FROM numbers WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
 pairs AS (SELECT a._id, b._id AS nearby_id, CAST(round(2 * 6371000 * asin(least(1.0, sqrt(
               pow(sin(radians(b.lat - a.lat) / 2), 2)
               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))) AS BIGINT) AS distance_m
-          FROM venues a JOIN venues b ON a._id <> b._id)
+          FROM venues a JOIN venues b ON a._id <> b._id)"""
+
+NEARBY_VENUES_SQL = f"""
+WITH {VENUE_PAIRS}
 SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY distance_m, nearby_id) AS rank, nearby_id, distance_m
 FROM pairs QUALIFY rank <= 5
 """

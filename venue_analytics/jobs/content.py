@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venue_analytics.operators import content as ops
-from venue_analytics.operators import enrich, inquiries
+from venue_analytics.operators import alternatives, enrich, inquiries
+from venue_analytics.session import checkpoint_root
 from venue_analytics.sources.tables import read_table
 
 
@@ -69,3 +70,9 @@ def inquiry_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inquiry_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inquiries that no later message of the same user to the same venue follows."""
     return inquiries.open_inquiries(read_table(spark, data_dir, "inquiries"), read_table(spark, data_dir, "requests"))
+
+
+def inquiry_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest free venues for inquiries whose days are taken."""
+    checkpoint_root(spark)
+    return alternatives.inquiry_alternatives(*[read_table(spark, data_dir, t) for t in ("inquiries", "popups", "buildings")])

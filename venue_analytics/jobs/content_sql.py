@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the content and lookup jobs, over views named like the tables."""
 
-from venue_analytics.jobs.catalog_sql import TOKEN, period_end_sql, period_start_sql
+from venue_analytics.jobs.catalog_sql import TOKEN, VENUE_PAIRS, period_end_sql, period_start_sql
 
 TABLE_SCAN_SQL = "SELECT * FROM inquiries"
 
@@ -98,3 +98,17 @@ SELECT i._id, i.path, sha256(i.bytes) AS content_key, octet_length(i.bytes) AS s
        nullif(count(i.bytes) OVER (PARTITION BY i.bytes), 0) AS copies
 FROM uploaded_images i
 """
+
+# Every inquiry with conflicts is offered every other venue that has none on its days.
+INQUIRY_ALTERNATIVES_SQL = f"""
+WITH asked AS ({INQUIRY_DATE_CONFLICTS_SQL}),
+booked AS (SELECT buildingId, {period_start_sql('date')} AS s, {period_end_sql('date')} AS e FROM popups),
+{VENUE_PAIRS},
+free AS (
+  SELECT a._id, p.nearby_id AS venue_id, p.distance_m FROM asked a JOIN pairs p ON p._id = a.buildingId
+  WHERE a.conflicts >= 1 AND NOT EXISTS (SELECT 1 FROM booked b WHERE b.buildingId = p.nearby_id AND b.s <= b.e
+                                         AND b.s <= a.wish_end AND b.e >= a.wish_start)
+)
+SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY distance_m, venue_id) AS rank, venue_id, distance_m
+FROM free QUALIFY rank <= 3
+"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.session import new_work_dir
+from venue_analytics.operators.changes import building_submissions
+from venue_analytics.plans.request_log import next_buildings
+from venue_analytics.session import checkpoint_root, new_work_dir
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import read_table, table_path
-from venue_analytics.sources.uploads import image_keys_by_content, with_copies
+from venue_analytics.sources.uploads import image_keys_by_content, unused_images, with_copies
 from venue_analytics.sources.uploads import upload_manifest as manifest
 
 
@@ -53,3 +55,12 @@ def image_content_manifest(spark: SparkSession, data_dir: str, out_dir: str | No
     image_keys_by_content(read_table(spark, data_dir, "uploaded_images")).write.mode("overwrite").parquet(keys)
     with_copies(spark.read.parquet(keys)).write.mode("overwrite").parquet(table_path(target, "manifest"))
     return spark.read.parquet(table_path(target, "manifest"))
+
+
+def unused_venue_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored venue photos that no venue shows once the whole log is applied."""
+    checkpoint_root(spark)
+    requests, buildings = read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "buildings")
+    classified = rq.classify(requests, (*rq.BUILDING_ROUTES, rq.DELETE)).checkpoint(eager=True)
+    venues = next_buildings(classified, buildings, building_submissions(classified, buildings))
+    return unused_images(read_table(spark, data_dir, "uploaded_images"), requests, venues)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venue_analytics.operators import identity
+from venue_analytics.operators import accounts, identity
 from venue_analytics.operators import users as ops
+from venue_analytics.operators import visits
+from venue_analytics.plans.request_log import account_removals
 from venue_analytics.plans.snapshots import publish, read_version
-from venue_analytics.session import new_work_dir
+from venue_analytics.session import checkpoint_root, new_work_dir
 from venue_analytics.sources import requests as rq
 from venue_analytics.sources.tables import read_table
 
@@ -82,3 +84,31 @@ def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users come back, by month of first activity."""
     return ops.retention_cohorts(read_table(spark, data_dir, "like_toggles"), read_table(spark, data_dir, "requests"))
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, with what they did in each."""
+    return visits.user_visits(*[read_table(spark, data_dir, t) for t in ("like_toggles", "requests", "inquiries")])
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account was created and removed, and how often it was logged in to."""
+    checkpoint_root(spark)
+    classified, users = _inputs(spark, data_dir, (rq.OAUTH_CALLBACK, rq.USER_REMOVE, rq.DELETE))
+    classified = classified.checkpoint(eager=True)  # read in every round of sign-ups
+    return accounts.account_history(classified, users, account_removals(classified))
+
+
+def erase_user_data(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Erase what people who left have left behind; publish the six tables and return what was erased."""
+    checkpoint_root(spark)
+    names = ("users", "building_likes", "like_toggles", "inquiries", "requests", "uploaded_images")
+    tables = {t: read_table(spark, data_dir, t) for t in names}
+    people = accounts.to_erase(tables["requests"]).checkpoint(eager=True)
+    logins = accounts.logins_to_erase(people, rq.classify(tables["requests"], rq.OAUTH_CALLBACK), tables["users"]).checkpoint(eager=True)
+    pictures = accounts.pictures_to_erase(people, tables["requests"]).checkpoint(eager=True)
+    version = publish(spark, out_root or new_work_dir(spark, "erasure"), {
+        **accounts.without_erased(tables, people, logins, pictures),
+        "erased": accounts.erased_rows(tables, people, logins, pictures),
+    })
+    return read_version(spark, version, "erased")

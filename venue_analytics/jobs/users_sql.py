@@ -35,3 +35,20 @@ WITH active AS (
 first AS (SELECT userId, min(month) AS cohort_month FROM active GROUP BY userId)
 SELECT cohort_month, month AS active_month, count(*) AS users FROM active JOIN first USING (userId) GROUP BY ALL
 """
+
+USER_VISITS_SQL = """
+WITH presses AS (SELECT DISTINCT event_id, userId, ts FROM like_toggles),
+calls AS (SELECT DISTINCT seq, userId, ts, route FROM requests WHERE userId IS NOT NULL),
+activities AS (
+  SELECT userId, ts AS moment, 1 AS p, 0 AS r, 0 AS i FROM presses
+  UNION ALL SELECT userId, ts, 0, 1, CASE WHEN route = 'POST /contact' THEN 1 ELSE 0 END FROM calls
+  UNION ALL SELECT userId, addedDate, 0, 0, 1 FROM inquiries
+),
+marked AS (
+  SELECT *, CASE WHEN moment - lag(moment) OVER (PARTITION BY userId ORDER BY moment) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM activities
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY userId ORDER BY moment) AS visit FROM marked)
+SELECT userId, min(moment) AS started_at, max(moment) AS ended_at, sum(p) AS presses, sum(r) AS requests, sum(i) AS inquiries
+FROM numbered GROUP BY userId, visit
+"""

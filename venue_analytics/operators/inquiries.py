@@ -22,6 +22,13 @@ def wished_date(text: Column, asked: Column) -> Column:
             .otherwise(token_to_date(t)))
 
 
+def booked_periods(popups: DataFrame) -> DataFrame:
+    """buildingId, first day ``s`` and last day ``e`` of every pop-up with a valid period."""
+    return (popups.where(F.col("buildingId").isNotNull())
+            .select("buildingId", period_start("date").alias("s"), period_end("date").alias("e"))
+            .where(F.col("s") <= F.col("e")))
+
+
 def date_conflicts(inquiries: DataFrame, popups: DataFrame) -> DataFrame:
     """Per inquiry, the pop-ups booked at its venue on any of the wished days.
 
@@ -34,9 +41,7 @@ def date_conflicts(inquiries: DataFrame, popups: DataFrame) -> DataFrame:
     wishes = inquiries.select("_id", "buildingId", wished_date(F.col("date1"), F.col("addedDate")).alias("wish_start"),
                               wished_date(F.col("date2"), F.col("addedDate")).alias("wish_end"))
     asked = F.col("buildingId").isNotNull() & (F.col("wish_start") <= F.col("wish_end"))
-    booked = (popups.where(F.col("buildingId").isNotNull())
-              .select("buildingId", period_start("date").alias("s"), period_end("date").alias("e"))
-              .where(F.col("s") <= F.col("e")))
+    booked = booked_periods(popups)
 
     def days(rows: DataFrame, day: str, starts: int, ends: int) -> DataFrame:
         return rows.select("buildingId", F.col(day).alias("day"), F.lit(starts).alias("starts"), F.lit(ends).alias("ends"))

@@ -52,8 +52,11 @@ def _spots(venues: DataFrame, at_most: int) -> DataFrame:
         "x": EARTH_RADIUS_M * F.cos(lat) * F.cos(lon), "y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lon), "z": EARTH_RADIUS_M * F.sin(lat)})
 
 
-def nearby_venues(buildings: DataFrame, k: int = 5) -> DataFrame:
-    """For each venue, the ``k`` nearest others by distance in metres, then id: _id, rank, nearby_id, distance_m."""
+def nearby_venues(buildings: DataFrame, k: int = 5, asking: DataFrame | None = None) -> DataFrame:
+    """For each venue, the ``k`` nearest others by distance in metres, then id: _id, rank, nearby_id, distance_m.
+
+    ``asking`` (``_id``) names the venues to answer for; without it, all are.
+    """
     checkpoint_root(buildings.sparkSession)
     venues = positions(buildings)
     spots = _spots(venues, k + 1).checkpoint(eager=True)
@@ -62,7 +65,9 @@ def nearby_venues(buildings: DataFrame, k: int = 5) -> DataFrame:
     in_cells = _with_cells(spots.withColumn("level", F.explode(F.sequence(F.lit(FINEST), F.lit(COARSEST)))), F.col("level"))
     full = in_cells.groupBy(*cell).agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k).drop("n")
     enough = in_cells.join(full, cell).groupBy("lat", "lon").agg(F.min("level").alias("enough"))
-    asked = (spots.drop("ids").join(enough, ["lat", "lon"], "left")
+    askers = venues if asking is None else venues.join(asking, "_id", "left_semi")
+    around = spots.drop("ids") if asking is None else askers.select("lat", "lon").distinct().join(spots.drop("ids"), ["lat", "lon"])
+    asked = (around.join(enough, ["lat", "lon"], "left")
              .withColumn("level", F.coalesce("enough", F.lit(COARSEST)) + 1).drop("enough").checkpoint(eager=True))
 
     levels = [r["level"] for r in asked.select("level").distinct().collect()]  # one of the few levels each
@@ -81,5 +86,5 @@ def nearby_venues(buildings: DataFrame, k: int = 5) -> DataFrame:
     lists = (met.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1).groupBy("lat", "lon")
              .agg(F.array_sort(F.collect_list(F.struct("distance_m", "nearby_id"))).alias("near")))
     others = F.slice(F.filter("near", lambda v: v["nearby_id"] != F.col("_id")), 1, k)
-    return (venues.join(lists, ["lat", "lon"]).select("_id", F.posexplode(others).alias("at", "v"))
+    return (askers.join(lists, ["lat", "lon"]).select("_id", F.posexplode(others).alias("at", "v"))
             .select("_id", (F.col("at") + 1).alias("rank"), "v.nearby_id", "v.distance_m"))

@@ -106,7 +106,8 @@ def login_profiles(classified: DataFrame) -> DataFrame:
 NEVER = 2 ** 62  # removal seq of an account that is never removed
 
 
-def _keyed_logins(classified: DataFrame) -> DataFrame:
+def keyed_logins(classified: DataFrame) -> DataFrame:
+    """Accepted logins with an email, and ``__key``, by which they match accounts."""
     return login_profiles(classified).where(F.col("email").isNotNull()).withColumn("__key", F.lower("email"))
 
 
@@ -126,7 +127,7 @@ def oauth_logins(classified: DataFrame, users: DataFrame) -> tuple[DataFrame, Da
     """
     accounts = (users.where(F.col("email").isNotNull()).groupBy(F.lower("email").alias("__key"))
                 .agg(F.min("_id").alias("__uid"), F.min_by("role", "_id").alias("__role")))
-    matched = _keyed_logins(classified).join(accounts, "__key", "left")
+    matched = keyed_logins(classified).join(accounts, "__key", "left")
     unseen = matched.where(F.col("__uid").isNull())
     firsts = unseen.groupBy("__key").agg(F.min_by(F.struct("seq", "name", "email", "img"), F.col("seq")).alias("v"))
     new_ids = assign_ids(firsts.select("__key", "v.*"), max_id(users))
@@ -153,7 +154,7 @@ def sign_ups(classified: DataFrame, users: DataFrame, removals: DataFrame, issue
     gone = removals.groupBy("_id").agg(F.min("seq").alias("__until"))
     free = (users.where(F.col("email").isNotNull()).select("_id", F.lower("email").alias("__key")).join(gone, "_id", "left")
             .groupBy("__key").agg(F.max(F.coalesce("__until", F.lit(NEVER))).alias("__free")))
-    open_ = _keyed_logins(classified).join(free, "__key", "left").where(F.col("seq") > F.coalesce("__free", F.lit(-1)))
+    open_ = keyed_logins(classified).join(free, "__key", "left").where(F.col("seq") > F.coalesce("__free", F.lit(-1)))
     open_ = open_.select("__key", "seq", "name", "email", "img").checkpoint(eager=True)
     base = max_id(users, issued=issued)
     firsts = open_.groupBy("__key").agg(F.min("seq").alias("seq"))

@@ -77,14 +77,15 @@ def _apply_latest(rows: DataFrame, latest: DataFrame, value_cols: list[str]) ->
     return joined.select(*out)
 
 
-def _buildings(classified: DataFrame, buildings: DataFrame, subs: DataFrame) -> DataFrame:
+def next_buildings(classified: DataFrame, buildings: DataFrame, subs: DataFrame) -> DataFrame:
+    """Venues after all submissions, edits and deletions, each acting on the venues that exist at its turn."""
     base = _existing(buildings).unionByName(subs.withColumnRenamed("seq", CREATED).drop("route"))
     edits = rq.accepted(classified, rq.EDIT_BUILDING)
     latest = ch.latest_per_key(ch.building_edit_values(edits), "_id", ch.BUILDING_SCALARS)
     return _apply_deletes(_apply_latest(base, latest, ch.BUILDING_SCALARS), _deletes(classified, "buildings"))
 
 
-def _removals(classified: DataFrame) -> DataFrame:
+def account_removals(classified: DataFrame) -> DataFrame:
     """Every removal of an account: own requests (never the protected one) and admin deletes."""
     asked = classified.where((F.col("route") == F.lit(rq.USER_REMOVE)) & F.col("userId").isNotNull()
                              & ~F.col("userId").isin(*us.PROTECTED_USER_IDS)).select(F.col("userId").alias("_id"), "seq")
@@ -93,7 +94,7 @@ def _removals(classified: DataFrame) -> DataFrame:
 
 def _users(classified: DataFrame, users: DataFrame, issued: int) -> tuple[DataFrame, DataFrame]:
     """The next users table, and the accounts that logins created (removed ones included)."""
-    removals = _removals(classified)
+    removals = account_removals(classified)
     new_users = us.sign_ups(classified, users, removals, issued).checkpoint(eager=True)
     base = _existing(users).unionByName(new_users)
     alive = base.select(F.col("_id").alias("userId"), F.col(CREATED).alias("__born"))
@@ -148,7 +149,7 @@ def replay(tables: dict[str, DataFrame], requests: DataFrame, since_seq: int | N
 
     new_buildings = ch.building_submissions(classified, tables["buildings"], given["buildings"])
     note("buildings", new_buildings)
-    buildings = _buildings(classified, tables["buildings"], new_buildings)
+    buildings = next_buildings(classified, tables["buildings"], new_buildings)
     new_popups = ch.popup_submissions(classified, tables["popups"], given["popups"])
     note("popups", new_popups)
     popups = _existing(tables["popups"]).unionByName(

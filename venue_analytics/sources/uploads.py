@@ -52,3 +52,14 @@ def with_copies(keyed: DataFrame) -> DataFrame:
     same = (keyed.where(F.col("content_key").isNotNull()).groupBy("content_key")
             .agg(F.min("_id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
     return keyed.join(same, "content_key", "left").select("_id", "path", "content_key", "size", "first_id", "copies")
+
+
+def unused_images(images: DataFrame, requests: DataFrame, venues: DataFrame) -> DataFrame:
+    """(_id, path, key, size) of photos uploaded for venues that none of ``venues`` shows any more.
+
+    ``requests`` may be rejected ones.  Photos without a key are never shown.
+    """
+    files = requests.where(F.col("route").isin(*rq.BUILDING_ROUTES)).select(F.explode("files").alias("path")).distinct()
+    shown = venues.select(F.explode(F.split("img", ",")).alias("key")).where(F.col("key") != "").distinct()
+    stored = images.select("_id", "path", image_key(F.col("path")).alias("key"), F.octet_length("bytes").cast("long").alias("size"))
+    return stored.join(files, "path", "left_semi").join(shown, "key", "left_anti").select("_id", "path", "key", "size")
