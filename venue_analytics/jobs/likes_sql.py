@@ -76,3 +76,16 @@ HOURLY_TOGGLE_ACTIVITY_SQL = f"""
 WITH {_STATE}
 SELECT buildingId, date_trunc('hour', ts) AS window_start, count(*) AS presses FROM t GROUP BY ALL
 """
+
+ALSO_LIKED_VENUES_SQL = f"""
+WITH {_STATE},
+known AS (SELECT * FROM final WHERE buildingId IN (SELECT _id FROM buildings)),
+sizes AS (SELECT buildingId, count(*) AS n FROM known GROUP BY buildingId),
+pairs AS (SELECT a.buildingId AS _id, b.buildingId AS similar_id, count(*) AS common
+          FROM known a JOIN known b ON a.userId = b.userId AND a.buildingId <> b.buildingId GROUP BY ALL HAVING count(*) >= 2),
+scored AS (SELECT p.*, common / (s.n + t.n - common) AS similarity
+           FROM pairs p JOIN sizes s ON s.buildingId = _id JOIN sizes t ON t.buildingId = similar_id)
+SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY similarity DESC, common DESC, similar_id) AS rank,
+       similar_id, common, similarity
+FROM scored QUALIFY rank <= 10
+"""
