@@ -73,10 +73,11 @@ def test_stored_popups(session):
 def test_area_records(session):
     texts = ["<r><level>x</level></r>", "<r><level>x</level></r><b>", "<r><level>x</le",
              '<?xml version="1.0"?><r><level>x</level></r>\n', "<!-- a --><r><level>x</level></r><!-- b -->",
-             "<r><r>1</r><level>x</level></r>", "<r><level>x</level></r>text", "<r><level>x</level><a></b></r>", "", None]
+             "<r><r>1</r><level>x</level></r>", "<r><level>x</level></r>text", "<r><level>x</level><a></b></r>", "", None,
+             "<r><level>x</level></r><b/>", "<r><level>x</level></r><r/>"]
     rows = session.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = {r["i"]: r["v"] for r in rows.select("i", parse_area_record(F.col("t"))["level"].alias("v")).collect()}
-    assert got == {0: "x", 1: None, 2: None, 3: "x", 4: "x", 5: "x", 6: None, 7: None, 8: None, 9: None}
+    assert got == {0: "x", 1: None, 2: None, 3: "x", 4: "x", 5: "x", 6: None, 7: None, 8: None, 9: None, 10: None, 11: None}
 
 
 def test_positions_behind_new_ids_are_long(spark):

@@ -12,9 +12,6 @@ one exists.
 
 from __future__ import annotations
 
-from xml.etree import ElementTree
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +24,9 @@ PARCEL_KEY = ["road_address", "sigunguCd", "bjdongCd", "bun", "ji"]
 GRAM_LENGTHS = (1, 2, 4, 8)
 AREA_RECORD = T.StructType([T.StructField(n, T.StringType()) for n in ("level", "ppl_min", "ppl_max", "at")]
                            + [T.StructField("_corrupt", T.StringType())])
+# the names that Spark's XML reader gives to child elements, to text between them and to what it cannot read
+_ANY_CONTENT = T.StructType([T.StructField("xs_any", T.ArrayType(T.StringType())), T.StructField("_VALUE", T.StringType()),
+                             T.StructField("_corrupt", T.StringType())])
 
 
 def _grams(text: Column, n: int) -> Column:
@@ -85,18 +85,15 @@ def building_register_enrichment(buildings: DataFrame, register: DataFrame) -> D
     return per_building.join(register.select(*codes, "record"), codes).select("_id", *codes, "record")
 
 
-def _parses(xml: str | None) -> bool:
-    try:
-        ElementTree.fromstring(xml or "")
-    except ElementTree.ParseError:
-        return False
-    return True
-
+def is_well_formed(xml: Column) -> Column:
+    """Whether a text is one whole XML element, with at most a declaration and comments around it.
 
-@F.pandas_udf(T.BooleanType())
-def is_well_formed(xml: pd.Series) -> pd.Series:
-    """Whether each text is one well-formed XML document; Spark's own reader stops after the first element."""
-    return xml.map(_parses, na_action=None).astype(bool)
+    Spark's reader stops after the first element, so the text is read as the
+    content of another one, in which it must be the only child.
+    """
+    inside = F.concat(F.lit("<whole-text>"), F.regexp_replace(xml, r"\A<\?xml\s[^>]*\?>", ""), F.lit("</whole-text>"))
+    read = F.from_xml(inside, _ANY_CONTENT, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    return read["_corrupt"].isNull() & read["_VALUE"].isNull() & (F.size(read["xs_any"]) == 1)
 
 
 def parse_area_record(xml: Column) -> Column:
